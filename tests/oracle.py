@@ -7,15 +7,24 @@ import math
 import os
 
 import duckdb
-import pandas as pd
+import pandas as pd  # timestamps from DuckDB may arrive as pandas values
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Column names and rows of a DuckDB query."""
+
+    def __init__(self, columns, rows):
+        self.columns = columns
+        self.rows = rows
+
+
+def duck(data_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    return Result([d[0] for d in cur.description], cur.fetchall())
 
 
 def _norm(v):
@@ -27,6 +36,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, bytearray):
@@ -36,8 +47,8 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
+def rows_of(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in rows]
 
 
 def _key(row):
@@ -54,9 +65,9 @@ def close(a, b, rel=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
-    got = rows_of(spark_df.toPandas())
-    exp = rows_of(expected)
+def assert_same_rows(spark_df, expected: Result, ordered: bool = False) -> None:
+    got = rows_of(spark_df.collect())
+    exp = rows_of(expected.rows)
     assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     if not ordered:
