@@ -71,8 +71,22 @@ def _update_word_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 
 def word_state(lines: DataFrame) -> DataFrame:
     """Keyed running state per word: previous total (0 if none) plus the current
-    micro-batch's occurrences, and the latest interval holding the word.  Emits, per
-    micro-batch, only the words whose state changed."""
+    micro-batch's occurrences, and the latest interval holding the word.
+
+    The fold (add the counts, keep the latest interval) is a built-in streaming
+    aggregation, so the state store keeps it on the JVM side with partial
+    aggregation per micro-batch.  Run in ``update`` mode it emits, per micro-batch,
+    only the words whose state changed.
+    """
+    return interval_words(lines).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.max("batch_start").alias("last_batch_start")
+    )
+
+
+def word_state_fold(lines: DataFrame) -> DataFrame:
+    """The same state as :func:`word_state`, kept by a user fold in Python
+    (``applyInPandasWithState``): the general form for state that no built-in
+    aggregate can express.  Emits only the words whose state changed."""
     return interval_words(lines).groupBy("word").applyInPandasWithState(
         _update_word_state, WORD_STATE_OUTPUT, WORD_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
