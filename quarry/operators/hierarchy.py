@@ -5,11 +5,12 @@ NULL and is not already on the chain.  Depth and top of every chain are found by
 pointer jumping: each round replaces a node's pointer by its pointer's pointer, so
 a chain of length D is resolved in about log2(D) shuffle joins instead of D.
 Chains that run into a cycle are detected and resolved in the same way.  Every
-round is checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recover from the last round instead of from the start.
+round is written to the shared folder and read back, which cuts the lineage (a
+lost executor recovers from the last round instead of from the start) and keeps
+the optimizer's size estimates real.
 
-Subtree sizes are accumulated bottom-up, one level per round, touching each node
-once; no (node, ancestor) pairs are ever materialised.
+Descendant counts are summed with the same doubling; no (node, ancestor) pairs are
+ever materialised.
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    return materialize(df, "hierarchy_round")
+
 
 def valid_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``(id, nxt)``: the parent when it is another existing node, else NULL.
@@ -39,7 +46,7 @@ def _jump(state: DataFrame) -> DataFrame:
     stepped = active.join(look, active["anc"] == look["_aid"]).select(
         "id", F.col("_anc").alias("anc"), (F.col("dist") + F.col("_dist")).alias("dist"), F.col("_done").alias("done")
     )
-    return state.filter(F.col("done")).unionByName(stepped).checkpoint(eager=True)
+    return state.filter(F.col("done")).unionByName(stepped).transform(_cut)
 
 
 def _init_state(edges: DataFrame, terminal: F.Column) -> DataFrame:
@@ -48,7 +55,7 @@ def _init_state(edges: DataFrame, terminal: F.Column) -> DataFrame:
         F.when(terminal, F.col("id")).otherwise(F.col("nxt")).alias("anc"),
         F.when(terminal, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         terminal.alias("done"),
-    ).checkpoint(eager=True)
+    ).transform(_cut)
 
 
 def _resolve(edges: DataFrame, terminal: F.Column) -> tuple[DataFrame, int]:
@@ -71,7 +78,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     ``depth`` is the number of moves of the chain, ``top`` its last node; ``cycle``
     is true for nodes whose chain ends by running into a cycle of length >= 2.
     """
-    edges = valid_parents(nodes, node, parent).checkpoint(eager=True)
+    edges = valid_parents(nodes, node, parent).transform(_cut)
     state, unresolved = _resolve(edges, F.col("nxt").isNull())
     done = state.filter(F.col("done")).select(
         "id", F.col("dist").cast("int").alias("depth"), F.col("anc").alias("top"), F.lit(False).alias("cycle")
@@ -97,7 +104,7 @@ def _cycle_chains(edges: DataFrame, pending: DataFrame, n_pending: int) -> DataF
         state = _jump(state.withColumn("done", F.lit(False)))
         steps *= 2
     cycle_ids = state.select(F.col("anc").alias("id")).distinct()
-    cyc = sub.join(cycle_ids, "id").select("id", "nxt").checkpoint(eager=True)
+    cyc = sub.join(cycle_ids, "id").select("id", "nxt").transform(_cut)
     lab = _label_cycles(cyc)
     sizes = lab.groupBy("mn").agg(F.count(F.lit(1)).alias("k"))
     pred = cyc.select(F.col("nxt").alias("cid"), F.col("id").alias("pred"))
@@ -123,45 +130,59 @@ def subtree_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``(id, n_direct, n_total)`` for every node that is the parent of another node.
 
     ``n_direct`` counts the other nodes naming it as parent; ``n_total`` counts the
-    other nodes whose chain passes through it.  Sizes flow up one level per round
-    from the deepest level; cycle nodes then add their cycle and everything that
-    drains into it.
+    other nodes whose chain passes through it.
+
+    Descendant counts use the same doubling as the chain walk.  With ``anc_j(z)`` the
+    2^j-th ancestor of z and ``D_j(y)`` the number of nodes having y among their
+    first 2^j ancestors, ``D_{j+1}(y) = D_j(y) + sum of D_j(z) over z with
+    anc_j(z) = y``.  Each round is one aggregation and one join, so a hierarchy of
+    depth D needs about log2(D) rounds and every node is touched once per round.
+    Cycle nodes are treated as chain ends; each then adds its cycle and everything
+    that drains into it.
     """
-    edges = valid_parents(nodes, node, parent).checkpoint(eager=True)
-    tops = chain_tops(nodes, node, parent)
-    cyc_ids = _cycle_members(edges, tops)
-    level = _levels(edges, cyc_ids).checkpoint(eager=True)
-    max_level = level.agg(F.max("lvl")).first()[0] or 0
-    acc = level.select("id", "nxt", "lvl", F.lit(1).cast("bigint").alias("size"))
-    sizes = None
-    carry = None
-    for lv in range(max_level, -1, -1):
-        here = acc.filter(F.col("lvl") == lv).select("id", "nxt", "size")
-        if carry is not None:
-            here = here.join(carry, "id", "left").select(
-                "id", "nxt", (F.col("size") + F.coalesce("add", F.lit(0))).alias("size")
-            )
-        here = here.checkpoint(eager=True)
-        sizes = here if sizes is None else sizes.unionByName(here)
-        carry = here.filter(F.col("nxt").isNotNull() & (F.lit(lv) > 0)).groupBy(F.col("nxt").alias("id")).agg(
-            F.sum("size").alias("add")
+    edges = valid_parents(nodes, node, parent).transform(_cut)
+    state, unresolved = _resolve(edges, F.col("nxt").isNull())
+    cyc_ids = None
+    forest = edges
+    if unresolved:
+        tops = state.filter(F.col("done")).select("id", F.col("anc").alias("top"), F.lit(False).alias("cycle"))
+        tops = tops.unionByName(
+            _cycle_chains(edges, state.filter(~F.col("done")), unresolved).select("id", "top", "cycle")
+        )
+        cyc_ids = _cycle_members(edges, tops).transform(_cut)
+        flag = cyc_ids.select(F.col("id").alias("_c"))
+        forest = edges.join(flag, edges["id"] == flag["_c"], "left").select(
+            "id", F.when(F.col("_c").isNull(), F.col("nxt")).alias("nxt")
+        )
+    children = forest.filter(F.col("nxt").isNotNull()).groupBy(F.col("nxt").alias("id")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    acc = (
+        forest.join(children, "id", "left")
+        .select("id", F.col("nxt").alias("anc"), F.coalesce("_c", F.lit(0)).alias("d"))
+        .transform(_cut)
+    )
+    while acc.filter(F.col("anc").isNotNull()).limit(1).count():
+        add = acc.filter(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id")).agg(F.sum("d").alias("_add"))
+        up = acc.select(F.col("id").alias("_a"), F.col("anc").alias("_aa"))
+        acc = (
+            acc.join(add, "id", "left")
+            .join(up, acc["anc"] == up["_a"], "left")
+            .select("id", F.col("_aa").alias("anc"), (F.col("d") + F.coalesce("_add", F.lit(0))).alias("d"))
+            .transform(_cut)
         )
-    sizes = sizes.checkpoint(eager=True)
+    total = acc.select("id", F.col("d").alias("n_total"))
+    if cyc_ids is not None:
+        with_below = cyc_ids.join(total, "id").select("id", "mn", F.col("n_total").alias("_b"))
+        per_cycle = with_below.groupBy("mn").agg(F.sum("_b").alias("_below"), F.count(F.lit(1)).alias("_k"))
+        cyc_total = cyc_ids.join(per_cycle, "mn").select("id", (F.col("_k") - 1 + F.col("_below")).alias("n_total"))
+        total = total.join(cyc_ids.select("id"), "id", "left_anti").unionByName(cyc_total)
     direct = (
         nodes.filter(F.col(parent).isNotNull() & (F.col(parent) != F.col(node)))
         .groupBy(F.col(parent).alias("id"))
         .agg(F.count(F.lit(1)).alias("n_direct"))
         .join(edges.select("id"), "id")
     )
-    total = sizes.select("id", (F.col("size") - 1).alias("n_total"))
-    if cyc_ids is not None:
-        drained = (
-            sizes.join(cyc_ids, "id")
-            .groupBy("mn")
-            .agg(F.sum(F.col("size") - 1).alias("_below"), F.count(F.lit(1)).alias("_k"))
-        )
-        cyc_total = cyc_ids.join(drained, "mn").select("id", (F.col("_k") - 1 + F.col("_below")).alias("_ct"))
-        total = total.join(cyc_total, "id", "left").select("id", F.coalesce("_ct", "n_total").alias("n_total"))
     return direct.join(total, "id").select("id", "n_direct", "n_total")
 
 
@@ -181,25 +202,12 @@ def _label_cycles(cyc: DataFrame) -> DataFrame:
     """``(id, mn)`` for cycle nodes ``(id, nxt)``: ``mn`` is the smallest id on the
     node's cycle, found with a minimum over a window that doubles each round."""
     n = cyc.count()
-    lab = cyc.select("id", F.col("nxt").alias("anc"), F.least("id", "nxt").alias("mn")).checkpoint(eager=True)
+    lab = cyc.select("id", F.col("nxt").alias("anc"), F.least("id", "nxt").alias("mn")).transform(_cut)
     span = 1
     while span < n:
         look = lab.select(F.col("id").alias("_i"), F.col("anc").alias("_a"), F.col("mn").alias("_m"))
         lab = lab.join(look, lab["anc"] == look["_i"]).select(
             "id", F.col("_a").alias("anc"), F.least("mn", "_m").alias("mn")
-        ).checkpoint(eager=True)
+        ).transform(_cut)
         span *= 2
     return lab.select("id", "mn")
-
-
-def _levels(edges: DataFrame, cyc_ids: DataFrame | None) -> DataFrame:
-    """``(id, nxt, lvl)``: moves to the first terminal, treating cycle nodes as
-    terminals (their ``nxt`` is cleared)."""
-    e = edges
-    if cyc_ids is not None:
-        flag = cyc_ids.select(F.col("id").alias("_c"))
-        e = edges.join(flag, edges["id"] == flag["_c"], "left").select(
-            "id", F.when(F.col("_c").isNull(), F.col("nxt")).alias("nxt")
-        )
-    state, _ = _resolve(e, F.col("nxt").isNull())
-    return state.join(e, "id").select("id", "nxt", F.col("dist").alias("lvl"))

@@ -61,7 +61,7 @@ def cogroup(inputs: dict[str, DataFrame], key: str, value_cols: dict[str, str])
     Returns one row per key value present in any input (NULL is one group) and one
     list column per input, named by ``inputs``'s keys, holding ``value_cols[name]`` of
     every row of that input with the key: repeats kept, sorted ascending, NULLs kept
-    (last).  An input lacking the key contributes an empty list.
+    (first).  An input lacking the key contributes an empty list.
     """
     parts = []
     for name, df in inputs.items():

@@ -30,7 +30,7 @@ def sorted_list(value: Column | str, keep_nulls: bool = True) -> Column:
     """Aggregate: every value of the group in ascending order, repeats kept.
 
     ``collect_list`` drops NULLs, so values are wrapped in a struct first when
-    ``keep_nulls``; NULLs then sort last.  Strings sort by code point.
+    ``keep_nulls``; NULLs then sort first.  Strings sort by code point.
     """
     v = F.col(value) if isinstance(value, str) else value
     if not keep_nulls:

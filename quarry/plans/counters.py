@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import run_dir
-from quarry.streaming.sinks import read_batches, write_batches
+from quarry.streaming.sinks import read_batches, replace_batches
 from quarry.sources.tables import read_table
 
 
@@ -21,9 +21,9 @@ def latest_attempts(deltas: DataFrame) -> DataFrame:
 
 
 def apply_counter_batches(deltas: DataFrame, table: str) -> None:
-    """Store each batch's increments under its batch id, replacing a batch stored
+    """Store each batch's increments with its batch id, replacing a batch stored
     before; batches not in ``deltas`` are left as they are."""
-    write_batches(latest_attempts(deltas).select("key", "n", "batch_id"), table)
+    replace_batches(latest_attempts(deltas).select("batch_id", "key", "n"), table)
 
 
 def counter_totals(spark: SparkSession, table: str) -> DataFrame:

@@ -76,7 +76,7 @@ def log_first_events(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 LOG_FIRST_EVENTS_SQL = """
 SELECT row_number() OVER (ORDER BY event_id, received_at, agent)::BIGINT AS pos, event_id, agent, received_at
-FROM log_events ORDER BY event_id, received_at, agent LIMIT 20
+FROM log_events ORDER BY pos LIMIT 20
 """
 
 
@@ -175,8 +175,8 @@ WITH e AS (
          (SELECT CASE WHEN regexp_matches(x.value, '^-?[0-9]+$') THEN try_cast(x.value AS BIGINT) END
           FROM (SELECT unnest(list_filter(headers, lambda h: h.key = 'timestamp')) AS x) LIMIT 1) AS ms
   FROM log_events),
-f AS (SELECT event_id, arg_min(agent, received_at) AS agent, min(received_at) AS received_at,
-             arg_min(ms, received_at) AS ms FROM e GROUP BY event_id),
+f AS (SELECT event_id, arg_min_null(agent, received_at) AS agent, min(received_at) AS received_at,
+             arg_min_null(ms, received_at) AS ms FROM e GROUP BY event_id),
 d AS (SELECT agent, ms IS NULL AS none,
              (epoch_us(received_at) - ms * 1000) / 1e6 AS delay FROM f)
 SELECT agent, count(*)::BIGINT AS n_events, sum(none::INT)::BIGINT AS n_no_time,

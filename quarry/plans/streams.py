@@ -131,9 +131,9 @@ SELECT word, count(*)::BIGINT AS n, max(batch_start) AS last_batch_start FROM w
 def word_counter_stream(lines: DataFrame, table: str, checkpoint: str) -> None:
     """Store each micro-batch's word counts under its batch id (replacing a replayed
     batch), so the counter table sums to running totals."""
-    counts = lambda b: b.select(F.explode(split_words("line")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.select(F.explode(split_words("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
     writer = lines.writeStream.foreachBatch(per_batch_table(counts, table)).option("checkpointLocation", checkpoint)
     run_to_end(writer)
 
@@ -165,7 +165,7 @@ def client_export_stream(lines: DataFrame, client_factory, checkpoint: str) -> N
 def read_client_store(spark: SparkSession, folder: str) -> DataFrame:
     """What the folder client stored: one record per (batch id, batch_start, word),
     summed over batch ids into one row per (batch_start, word)."""
-    recs = spark.read.schema("batch_id bigint, batch_start timestamp_ntz, word string, n bigint").json(folder)
+    recs = spark.read.schema("batch_start timestamp_ntz, word string, n bigint, batch_id bigint").parquet(folder)
     once = recs.dropDuplicates(["batch_id", "batch_start", "word"])
     return once.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 

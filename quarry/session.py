@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,3 +40,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     collide and no cleanup of earlier runs is needed.
     """
     return f"{shared_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files, not
+    from the start) and also resets the optimizer's size estimate to the real file
+    size.  Iterative jobs need the latter: ``checkpoint()`` keeps the estimate of the
+    plan it replaced, and joins multiply estimates, so after some rounds of joins the
+    estimate would grow without bound.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -2,66 +2,85 @@
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from collections.abc import Callable
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class RecordClient(Protocol):
-    """What an export client offers: write one record, then close."""
+    """What an export client offers: write one record, then close.  A client may
+    also offer ``write_arrow(batch_id, record_batch)`` to take whole Arrow batches,
+    which avoids handling records one by one in Python."""
 
     def write(self, batch_id: int, record: dict) -> None: ...
 
     def close(self) -> None: ...
 
 
-def export_partitions(df: DataFrame, batch_id: int, client_factory: Callable[[], RecordClient]) -> None:
+def export_partitions(df: DataFrame, batch_id: int, client_factory: Callable[[], RecordClient]) -> int:
     """Hand every row of ``df`` to a client: one client per partition, always closed,
     and the batch id passed with each record so the store can ignore replays.  A
-    write error propagates and fails the batch."""
+    write error propagates and fails the batch.  Returns the number of rows handed
+    over.  Rows reach the clients as Arrow batches, never through the driver."""
 
-    def per_partition(rows) -> None:
+    def per_partition(batches):
         client = client_factory()
+        n = 0
         try:
-            for row in rows:
-                client.write(batch_id, row.asDict())
+            for batch in batches:
+                if hasattr(client, "write_arrow"):
+                    client.write_arrow(batch_id, batch)
+                else:
+                    for record in batch.to_pylist():
+                        client.write(batch_id, record)
+                n += batch.num_rows
         finally:
             client.close()
+        yield pa.RecordBatch.from_arrays([pa.array([n], type=pa.int64())], names=["n"])
 
-    df.foreachPartition(per_partition)
+    total = df.mapInArrow(per_partition, "n bigint").agg(F.sum("n")).first()[0]
+    return int(total or 0)
 
 
 class FolderClient:
-    """A client storing records as JSON lines in a folder on a file system that all
-    executors mount.  Each (batch id, partition, attempt) writes its own file, and
-    readers keep one record per key, so a replayed batch adds nothing new."""
+    """A client storing records as Parquet files in a folder on a file system that
+    all executors mount.  Each (batch id, partition, attempt) writes its own file
+    under ``batch_id=<n>/``, and readers keep one record per key, so a replayed batch
+    adds nothing new."""
 
     def __init__(self, folder: str):
         self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-        self._fh = None
-
-    def _open(self, batch_id: int):
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        d = os.path.join(self.folder, f"batch_id={batch_id}")
-        os.makedirs(d, exist_ok=True)
-        self._fh = open(os.path.join(d, f"part-{part:05d}-{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8")
+        self._parts: list[pa.RecordBatch] = []
+        self._records: list[dict] = []
+        self._batch_id: int | None = None
 
     def write(self, batch_id: int, record: dict) -> None:
-        if self._fh is None:
-            self._open(batch_id)
-        self._fh.write(json.dumps({"batch_id": batch_id, **record}, default=_plain) + "\n")
-
-    def close(self) -> None:
-        if self._fh is not None:
-            self._fh.close()
-            self._fh = None
+        self._batch_id = batch_id
+        self._records.append(record)
 
+    def write_arrow(self, batch_id: int, batch: pa.RecordBatch) -> None:
+        self._batch_id = batch_id
+        self._parts.append(batch)
 
-def _plain(value):
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+    def close(self) -> None:
+        import pyarrow.parquet as pq
+
+        if self._batch_id is None:
+            return
+        tables = [pa.Table.from_batches([b]) for b in self._parts]
+        if self._records:
+            tables.append(pa.Table.from_pylist(self._records))
+        if not tables:
+            return
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        folder = os.path.join(self.folder, f"batch_id={self._batch_id}")
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(pa.concat_tables(tables), os.path.join(folder, f"part-{part:05d}-{uuid.uuid4().hex}.parquet"))
+        self._parts, self._records = [], []

@@ -18,24 +18,50 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
 
 
-def write_batches(df: DataFrame, table: str) -> None:
-    """Store rows carrying a ``batch_id`` column, replacing exactly the batches present."""
+def _existing(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def replace_batches(rows: DataFrame, table: str, bucket_size: int = 1024) -> None:
+    """Store rows carrying a ``batch_id`` column so that every batch id present
+    replaces its earlier rows; other batches stay as they are.
+
+    Small batches (a handful of rows each) are grouped into buckets of
+    ``bucket_size`` consecutive ids, one folder per bucket, so the table does not
+    grow a folder per batch.  Only the buckets touched are rewritten: their kept
+    rows plus the new ones are materialised in the checkpoint folder first, then
+    swapped in with a dynamic partition overwrite.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("bucket", F.floor(F.col("batch_id") / F.lit(bucket_size)).cast("bigint"))
+    old = _existing(spark, table)
+    if old is not None:
+        touched = rows.select("bucket").distinct()
+        replaced = rows.select("batch_id").distinct()
+        kept = old.join(touched, "bucket", "left_semi").join(replaced, "batch_id", "left_anti")
+        rows = kept.unionByName(rows.select(*old.columns)).checkpoint(eager=True)
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("bucket")
         .parquet(table)
     )
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All stored batches with their ``batch_id`` column (empty if nothing stored)."""
-    try:
-        return spark.read.parquet(table)
-    except Exception as err:  # a table with no batch yet has no folder
-        if schema is None or "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    """All stored batches with their ``batch_id`` column.  A table with no batch yet
+    has no folder: it reads as empty with ``schema`` (plus ``batch_id``)."""
+    found = _existing(spark, table)
+    if found is not None:
+        return found
+    if schema is None:
+        raise FileNotFoundError(table)
+    return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
