@@ -18,13 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import materialize, materialize_counting
 
 
 def _cut(df: DataFrame) -> DataFrame:
     return materialize(df, "hierarchy_round")
 
 
+def _cut_counting(df: DataFrame, condition) -> tuple[DataFrame, int]:
+    return materialize_counting(df, "hierarchy_round", condition)
+
+
 def valid_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``(id, nxt)``: the parent when it is another existing node, else NULL.
 
@@ -37,8 +41,9 @@ def valid_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     return joined.select("id", nxt.alias("nxt"))
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """One pointer-jumping round over ``(id, anc, dist, done)``."""
+def _jump(state: DataFrame) -> tuple[DataFrame, int]:
+    """One pointer-jumping round over ``(id, anc, dist, done)``; also returns how
+    many nodes are still unresolved, counted while the round is written."""
     active = state.filter(~F.col("done"))
     look = state.select(
         F.col("id").alias("_aid"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist"), F.col("done").alias("_done")
@@ -46,26 +51,27 @@ def _jump(state: DataFrame) -> DataFrame:
     stepped = active.join(look, active["anc"] == look["_aid"]).select(
         "id", F.col("_anc").alias("anc"), (F.col("dist") + F.col("_dist")).alias("dist"), F.col("_done").alias("done")
     )
-    return state.filter(F.col("done")).unionByName(stepped).transform(_cut)
-
-
-def _init_state(edges: DataFrame, terminal: F.Column) -> DataFrame:
-    return edges.select(
-        "id",
-        F.when(terminal, F.col("id")).otherwise(F.col("nxt")).alias("anc"),
-        F.when(terminal, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        terminal.alias("done"),
-    ).transform(_cut)
+    return _cut_counting(state.filter(F.col("done")).unionByName(stepped), ~F.col("done"))
+
+
+def _init_state(edges: DataFrame, terminal: F.Column) -> tuple[DataFrame, int]:
+    return _cut_counting(
+        edges.select(
+            "id",
+            F.when(terminal, F.col("id")).otherwise(F.col("nxt")).alias("anc"),
+            F.when(terminal, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+            terminal.alias("done"),
+        ),
+        ~F.col("done"),
+    )
 
 
 def _resolve(edges: DataFrame, terminal: F.Column) -> tuple[DataFrame, int]:
     """Jump until no node resolves any more.  Returns the state and how many nodes
     stayed unresolved (those whose chain never reaches a terminal)."""
-    state = _init_state(edges, terminal)
-    left = state.filter(~F.col("done")).count()
+    state, left = _init_state(edges, terminal)
     while left:
-        state = _jump(state)
-        now = state.filter(~F.col("done")).count()
+        state, now = _jump(state)
         if now == left:
             break
         left = now
@@ -78,7 +84,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     ``depth`` is the number of moves of the chain, ``top`` its last node; ``cycle``
     is true for nodes whose chain ends by running into a cycle of length >= 2.
     """
-    edges = valid_parents(nodes, node, parent).transform(_cut)
+    edges = valid_parents(nodes, node, parent)
     state, unresolved = _resolve(edges, F.col("nxt").isNull())
     done = state.filter(F.col("done")).select(
         "id", F.col("dist").cast("int").alias("depth"), F.col("anc").alias("top"), F.lit(False).alias("cycle")
@@ -101,7 +107,7 @@ def _cycle_chains(edges: DataFrame, pending: DataFrame, n_pending: int) -> DataF
     state = pending
     steps = 1
     while steps < n_pending:  # pointers of pending nodes are now 2^rounds ahead
-        state = _jump(state.withColumn("done", F.lit(False)))
+        state, _ = _jump(state.withColumn("done", F.lit(False)))
         steps *= 2
     cycle_ids = state.select(F.col("anc").alias("id")).distinct()
     cyc = sub.join(cycle_ids, "id").select("id", "nxt").transform(_cut)
@@ -140,7 +146,7 @@ def subtree_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Cycle nodes are treated as chain ends; each then adds its cycle and everything
     that drains into it.
     """
-    edges = valid_parents(nodes, node, parent).transform(_cut)
+    edges = valid_parents(nodes, node, parent)
     state, unresolved = _resolve(edges, F.col("nxt").isNull())
     cyc_ids = None
     forest = edges
@@ -157,19 +163,20 @@ def subtree_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     children = forest.filter(F.col("nxt").isNotNull()).groupBy(F.col("nxt").alias("id")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    acc = (
-        forest.join(children, "id", "left")
-        .select("id", F.col("nxt").alias("anc"), F.coalesce("_c", F.lit(0)).alias("d"))
-        .transform(_cut)
+    acc, pending = _cut_counting(
+        forest.join(children, "id", "left").select(
+            "id", F.col("nxt").alias("anc"), F.coalesce("_c", F.lit(0)).alias("d")
+        ),
+        F.col("anc").isNotNull(),
     )
-    while acc.filter(F.col("anc").isNotNull()).limit(1).count():
+    while pending:
         add = acc.filter(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id")).agg(F.sum("d").alias("_add"))
         up = acc.select(F.col("id").alias("_a"), F.col("anc").alias("_aa"))
-        acc = (
+        acc, pending = _cut_counting(
             acc.join(add, "id", "left")
             .join(up, acc["anc"] == up["_a"], "left")
-            .select("id", F.col("_aa").alias("anc"), (F.col("d") + F.coalesce("_add", F.lit(0))).alias("d"))
-            .transform(_cut)
+            .select("id", F.col("_aa").alias("anc"), (F.col("d") + F.coalesce("_add", F.lit(0))).alias("d")),
+            F.col("anc").isNotNull(),
         )
     total = acc.select("id", F.col("d").alias("n_total"))
     if cyc_ids is not None:

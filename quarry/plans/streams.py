@@ -7,6 +7,8 @@ Output and checkpoints go to a fresh folder under the cluster's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from quarry.plans.logs import LEVEL, field, log_line
 from quarry.session import run_dir
 from quarry.streaming.clients import FolderClient, export_partitions
 from quarry.streaming.run import LOG_EVENTS_SCHEMA, TEXT_LINES_SCHEMA, parquet_stream, run_to_end, show_head
-from quarry.streaming.sinks import latest_per_key, read_batches, write_batch
+from quarry.streaming.sinks import existing_table, latest_per_key, read_batches, write_batch
 from quarry.streaming.words import (
     interval_start,
     interval_word_counts,
@@ -249,33 +251,52 @@ def stream_log_level_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.groupBy("batch_start", "level").agg(F.sum("n").alias("n"))
 
 
-def pull_ingest_stream(events: DataFrame, table: str, checkpoint: str) -> None:
+def pull_ingest_stream(events: DataFrame, table: str, checkpoint: str, horizon_s: int = 3600) -> None:
     """Exactly-once event ingestion from a paced stream of deliveries.
 
-    Each micro-batch keeps, per event id, its earliest delivery, drops events already
-    stored by an earlier batch, and stores the rest under its batch id (a replayed
-    batch replaces its own earlier write and is compared only with earlier batches).
-    Deliveries are assumed to arrive in order of ``received_at`` across micro-batches.
+    Each micro-batch keeps, per event id, its earliest delivery and drops events
+    stored by an earlier micro-batch.  Redeliveries arrive within ``horizon_s`` of
+    the first delivery, so only stored events received since the micro-batch's
+    earliest arrival minus the horizon are compared: the table is partitioned by
+    arrival hour and micro-batch id, and both filters prune folders, so each
+    micro-batch reads a bounded slice of the table, not all of it.  A replayed
+    micro-batch overwrites exactly its own folders (dynamic partition overwrite).
+    Deliveries are assumed to land in order of ``received_at`` across micro-batches.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        lo = batch.agg(F.min("received_at")).first()[0]
+        if lo is None:
+            return
         first = (
             decoded_log_lines(batch)
             .groupBy("event_id")
             .agg(F.min_by(F.struct("agent", "received_at", "line"), "received_at").alias("_f"))
             .select("event_id", "_f.agent", "_f.received_at", "_f.line")
         )
-        seen = read_batches(spark, table, "event_id bigint, agent string, received_at timestamp_ntz, line string")
-        seen = seen.filter(F.col("batch_id") < batch_id).select("event_id")
-        write_batch(first.join(seen, "event_id", "left_anti"), table, batch_id)
+        new = first.withColumn("received_hour", F.date_format("received_at", "yyyy-MM-dd-HH"))
+        seen = existing_table(spark, table)
+        if seen is not None:
+            since = (lo - dt.timedelta(seconds=horizon_s)).strftime("%Y-%m-%d-%H")
+            recent = seen.filter((F.col("received_hour") >= since) & (F.col("batch_id") < batch_id))
+            new = new.join(recent.select("event_id"), "event_id", "left_anti")
+        (
+            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("received_hour", "batch_id")
+            .parquet(table)
+        )
 
     run_to_end(events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
 def read_ingested_events(spark: SparkSession, table: str) -> DataFrame:
-    b = read_batches(spark, table, "event_id bigint, agent string, received_at timestamp_ntz, line string")
-    return b.select("event_id", "agent", "received_at", "line")
+    stored = existing_table(spark, table)
+    if stored is None:
+        return spark.createDataFrame([], "event_id bigint, agent string, received_at timestamp_ntz, line string")
+    return stored.select("event_id", "agent", "received_at", "line")
 
 
 def stream_log_pull_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

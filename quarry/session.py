@@ -55,3 +55,23 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_counting(df: DataFrame, job: str, condition) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning how many written rows satisfy
+    ``condition``, counted during the same write (no second pass)."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation(f"{job}_count")
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.observe(obs, F.count(F.when(condition, 1)).alias("n")).write.parquet(path)
+    return spark.read.parquet(path), int(obs.get["n"])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its scheme names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -12,19 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import path_exists
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Store ``df`` as batch ``batch_id`` of ``table``, replacing an earlier write of it."""
     df.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def existing_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The Parquet table at ``table``, or None when nothing was stored there yet."""
+    return spark.read.parquet(table) if path_exists(spark, table) else None
 
 
 def replace_batches(rows: DataFrame, table: str, bucket_size: int = 1024) -> None:
@@ -39,11 +37,13 @@ def replace_batches(rows: DataFrame, table: str, bucket_size: int = 1024) -> Non
     """
     spark = rows.sparkSession
     rows = rows.withColumn("bucket", F.floor(F.col("batch_id") / F.lit(bucket_size)).cast("bigint"))
-    old = _existing(spark, table)
+    old = existing_table(spark, table)
     if old is not None:
-        touched = rows.select("bucket").distinct()
+        # Bucket ids are few (one per bucket_size batches): a static filter on them
+        # lets the scan read only the touched bucket folders.
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         replaced = rows.select("batch_id").distinct()
-        kept = old.join(touched, "bucket", "left_semi").join(replaced, "batch_id", "left_anti")
+        kept = old.filter(F.col("bucket").isin(touched)).join(replaced, "batch_id", "left_anti")
         rows = kept.unionByName(rows.select(*old.columns)).checkpoint(eager=True)
     (
         rows.write.mode("overwrite")
@@ -56,7 +56,7 @@ def replace_batches(rows: DataFrame, table: str, bucket_size: int = 1024) -> Non
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All stored batches with their ``batch_id`` column.  A table with no batch yet
     has no folder: it reads as empty with ``schema`` (plus ``batch_id``)."""
-    found = _existing(spark, table)
+    found = existing_table(spark, table)
     if found is not None:
         return found
     if schema is None:
