@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import cross_product, equi_join
+from quarry.operators.joins import cross_product, equi_join, maybe_broadcast
 from quarry.plans.sql_common import DEPARTMENTS_SQL
 from quarry.session import run_dir
 from quarry.sources.delimited import parse_departments
@@ -65,10 +65,17 @@ FROM staff s JOIN ({DEPARTMENTS_SQL}) d ON s.deptno = d.deptno
 
 
 def department_staff_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every department row with each of its staff; departments without staff kept."""
+    """Every department row with each of its staff; departments without staff kept.
+
+    Written as staff RIGHT JOIN departments so that, once the department table is
+    proven small, it is the broadcast build side and the staff table streams past
+    it without a shuffle; a department holding a large share of staff then costs
+    no skewed partition.
+    """
     staff = read_table(spark, data_dir, "staff").select("deptno", "empno", "ename")
     d = departments(spark, data_dir).select("deptno", "dname", "loc")
-    return equi_join(d, staff, ["deptno"], "left").select("deptno", "dname", "loc", "empno", "ename")
+    joined = staff.join(maybe_broadcast(d), "deptno", "right")
+    return joined.select("deptno", "dname", "loc", "empno", "ename")
 
 
 DEPARTMENT_STAFF_LEFT_SQL = f"""

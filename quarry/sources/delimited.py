@@ -54,16 +54,19 @@ def parse_delimited(
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     fields = split_keep_inner(line, sep)
     n = len(schema.fields)
+    # The split fields come out of a one-element generator so they are computed once
+    # per line; the checks and the typed values then read the stored array.
+    split_once = lines.select(*keep, F.col(line), F.explode(F.array(fields)).alias("_fields"))
     reason = F.when(F.col(line).isNull() | (F.col(line) == ""), F.lit("blank line")).when(
-        F.size(fields) < n, F.lit(f"fewer than {n} fields")
+        F.size("_fields") < n, F.lit(f"fewer than {n} fields")
     )
     for i, f in enumerate(schema.fields):
         if not isinstance(f.dataType, StringType):
             reason = reason.when(
-                ~_number_ok(F.get(fields, i), f.dataType, number_pattern),
+                ~_number_ok(F.get(F.col("_fields"), i), f.dataType, number_pattern),
                 F.lit(f"field {i + 1} ({f.name}) is not a {f.dataType.simpleString()}"),
             )
-    staged = lines.select(*keep, F.col(line), fields.alias("_fields"), reason.alias("_reason"))
+    staged = split_once.select(*keep, F.col(line), "_fields", reason.alias("_reason"))
     if on_error == "fail":
         staged = staged.withColumn(
             "_reason",

@@ -37,7 +37,10 @@ def parse_json_records(
     field names in lower case.
     """
     j = F.from_json(F.col(line), schema_ddl + ", _corrupt string", _OPTIONS)
-    staged = lines.select(*keep, F.col(line), j.alias("_j"))
+    # Parsing is the expensive step and cannot be code-generated.  Produced inside a
+    # one-element generator, the parsed struct is computed once per line: filters on
+    # it cannot be pushed below the generator, where they would repeat the parse.
+    staged = lines.select(*keep, F.col(line), F.explode(F.array(j)).alias("_j"))
     reason = F.when(F.col("_j").isNull(), F.lit("blank or not JSON")).when(
         F.col("_j._corrupt").isNotNull(), F.lit("malformed JSON or wrong value type")
     )

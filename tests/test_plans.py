@@ -41,3 +41,8 @@ def test_log_parsing_stays_in_the_jvm(spark, sf001):
     for df in (logs.log_status_by_service(spark, sf001), logs.log_latency_cast(spark, sf001)):
         p = plan_of(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_left_join_keeps_staff_unshuffled(spark, sf001):
+    p = plan_of(departments.department_staff_left(spark, sf001))
+    assert "BroadcastHashJoin" in p and "RightOuter" in p
