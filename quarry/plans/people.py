@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import exact_add, exact_multiply
 from quarry.functions.text import codepoint_length
 from quarry.operators.keyed import count_by_key
 from quarry.operators.ordering import top_k
@@ -57,9 +58,14 @@ PEOPLE_COUNT_BY_AGE_SQL = f"SELECT age, count(*)::BIGINT AS n FROM ({PEOPLE_SQL}
 
 
 def people_age_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age plus one and times ten as exact bigints; overflow raises (ANSI arithmetic)."""
+    """Age plus one and times ten as exact bigints; an overflow raises an error."""
     p = people(spark, data_dir)
-    return p.select("file", "line_no", (F.col("age") + 1).alias("age_plus_1"), (F.col("age") * 10).alias("age_times_10"))
+    return p.select(
+        "file",
+        "line_no",
+        exact_add(F.col("age"), 1).alias("age_plus_1"),
+        exact_multiply(F.col("age"), 10).alias("age_times_10"),
+    )
 
 
 PEOPLE_AGE_NEXT_YEAR_SQL = f"""

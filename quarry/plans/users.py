@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import exact_multiply
 from quarry.operators.keyed import count_by_key
 from quarry.session import run_dir
 from quarry.sources.sinks import write_parquet
@@ -49,7 +50,7 @@ USER_PARQUET_SQL_SQL = "SELECT name, favorite_color, favorite_numbers FROM user_
 def user_favorite_numbers_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per list element (empty and NULL lists give none), times ten."""
     p = user_prefs(spark, data_dir).select("name", F.posexplode("favorite_numbers").alias("pos", "n"))
-    return p.select("name", "pos", (F.col("n").cast("bigint") * 10).alias("value"))
+    return p.select("name", "pos", exact_multiply(F.col("n"), 10).alias("value"))
 
 
 USER_FAVORITE_NUMBERS_FLAT_SQL = """

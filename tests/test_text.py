@@ -65,3 +65,17 @@ def test_distinct_estimate(spark, sf001):
     row = T.text_word_distinct_estimate(spark, sf001).first()
     assert row.n_words == n_words
     assert abs(row.n_distinct_estimate - n_distinct) <= 0.05 * n_distinct
+
+
+def test_exact_arithmetic_raises_on_overflow(spark):
+    import pytest
+
+    from quarry.functions.numbers import exact_add, exact_multiply
+
+    df = spark.createDataFrame([(9223372036854775807,), (None,), (5,)], "x bigint")
+    ok = df.filter("x IS NULL OR x = 5").select(exact_add(F.col("x"), 1).alias("a"), exact_multiply(F.col("x"), 10).alias("m"))
+    assert sorted(ok.collect(), key=lambda r: r.a is None) == [(6, 50), (None, None)]
+    with pytest.raises(Exception, match="overflow"):
+        df.select(exact_add(F.col("x"), 1)).collect()
+    with pytest.raises(Exception, match="overflow"):
+        df.select(exact_multiply(F.col("x"), 10)).collect()
