@@ -143,14 +143,17 @@ def subtree_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     first 2^j ancestors, ``D_{j+1}(y) = D_j(y) + sum of D_j(z) over z with
     anc_j(z) = y``.  Each round is one aggregation and one join, so a hierarchy of
     depth D needs about log2(D) rounds and every node is touched once per round.
-    Cycle nodes are treated as chain ends; each then adds its cycle and everything
-    that drains into it.
+    The count of nodes whose pointer is still set falls every round unless some
+    chains run into a cycle; only then are cycles located, their nodes treated as
+    chain ends, and the counts redone, each cycle node adding its cycle and
+    everything that drains into it.
     """
     edges = valid_parents(nodes, node, parent)
-    state, unresolved = _resolve(edges, F.col("nxt").isNull())
+    total = _descendants(edges)
     cyc_ids = None
-    forest = edges
-    if unresolved:
+    if total is None:
+        edges = edges.transform(_cut)
+        state, unresolved = _resolve(edges, F.col("nxt").isNull())
         tops = state.filter(F.col("done")).select("id", F.col("anc").alias("top"), F.lit(False).alias("cycle"))
         tops = tops.unionByName(
             _cycle_chains(edges, state.filter(~F.col("done")), unresolved).select("id", "top", "cycle")
@@ -160,6 +163,23 @@ def subtree_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         forest = edges.join(flag, edges["id"] == flag["_c"], "left").select(
             "id", F.when(F.col("_c").isNull(), F.col("nxt")).alias("nxt")
         )
+        total = _descendants(forest)
+        with_below = cyc_ids.join(total, "id").select("id", "mn", F.col("n_total").alias("_b"))
+        per_cycle = with_below.groupBy("mn").agg(F.sum("_b").alias("_below"), F.count(F.lit(1)).alias("_k"))
+        cyc_total = cyc_ids.join(per_cycle, "mn").select("id", (F.col("_k") - 1 + F.col("_below")).alias("n_total"))
+        total = total.join(cyc_ids.select("id"), "id", "left_anti").unionByName(cyc_total)
+    direct = (
+        nodes.filter(F.col(parent).isNotNull() & (F.col(parent) != F.col(node)))
+        .groupBy(F.col(parent).alias("id"))
+        .agg(F.count(F.lit(1)).alias("n_direct"))
+        .join(edges.select("id"), "id")
+    )
+    return direct.join(total, "id").select("id", "n_direct", "n_total")
+
+
+def _descendants(forest: DataFrame) -> DataFrame | None:
+    """``(id, n_total)`` by doubling over ``(id, nxt)``, or None when some chain never
+    ends (the graph has a cycle)."""
     children = forest.filter(F.col("nxt").isNotNull()).groupBy(F.col("nxt").alias("id")).agg(
         F.count(F.lit(1)).alias("_c")
     )
@@ -172,25 +192,16 @@ def subtree_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     while pending:
         add = acc.filter(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id")).agg(F.sum("d").alias("_add"))
         up = acc.select(F.col("id").alias("_a"), F.col("anc").alias("_aa"))
-        acc, pending = _cut_counting(
+        acc, now = _cut_counting(
             acc.join(add, "id", "left")
             .join(up, acc["anc"] == up["_a"], "left")
             .select("id", F.col("_aa").alias("anc"), (F.col("d") + F.coalesce("_add", F.lit(0))).alias("d")),
             F.col("anc").isNotNull(),
         )
-    total = acc.select("id", F.col("d").alias("n_total"))
-    if cyc_ids is not None:
-        with_below = cyc_ids.join(total, "id").select("id", "mn", F.col("n_total").alias("_b"))
-        per_cycle = with_below.groupBy("mn").agg(F.sum("_b").alias("_below"), F.count(F.lit(1)).alias("_k"))
-        cyc_total = cyc_ids.join(per_cycle, "mn").select("id", (F.col("_k") - 1 + F.col("_below")).alias("n_total"))
-        total = total.join(cyc_ids.select("id"), "id", "left_anti").unionByName(cyc_total)
-    direct = (
-        nodes.filter(F.col(parent).isNotNull() & (F.col(parent) != F.col(node)))
-        .groupBy(F.col(parent).alias("id"))
-        .agg(F.count(F.lit(1)).alias("n_direct"))
-        .join(edges.select("id"), "id")
-    )
-    return direct.join(total, "id").select("id", "n_direct", "n_total")
+        if now == pending:
+            return None
+        pending = now
+    return acc.select("id", F.col("d").alias("n_total"))
 
 
 def _cycle_members(edges: DataFrame, tops: DataFrame) -> DataFrame | None:

@@ -275,17 +275,17 @@ def pull_ingest_stream(events: DataFrame, table: str, checkpoint: str, horizon_s
             .agg(F.min_by(F.struct("agent", "received_at", "line"), "received_at").alias("_f"))
             .select("event_id", "_f.agent", "_f.received_at", "_f.line")
         )
-        new = first.withColumn("received_hour", F.date_format("received_at", "yyyy-MM-dd-HH"))
+        new = first.withColumn("received_date", F.date_format("received_at", "yyyy-MM-dd"))
         seen = existing_table(spark, table)
         if seen is not None:
-            since = (lo - dt.timedelta(seconds=horizon_s)).strftime("%Y-%m-%d-%H")
-            recent = seen.filter((F.col("received_hour") >= since) & (F.col("batch_id") < batch_id))
+            since = (lo - dt.timedelta(seconds=horizon_s)).strftime("%Y-%m-%d")
+            recent = seen.filter((F.col("received_date") >= since) & (F.col("batch_id") < batch_id))
             new = new.join(recent.select("event_id"), "event_id", "left_anti")
         (
             new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("received_hour", "batch_id")
+            .partitionBy("received_date", "batch_id")
             .parquet(table)
         )
 
