@@ -12,7 +12,7 @@ from quarry.plans.departments import departments
 from quarry.plans.sql_common import CHANGES_SQL, DEPARTMENTS_SQL
 from quarry.session import run_dir
 from quarry.sources.jsonlines import EMPLOYEE_COLUMNS, infer_json_schema, parse_employee_changes
-from quarry.sources.sinks import write_parquet, write_text_lines, write_with_totals
+from quarry.sources.sinks import write_next_version, write_parquet, write_text_lines, write_with_totals
 from quarry.sources.tables import read_table
 
 
@@ -88,10 +88,11 @@ def merge_changes(master: DataFrame, change_rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_master(master: DataFrame, change_lines: DataFrame, out_path: str) -> tuple[DataFrame, dict]:
-    """Validate the feed, merge it into ``master`` and write the merged master to
-    ``out_path`` (the new version that replaces the old one).  Returns the stored
-    table and counts of updated and inserted employees, gathered during the write."""
+def upsert_master(master: DataFrame, change_lines: DataFrame, master_root: str) -> tuple[DataFrame, dict]:
+    """Validate the feed, merge it into ``master`` and store the result as the next
+    version of the versioned master table at ``master_root``, which replaces the old
+    one for every reader of the current version.  Returns the stored table and the
+    counts of updated and inserted employees, gathered during the write."""
     from pyspark.sql import Observation
 
     merged = merge_changes(master, parse_employee_changes(change_lines).rows)
@@ -103,15 +104,16 @@ def upsert_master(master: DataFrame, change_lines: DataFrame, out_path: str) ->
         F.sum(F.when(F.col("changed") & F.col("_in_master").isNotNull(), 1).otherwise(0)).alias("updated"),
         F.sum(F.when(F.col("_in_master").isNull(), 1).otherwise(0)).alias("inserted"),
     )
-    flagged.select(*merged.columns).write.mode("errorifexists").parquet(out_path)
+    path = write_next_version(flagged.select(*merged.columns), master_root)
     counts = {k: int(v or 0) for k, v in obs.get.items()}
-    return master.sparkSession.read.parquet(out_path), counts
+    return master.sparkSession.read.parquet(path), counts
 
 
 def staff_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the employee master; returns the new master."""
-    out, _ = upsert_master(staff(spark, data_dir), read_table(spark, data_dir, "staff_json"),
-                           run_dir(spark, "staff_master") + "/master")
+    out, _ = upsert_master(
+        staff(spark, data_dir), read_table(spark, data_dir, "staff_json"), run_dir(spark, "staff_master")
+    )
     return out
 
 

@@ -85,19 +85,39 @@ SELECT batch_start, word, count(*)::BIGINT AS n FROM w GROUP BY batch_start, wor
 # --- running totals -----------------------------------------------------------------
 
 
-def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running word totals kept in checkpointed state; every trigger writes the totals
-    of all known words (complete mode)."""
-    base = run_dir(spark, "running_word_count")
-    words = _text_stream(spark, data_dir).select(F.explode(split_words("line")).alias("word"))
+def running_word_count_stream(lines: DataFrame, table: str, checkpoint: str, mode: str = "complete") -> None:
+    """Running word totals kept in the checkpointed state store.
+
+    ``complete`` writes the totals of every known word at each trigger, replacing
+    the stored totals.  ``update`` writes only the words whose totals changed,
+    under the micro-batch id, which scales to large vocabularies; readers then take
+    each word's latest row (:func:`read_running_totals`).
+    """
+    words = lines.select(F.explode(split_words("line")).alias("word"))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(running_totals_writer(f"{base}/totals"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-    )
+    if mode == "complete":
+        sink = running_totals_writer(table)
+    elif mode == "update":
+        def sink(df: DataFrame, batch_id: int) -> None:
+            write_batch(df, table, batch_id)
+    else:
+        raise ValueError("mode must be 'complete' or 'update'")
+    writer = totals.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_to_end(writer)
-    return spark.read.parquet(f"{base}/totals")
+
+
+def read_running_totals(spark: SparkSession, table: str, mode: str = "complete") -> DataFrame:
+    if mode == "complete":
+        return spark.read.parquet(table)
+    return latest_per_key(read_batches(spark, table, "word string, n bigint"), ["word"], ["n"])
+
+
+def stream_running_word_count(spark: SparkSession, data_dir: str, mode: str = "complete") -> DataFrame:
+    """Running word totals since the stream started, every known word emitted at
+    each trigger (complete mode)."""
+    base = run_dir(spark, "running_word_count")
+    running_word_count_stream(_text_stream(spark, data_dir), f"{base}/totals", f"{base}/checkpoint", mode)
+    return read_running_totals(spark, f"{base}/totals", mode)
 
 
 STREAM_RUNNING_WORD_COUNT_SQL = TEXT_WORD_COUNT_SQL

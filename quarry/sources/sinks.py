@@ -62,3 +62,38 @@ def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in schema.fields], "column_name string, data_type string"
     )
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    from quarry.session import path_exists
+
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("version=") and name[len("version="):].isdigit():
+            out.append(int(name[len("version="):]))
+    return sorted(out)
+
+
+def write_next_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version ``<root>/version=<n>`` of a versioned table and
+    return its path.  Older versions stay untouched, so readers of the current
+    version are never disturbed and a failed write leaves the table as it was."""
+    spark = df.sparkSession
+    versions = _versions(spark, root)
+    path = f"{root}/version={(versions[-1] + 1) if versions else 1}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_current_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of a versioned table."""
+    versions = _versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no version under {root}")
+    return spark.read.parquet(f"{root}/version={versions[-1]}")

@@ -35,6 +35,16 @@ def parquet_stream(
     return reader.parquet(path)
 
 
+def stream_source(spark: SparkSession, fmt: str, schema: str | None = None, **options: str) -> DataFrame:
+    """Any stream source by format name with its options passed through, for
+    example ``stream_source(spark, "socket", host=h, port=p)`` or Kafka where its
+    package is installed.  File formats take ``path`` among the options."""
+    reader = spark.readStream.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.options(**options).load()
+
+
 def run_to_end(writer: DataStreamWriter, timeout_s: float = 1800.0, processing_time: str | None = None) -> None:
     """Start ``writer``, process everything available now, then stop.
 
@@ -48,6 +58,7 @@ def run_to_end(writer: DataStreamWriter, timeout_s: float = 1800.0, processing_t
             q.processAllAvailable()
         finally:
             q.stop()
+            q.awaitTermination()
     else:
         q = writer.trigger(availableNow=True).start()
         try:

@@ -36,3 +36,19 @@ def test_people_sample_size(spark, sf001):
     k = got.count()
     assert abs(k - 0.5 * n) <= 4 * (n * 0.25) ** 0.5
     assert got.distinct().count() == k
+
+
+def test_upsert_is_idempotent_and_versioned(spark, odd):
+    from quarry.plans import staff
+    from quarry.sources.sinks import read_current_version
+
+    root = run_dir(spark, "master_test")
+    master = spark.read.parquet(f"{odd}/staff.parquet")
+    feed = spark.read.parquet(f"{odd}/staff_json.parquet")
+    first, counts = staff.upsert_master(master, feed, root)
+    second, again = staff.upsert_master(read_current_version(spark, root).drop("changed"), feed, root)
+    assert counts["updated"] + counts["inserted"] == first.filter("changed").count()
+    assert again["inserted"] == 0
+    cols = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
+    assert sorted(map(repr, first.select(*cols).collect())) == sorted(map(repr, second.select(*cols).collect()))
+    assert read_current_version(spark, root).count() == second.count()

@@ -172,3 +172,30 @@ def test_interval_word_counts_batch_equivalence(spark):
     df = spark.createDataFrame(text_rows([(0, "a b a"), (6, "b c"), (12, "a")]), TEXT_LINES_SCHEMA)
     got = {(r.batch_start.second, r.word): r.n for r in interval_word_counts(df).collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (5, "b"): 1, (5, "c"): 1, (10, "a"): 1}
+
+
+def test_stream_source_passes_format_and_options(spark, scratch):
+    src = f"{scratch}/src"
+    land(spark, src, "p0", text_rows([(0, "a b a")]))
+    from quarry.streaming.run import stream_source
+
+    df = stream_source(spark, "parquet", TEXT_LINES_SCHEMA, path=f"{src}/*/*.parquet", basePath=src)
+    assert df.isStreaming
+    out = f"{scratch}/out"
+    q = df.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ck").trigger(
+        availableNow=True
+    ).start()
+    q.awaitTermination(300)
+    assert spark.read.parquet(out).count() == 1
+
+
+def test_running_totals_complete_and_update_agree(spark, scratch):
+    src = f"{scratch}/src"
+    land(spark, src, "p0", text_rows([(0, "a b a")]))
+    land(spark, src, "p1", text_rows([(6, "b c")]))
+    got = {}
+    for mode in ("complete", "update"):
+        table, ckpt = f"{scratch}/{mode}", f"{scratch}/{mode}-ck"
+        streams.running_word_count_stream(source(spark, src), table, ckpt, mode)
+        got[mode] = {r.word: r.n for r in streams.read_running_totals(spark, table, mode).collect()}
+    assert got["complete"] == got["update"] == {"a": 2, "b": 2, "c": 1}
