@@ -15,7 +15,7 @@ ever materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import materialize, materialize_counting
@@ -25,7 +25,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df, "hierarchy_round")
 
 
-def _cut_counting(df: DataFrame, condition) -> tuple[DataFrame, int]:
+def _cut_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     return materialize_counting(df, "hierarchy_round", condition)
 
 
@@ -54,7 +54,7 @@ def _jump(state: DataFrame) -> tuple[DataFrame, int]:
     return _cut_counting(state.filter(F.col("done")).unionByName(stepped), ~F.col("done"))
 
 
-def _init_state(edges: DataFrame, terminal: F.Column) -> tuple[DataFrame, int]:
+def _init_state(edges: DataFrame, terminal: Column) -> tuple[DataFrame, int]:
     return _cut_counting(
         edges.select(
             "id",
@@ -66,7 +66,7 @@ def _init_state(edges: DataFrame, terminal: F.Column) -> tuple[DataFrame, int]:
     )
 
 
-def _resolve(edges: DataFrame, terminal: F.Column) -> tuple[DataFrame, int]:
+def _resolve(edges: DataFrame, terminal: Column) -> tuple[DataFrame, int]:
     """Jump until no node resolves any more.  Returns the state and how many nodes
     stayed unresolved (those whose chain never reaches a terminal)."""
     state, left = _init_state(edges, terminal)

@@ -74,3 +74,36 @@ def test_partition_tags_cover_all_rows(spark, sf001):
     df = logs.log_partition_tags(spark, sf001)
     assert df.count() == spark.read.parquet(f"{sf001}/log_events.parquet").count()
     assert df.filter("partition_id IS NULL").count() == 0
+
+
+def test_level_batches_match_python(spark, odd):
+    import datetime as dt
+
+    from quarry.plans import streams
+
+    want = collections.Counter()
+    for _, _, t, line in lines_of(spark, odd):
+        start = t - dt.timedelta(seconds=t.second % 5, microseconds=t.microsecond)
+        lvl = get(line, 1) if line is not None else None
+        want[(start, lvl.upper() if lvl is not None else None)] += 1
+    got = {(r.batch_start, r.level): r.n for r in streams.stream_log_level_batches(spark, odd).collect()}
+    assert got == dict(want)
+
+
+def test_push_ingest_matches_python(spark, odd):
+    from quarry.plans import streams
+
+    want = collections.Counter((e, a, t, l) for e, a, t, l in lines_of(spark, odd))
+    got = collections.Counter(tuple(r) for r in streams.stream_log_push_ingest(spark, odd).collect())
+    assert got == want
+
+
+def test_pull_ingest_matches_python(spark, odd):
+    from quarry.plans import streams
+
+    first = {}
+    for e, a, t, l in lines_of(spark, odd):
+        if e not in first or t < first[e][1]:
+            first[e] = (a, t, l)
+    got = {r.event_id: (r.agent, r.received_at, r.line) for r in streams.stream_log_pull_ingest(spark, odd).collect()}
+    assert got == first
