@@ -20,6 +20,26 @@ from quarry.sources.tables import read_table
 
 LEVEL, SERVICE, STATUS, LATENCY = 1, 2, 6, 7
 
+# Well-formed UTF-8 sequences as upper-case hex, used to restate the decoding in
+# DuckDB: each byte outside such a sequence becomes U+FFFD (EF BF BD).
+_UTF8_SEQ = (
+    "[0-7][0-9A-F]|C[2-9A-F][89AB][0-9A-F]|D[0-9A-F][89AB][0-9A-F]"
+    "|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+)
+_MARKED = f"regexp_replace(hex(body), '({_UTF8_SEQ})|([0-9A-F][0-9A-F])', 'V\\1X\\2', 'g')"
+_REPAIRED = f"replace(replace(regexp_replace({_MARKED}, 'VX[0-9A-F][0-9A-F]', 'EFBFBD', 'g'), 'V', ''), 'X', '')"
+
+# DuckDB: every delivery with its decoded, trimmed line and the line's fields
+# (split at runs of spaces; field i is f[i + 1]).
+LOG_LINES_SQL = f"""
+SELECT event_id, agent, received_at, line, string_split_regex(line, ' +') AS f
+FROM (SELECT event_id, agent, received_at,
+             regexp_replace(decode(unhex({_REPAIRED})), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS line
+      FROM log_events)
+"""
+
 
 def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_events")
@@ -86,6 +106,9 @@ def log_status_field(spark: SparkSession, data_dir: str, i: int = STATUS, strict
     return ev.select("event_id", "received_at", field(log_line(), i, strict).alias("status"))
 
 
+LOG_STATUS_FIELD_SQL = f"SELECT event_id, received_at, f[7] AS status FROM ({LOG_LINES_SQL})"
+
+
 def log_latency_cast(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Latency field ``<digits>ms`` as a bigint; anything else NULL (or an error when strict)."""
     ev = log_events(spark, data_dir)
@@ -99,6 +122,14 @@ def log_latency_cast(spark: SparkSession, data_dir: str, strict: bool = False) -
     return ev.select("event_id", "received_at", value.alias("latency_ms"))
 
 
+LOG_LATENCY_CAST_SQL = f"""
+SELECT event_id, received_at,
+       CASE WHEN regexp_matches(f[8], '^[0-9]+ms$') THEN try_cast(regexp_extract(f[8], '^([0-9]+)ms$', 1) AS BIGINT)
+       END AS latency_ms
+FROM ({LOG_LINES_SQL})
+"""
+
+
 def log_status_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per (service, status) parsed from the lines."""
     ev = log_events(spark, data_dir)
@@ -108,6 +139,12 @@ def log_status_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_event.groupBy("service", "status").agg(F.count("event_id").alias("n_events"))
 
 
+LOG_STATUS_BY_SERVICE_SQL = f"""
+SELECT f[3] AS service, f[7] AS status, count(DISTINCT event_id)::BIGINT AS n_events
+FROM ({LOG_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
 def log_error_share_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent: distinct events, those logged at level ERROR, and their share."""
     ev = log_events(spark, data_dir)
@@ -119,6 +156,15 @@ def log_error_share_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("agent", "n_events", "n_error", (F.col("n_error") / F.col("n_events")).alias("error_share"))
 
 
+LOG_ERROR_SHARE_BY_AGENT_SQL = f"""
+WITH e AS (SELECT agent, event_id, bool_or(coalesce(upper(f[2]) = 'ERROR', false)) AS err
+           FROM ({LOG_LINES_SQL}) GROUP BY agent, event_id)
+SELECT agent, count(*)::BIGINT AS n_events, sum(err::INT)::BIGINT AS n_error,
+       sum(err::INT)::DOUBLE / count(*) AS error_share
+FROM e GROUP BY agent
+"""
+
+
 def log_event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = 1) -> DataFrame:
     """About ``fraction`` of the events by an MD5 hash of ``seed:event_id``; every
     delivery of a kept event is kept, however the data is partitioned."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_words
 from quarry.operators.keyed import count_by_key
-from quarry.plans.logs import LEVEL, field, log_line
+from quarry.plans.logs import LEVEL, LOG_LINES_SQL, field, log_line
 from quarry.session import run_dir
 from quarry.streaming.clients import FolderClient, export_partitions
 from quarry.streaming.run import LOG_EVENTS_SCHEMA, TEXT_LINES_SCHEMA, parquet_stream, run_to_end, show_head
@@ -252,6 +252,9 @@ def stream_log_push_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/lines")
 
 
+STREAM_LOG_PUSH_INGEST_SQL = f"SELECT event_id, agent, received_at, line FROM ({LOG_LINES_SQL})"
+
+
 def stream_log_level_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per 5-second arrival interval and upper-cased log level."""
     base = run_dir(spark, "log_levels")
@@ -271,6 +274,12 @@ def stream_log_level_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.groupBy("batch_start", "level").agg(F.sum("n").alias("n"))
 
 
+STREAM_LOG_LEVEL_BATCHES_SQL = f"""
+SELECT time_bucket(INTERVAL 5 SECOND, received_at) AS batch_start, upper(f[2]) AS level, count(*)::BIGINT AS n
+FROM ({LOG_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
 def pull_ingest_stream(events: DataFrame, table: str, checkpoint: str, horizon_s: int = 3600) -> None:
     """Exactly-once event ingestion from a paced stream of deliveries.
 
@@ -324,3 +333,10 @@ def stream_log_pull_ingest(spark: SparkSession, data_dir: str, max_files_per_tri
     base = run_dir(spark, "log_pull")
     pull_ingest_stream(_log_stream(spark, data_dir, max_files_per_trigger), f"{base}/events", f"{base}/checkpoint")
     return read_ingested_events(spark, f"{base}/events")
+
+
+STREAM_LOG_PULL_INGEST_SQL = f"""
+SELECT event_id, r.agent AS agent, r.received_at AS received_at, r.line AS line
+FROM (SELECT event_id, arg_min_null({{'agent': agent, 'received_at': received_at, 'line': line}}, received_at) AS r
+      FROM ({LOG_LINES_SQL}) GROUP BY event_id)
+"""

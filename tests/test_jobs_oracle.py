@@ -64,6 +64,13 @@ JOBS = [
     (logs.log_first_events, logs.LOG_FIRST_EVENTS_SQL),
     (logs.log_event_sample, logs.LOG_EVENT_SAMPLE_SQL),
     (logs.log_event_lateness, logs.LOG_EVENT_LATENESS_SQL),
+    (logs.log_status_field, logs.LOG_STATUS_FIELD_SQL),
+    (logs.log_latency_cast, logs.LOG_LATENCY_CAST_SQL),
+    (logs.log_status_by_service, logs.LOG_STATUS_BY_SERVICE_SQL),
+    (logs.log_error_share_by_agent, logs.LOG_ERROR_SHARE_BY_AGENT_SQL),
+    (streams.stream_log_push_ingest, streams.STREAM_LOG_PUSH_INGEST_SQL),
+    (streams.stream_log_level_batches, streams.STREAM_LOG_LEVEL_BATCHES_SQL),
+    (streams.stream_log_pull_ingest, streams.STREAM_LOG_PULL_INGEST_SQL),
     (streams.stream_batch_word_count, streams.STREAM_BATCH_WORD_COUNT_SQL),
     (streams.stream_running_word_count, streams.STREAM_RUNNING_WORD_COUNT_SQL),
     (streams.stream_word_counter_upsert, streams.STREAM_WORD_COUNTER_UPSERT_SQL),
