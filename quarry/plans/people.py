@@ -98,3 +98,17 @@ def roster_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "roster_csv"), sep=";", columns=["name", "age", "job"], integer_columns=["age"]
     )
     return parsed.rows
+
+
+ROSTER_CSV_INGEST_SQL = """
+WITH r AS (SELECT file, line_no, regexp_extract_all(line, '("[^"]*"|[^;]*)(;|$)', 1) AS f
+           FROM roster_csv WHERE line_no <> 1 AND line <> ''),
+u AS (SELECT file, line_no,
+             nullif(CASE WHEN f[1] LIKE '"%"' THEN f[1][2:-2] ELSE f[1] END, '') AS name,
+             nullif(CASE WHEN f[2] LIKE '"%"' THEN f[2][2:-2] ELSE f[2] END, '') AS age,
+             nullif(CASE WHEN f[3] LIKE '"%"' THEN f[3][2:-2] ELSE f[3] END, '') AS job
+      FROM r)
+SELECT file, line_no, name,
+       CASE WHEN regexp_matches(age, '^[+-]?[0-9]+$') THEN try_cast(age AS BIGINT) END AS age, job
+FROM u
+"""

@@ -343,6 +343,14 @@ def staff_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path)
 
 
+STAFF_TEXT_EXPORT_SQL = """
+SELECT concat_ws(',', coalesce(empno::VARCHAR, 'null'), coalesce(ename, 'null'), coalesce(job, 'null'),
+                 coalesce(mgr::VARCHAR, 'null'), coalesce(hiredate, 'null'), coalesce(sal::VARCHAR, 'null'),
+                 coalesce(comm::VARCHAR, 'null'), coalesce(deptno::VARCHAR, 'null')) AS value
+FROM staff
+"""
+
+
 def staff_write_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staff as Parquet and report row count and salary total from that write."""
     path = run_dir(spark, "staff_copy") + "/staff"

@@ -40,12 +40,14 @@ JOBS = [
     (staff.staff_by_empno_desc, staff.STAFF_BY_EMPNO_DESC_SQL),
     (staff.staff_salary_ranking, staff.STAFF_SALARY_RANKING_SQL),
     (staff.staff_write_with_totals, staff.STAFF_WRITE_WITH_TOTALS_SQL),
+    (staff.staff_text_export, staff.STAFF_TEXT_EXPORT_SQL),
     (staff.staff_json_whole_files, staff.STAFF_JSON_WHOLE_FILES_SQL),
     (people.people_text_ingest, people.PEOPLE_TEXT_INGEST_SQL),
     (people.teenager_sql, people.TEENAGER_SQL_SQL),
     (people.people_count_by_age, people.PEOPLE_COUNT_BY_AGE_SQL),
     (people.people_age_next_year, people.PEOPLE_AGE_NEXT_YEAR_SQL),
     (people.people_shortest_names, people.PEOPLE_SHORTEST_NAMES_SQL),
+    (people.roster_csv_ingest, people.ROSTER_CSV_INGEST_SQL),
     (users.user_color_counts, users.USER_COLOR_COUNTS_SQL),
     (users.user_color_export, users.USER_COLOR_EXPORT_SQL),
     (users.user_parquet_sql, users.USER_PARQUET_SQL_SQL),
