@@ -43,8 +43,14 @@ class PartialAggregator:
     buffer_schema: str
     result_type: str
 
-    def aggregate(self, df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-        """One row per key (all rows as one group when ``keys`` is empty)."""
+    def aggregate(
+        self, df: DataFrame, keys: Sequence[str], value: str, out: str, max_keys: int = 100_000
+    ) -> DataFrame:
+        """One row per key (all rows as one group when ``keys`` is empty).
+
+        A task holds at most ``max_keys`` buffers: when it has more, it emits them
+        and starts afresh, and the merge combines the several partials of a key.
+        """
         keys = list(keys)
         buf_struct = StructType.fromDDL(self.buffer_schema)
         buf_names = buf_struct.fieldNames()
@@ -55,6 +61,14 @@ class PartialAggregator:
         def partials(batches):
             import pyarrow as pa
 
+            def emit(state: dict):
+                rows = [tuple(None if pd.isna(x) else x for x in k) + tuple(b) for k, b in state.items()]
+                cols = list(zip(*rows)) if rows else [[] for _ in partial_schema.fields]
+                arrays = [
+                    pa.array(list(c), type=_arrow_type(f.dataType)) for c, f in zip(cols, partial_schema.fields)
+                ]
+                return pa.RecordBatch.from_arrays(arrays, names=partial_schema.fieldNames())
+
             state: dict = {}
             for batch in batches:
                 pdf = batch.to_pandas()
@@ -62,16 +76,14 @@ class PartialAggregator:
                     for k, grp in pdf.groupby(keys, dropna=False, sort=False):
                         kt = k if isinstance(k, tuple) else (k,)
                         state[kt] = agg.reduce(state.get(kt, agg.zero()), grp[value])
+                    if len(state) > max_keys:
+                        yield emit(state)
+                        state = {}
                 else:
                     state[()] = agg.reduce(state.get((), agg.zero()), pdf[value])
             if not keys and () not in state:
                 state[()] = agg.zero()
-            rows = [tuple(None if pd.isna(x) else x for x in k) + tuple(b) for k, b in state.items()]
-            cols = list(zip(*rows)) if rows else [[] for _ in partial_schema.fields]
-            arrays = [
-                pa.array(list(c), type=_arrow_type(f.dataType)) for c, f in zip(cols, partial_schema.fields)
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=partial_schema.fieldNames())
+            yield emit(state)
 
         part = df.select(*keys, value).mapInArrow(partials, partial_schema)
         out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields] + [f"`{out}` {self.result_type}"])

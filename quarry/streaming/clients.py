@@ -51,36 +51,45 @@ def export_partitions(df: DataFrame, batch_id: int, client_factory: Callable[[],
 class FolderClient:
     """A client storing records as Parquet files in a folder on a file system that
     all executors mount.  Each (batch id, partition, attempt) writes its own file
-    under ``batch_id=<n>/``, and readers keep one record per key, so a replayed batch
-    adds nothing new."""
+    under ``batch_id=<n>/``, streaming Arrow batches into it so memory stays bounded
+    by one batch, and readers keep one record per key, so a replayed batch adds
+    nothing new."""
 
     def __init__(self, folder: str):
         self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-        self._parts: list[pa.RecordBatch] = []
+        self._writer = None
         self._records: list[dict] = []
         self._batch_id: int | None = None
 
-    def write(self, batch_id: int, record: dict) -> None:
+    def _open(self, batch_id: int, schema: pa.Schema) -> None:
+        import pyarrow.parquet as pq
+
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        folder = os.path.join(self.folder, f"batch_id={batch_id}")
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"part-{part:05d}-{uuid.uuid4().hex}.parquet")
+        self._writer = pq.ParquetWriter(path, schema)
         self._batch_id = batch_id
-        self._records.append(record)
 
     def write_arrow(self, batch_id: int, batch: pa.RecordBatch) -> None:
-        self._batch_id = batch_id
-        self._parts.append(batch)
+        if self._writer is None:
+            self._open(batch_id, batch.schema)
+        self._writer.write_batch(batch)
 
-    def close(self) -> None:
-        import pyarrow.parquet as pq
+    def write(self, batch_id: int, record: dict) -> None:
+        self._batch_id = batch_id
+        self._records.append(record)
+        if len(self._records) >= 10_000:
+            self._flush_records()
 
-        if self._batch_id is None:
-            return
-        tables = [pa.Table.from_batches([b]) for b in self._parts]
+    def _flush_records(self) -> None:
         if self._records:
-            tables.append(pa.Table.from_pylist(self._records))
-        if not tables:
-            return
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        folder = os.path.join(self.folder, f"batch_id={self._batch_id}")
-        os.makedirs(folder, exist_ok=True)
-        pq.write_table(pa.concat_tables(tables), os.path.join(folder, f"part-{part:05d}-{uuid.uuid4().hex}.parquet"))
-        self._parts, self._records = [], []
+            records, self._records = self._records, []
+            self.write_arrow(self._batch_id, pa.RecordBatch.from_pylist(records))
+
+    def close(self) -> None:
+        self._flush_records()
+        if self._writer is not None:
+            self._writer.close()
+            self._writer = None

@@ -155,3 +155,10 @@ def test_layout_controls(spark):
     assert repartition_by(df, 6, ["id"]).rdd.getNumPartitions() == 6
     assert shrink(df, 2).rdd.getNumPartitions() == 2
     assert shrink(df, 2).count() == 100
+
+
+def test_partial_mean_flushes_many_keys(spark):
+    rows = [(k, float(k)) for k in range(50)] * 3
+    df = spark.createDataFrame(rows, "k int, v double").repartition(2)
+    got = {r.k: r.m for r in MEAN.aggregate(df, ["k"], "v", "m", max_keys=5).collect()}
+    assert got == {k: float(k) for k in range(50)}

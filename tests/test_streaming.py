@@ -199,3 +199,13 @@ def test_running_totals_complete_and_update_agree(spark, scratch):
         streams.running_word_count_stream(source(spark, src), table, ckpt, mode)
         got[mode] = {r.word: r.n for r in streams.read_running_totals(spark, table, mode).collect()}
     assert got["complete"] == got["update"] == {"a": 2, "b": 2, "c": 1}
+
+
+def test_folder_client_record_by_record(spark, scratch):
+    store = f"{scratch}/store"
+    client = FolderClient(store)
+    for i in range(3):
+        client.write(4, {"batch_start": T0, "word": f"w{i}", "n": i})
+    client.close()
+    got = {(r.word, r.n) for r in streams.read_client_store(spark, store).collect()}
+    assert got == {("w0", 0), ("w1", 1), ("w2", 2)}
