@@ -62,15 +62,10 @@ def frequent_items(df: DataFrame, item: str, support: float, error: float) -> Da
     k = max(1, math.ceil(2.0 / error) - 1)  # per-item under-count <= W / (k+1) <= error/2 * W
     summaries = df.select(F.col(item).cast("string")).mapInArrow(_misra_gries(k), _SUMMARY_SCHEMA)
     summaries = summaries.checkpoint(eager=True)
-    total = summaries.filter("is_total").agg(F.sum("cnt").alias("w"))
+    w = summaries.filter("is_total").agg(F.sum("cnt")).first()[0] or 0
     merged = summaries.filter(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("n_estimate"))
-    threshold = (F.lit(support) - F.lit(error) / 2) * F.col("w")
-    # ``total`` is a single row, so broadcasting it is bounded.
-    return (
-        merged.crossJoin(F.broadcast(total))
-        .filter(F.col("n_estimate") >= threshold)
-        .select(F.col("item"), F.col("n_estimate"))
-    )
+    threshold = (support - error / 2) * w
+    return merged.filter(F.col("n_estimate") >= F.lit(threshold)).select("item", "n_estimate")
 
 
 def distinct_estimate(col: Column | str, rsd: float = 0.01) -> Column:
