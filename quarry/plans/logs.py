@@ -229,3 +229,21 @@ SELECT agent, count(*)::BIGINT AS n_events, sum(none::INT)::BIGINT AS n_no_time,
        sum(CASE WHEN delay > 300 THEN 1 ELSE 0 END)::BIGINT AS n_late, max(delay)::DOUBLE AS max_delay_s
 FROM d GROUP BY agent
 """
+
+
+def log_events_layout(spark: SparkSession, data_dir: str, n: int = 16, m: int = 4) -> DataFrame:
+    """Rows per partition of the log deliveries after hash-partitioning them by agent
+    into ``n`` partitions, and after merging those into at most ``m`` without a
+    shuffle: the layout a writer would produce, to check balance before writing."""
+    from quarry.operators.layout import repartition_by, shrink
+
+    ev = log_events(spark, data_dir).select("agent")
+    by_agent = repartition_by(ev, n, ["agent"])
+    steps = [("repartition", by_agent), ("coalesce", shrink(by_agent, m))]
+    counted = [
+        df.groupBy(F.spark_partition_id().alias("partition_id"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("agent").alias("n_agents"))
+        .withColumn("step", F.lit(step))
+        for step, df in steps
+    ]
+    return counted[0].unionByName(counted[1]).select("step", "partition_id", "n_rows", "n_agents")

@@ -116,3 +116,34 @@ direct AS (SELECT c.mgr AS empno, count(*)::BIGINT AS n_direct FROM e c
 SELECT d.empno, d.n_direct, coalesce(b.n_total, 0)::BIGINT AS n_total
 FROM direct d LEFT JOIN below b ON d.empno = b.empno
 """
+
+
+def staff_pay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two payroll reports from one persisted scan: head count and salary total of
+    salaried staff per job and per department, written side by side.
+
+    The filtered staff rows are kept (memory, spilling to disk) while both reports
+    are written, so the table is read and filtered once; the persisted copy is
+    released afterwards and the reports are returned from their folder.
+    """
+    from quarry.operators.layout import persisted
+    from quarry.session import run_dir
+
+    out = run_dir(spark, "pay_reports")
+    salaried = read_table(spark, data_dir, "staff").select("job", "deptno", "sal").filter(F.col("sal") > 0)
+    with persisted(salaried) as kept:
+        for dimension, key in (("job", F.col("job")), ("deptno", F.col("deptno").cast("string"))):
+            report = kept.groupBy(key.alias("key")).agg(
+                F.count(F.lit(1)).alias("headcount"), F.sum("sal").alias("total_sal")
+            )
+            report.write.parquet(f"{out}/dimension={dimension}")
+    stored = spark.read.parquet(out)
+    return stored.select("dimension", "key", "headcount", "total_sal")
+
+
+STAFF_PAY_REPORTS_SQL = """
+SELECT 'job' AS dimension, job AS key, count(*)::BIGINT AS headcount, sum(sal) AS total_sal
+FROM staff WHERE sal > 0 GROUP BY job
+UNION ALL
+SELECT 'deptno', deptno::VARCHAR, count(*)::BIGINT, sum(sal) FROM staff WHERE sal > 0 GROUP BY deptno
+"""

@@ -60,6 +60,7 @@ JOBS = [
     (payroll.staff_sal_scaled_batches, payroll.STAFF_SAL_SCALED_BATCHES_SQL),
     (payroll.staff_reporting_depth, payroll.STAFF_REPORTING_DEPTH_SQL),
     (payroll.staff_manager_span, payroll.STAFF_MANAGER_SPAN_SQL),
+    (payroll.staff_pay_reports, payroll.STAFF_PAY_REPORTS_SQL),
     (logs.log_events_per_agent, logs.LOG_EVENTS_PER_AGENT_SQL),
     (logs.log_bytes_by_agent, logs.LOG_BYTES_BY_AGENT_SQL),
     (logs.log_event_dedup, logs.LOG_EVENT_DEDUP_SQL),

@@ -107,3 +107,15 @@ def test_pull_ingest_matches_python(spark, odd):
             first[e] = (a, t, l)
     got = {r.event_id: (r.agent, r.received_at, r.line) for r in streams.stream_log_pull_ingest(spark, odd).collect()}
     assert got == first
+
+
+def test_events_layout(spark, odd):
+    rows = logs.log_events_layout(spark, odd, n=8, m=3).collect()
+    total = spark.read.parquet(f"{odd}/log_events.parquet").count()
+    for step, parts in (("repartition", 8), ("coalesce", 3)):
+        mine = [r for r in rows if r.step == step]
+        assert sum(r.n_rows for r in mine) == total
+        assert all(0 <= r.partition_id < parts for r in mine)
+    # Hash partitioning keeps every agent in one partition.
+    agents = spark.read.parquet(f"{odd}/log_events.parquet").select("agent").distinct().count()
+    assert sum(r.n_agents for r in rows if r.step == "repartition") == agents
