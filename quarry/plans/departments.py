@@ -9,7 +9,7 @@ from quarry.operators.joins import cross_product, equi_join, maybe_broadcast
 from quarry.plans.sql_common import DEPARTMENTS_SQL
 from quarry.session import run_dir
 from quarry.sources.delimited import parse_departments
-from quarry.sources.sinks import write_parquet
+from quarry.sources.sinks import write_parsed
 from quarry.sources.tables import read_table
 
 
@@ -19,14 +19,10 @@ def departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_departments(lines: DataFrame, out_dir: str, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """Parse department lines with the declared schema and write the ``departments``
-    table and the ``rejected`` lines (line_no, line, reason) under ``out_dir``.
-    Returns both tables read back from their folders."""
-    parsed = parse_departments(lines, on_error)
-    spark = lines.sparkSession
-    write_parquet(parsed.rows, f"{out_dir}/departments")
-    write_parquet(parsed.rejected, f"{out_dir}/rejected")
-    return spark.read.parquet(f"{out_dir}/departments"), spark.read.parquet(f"{out_dir}/rejected")
+    """Parse department lines with the declared schema and store the departments
+    and the rejected lines (line_no, line, reason) under ``out_dir`` in one pass.
+    Returns both read back."""
+    return write_parsed(parse_departments(lines, on_error), out_dir)
 
 
 def department_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

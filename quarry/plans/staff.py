@@ -12,7 +12,7 @@ from quarry.plans.departments import departments
 from quarry.plans.sql_common import CHANGES_SQL, DEPARTMENTS_SQL
 from quarry.session import run_dir
 from quarry.sources.jsonlines import EMPLOYEE_COLUMNS, infer_json_schema, parse_employee_changes
-from quarry.sources.sinks import write_next_version, write_parquet, write_text_lines, write_with_totals
+from quarry.sources.sinks import write_next_version, write_parsed, write_text_lines, write_with_totals
 from quarry.sources.tables import read_table
 
 
@@ -30,12 +30,9 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_changes(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate JSON Lines change records against the declared employee schema and
-    write ``employees`` (valid rows) and ``rejected`` (file, line_no, line, reason)."""
-    parsed = parse_employee_changes(lines)
-    spark = lines.sparkSession
-    write_parquet(parsed.rows, f"{out_dir}/employees")
-    write_parquet(parsed.rejected, f"{out_dir}/rejected")
-    return spark.read.parquet(f"{out_dir}/employees"), spark.read.parquet(f"{out_dir}/rejected")
+    store the valid employee rows and the rejected lines (file, line_no, line,
+    reason) under ``out_dir``, parsing each line once.  Returns both read back."""
+    return write_parsed(parse_employee_changes(lines), out_dir)
 
 
 def staff_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

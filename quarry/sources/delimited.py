@@ -24,10 +24,16 @@ MINUS_ONLY = r"^-?[0-9]+$"
 
 @dataclass(frozen=True)
 class Parsed:
-    """Result of parsing: records that fit and the quarantined lines with a reason."""
+    """Result of parsing: records that fit and the quarantined lines with a reason.
+
+    ``combined`` holds both in one table (typed values set for records that fit,
+    ``line`` and ``reason`` set for quarantined lines), so a writer can store both
+    from a single pass over the input (see ``sinks.write_parsed``).
+    """
 
     rows: DataFrame
     rejected: DataFrame
+    combined: DataFrame | None = None
 
 
 def _number_ok(field: Column, dtype: DataType, pattern: str) -> Column:
@@ -83,7 +89,14 @@ def parse_delimited(
         values.append(v.alias(f.name))
     good = staged.filter(F.col("_reason").isNull()).select(*keep, *values)
     bad = staged.filter(F.col("_reason").isNotNull()).select(*keep, F.col(line), F.col("_reason").alias("reason"))
-    return Parsed(good, bad)
+    fits = F.col("_reason").isNull()
+    combined = staged.select(
+        *keep,
+        *[F.when(fits, v).alias(f.name) for v, f in zip(values, schema.fields)],
+        F.when(~fits, F.col(line)).alias(line),
+        F.col("_reason").alias("reason"),
+    )
+    return Parsed(good, bad, combined)
 
 
 DEPARTMENT_SCHEMA = StructType().add("deptno", LongType()).add("dname", StringType()).add("loc", StringType())

@@ -52,7 +52,14 @@ def parse_json_records(
         *keep, *[F.col(f"_j.{n}").alias(n.lower()) for n in names]
     )
     bad = staged.filter(F.col("_reason").isNotNull()).select(*keep, F.col(line), F.col("_reason").alias("reason"))
-    return Parsed(good, bad)
+    fits = F.col("_reason").isNull()
+    combined = staged.select(
+        *keep,
+        *[F.when(fits, F.col(f"_j.{n}")).alias(n.lower()) for n in names],
+        F.when(~fits, F.col(line)).alias(line),
+        F.col("_reason").alias("reason"),
+    )
+    return Parsed(good, bad, combined)
 
 
 def parse_employee_changes(lines: DataFrame) -> Parsed:

@@ -7,6 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
+def write_parsed(parsed, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store parsed records and quarantined lines in one pass over the input.
+
+    The combined table is written once, partitioned into ``outcome=valid`` and
+    ``outcome=rejected``; the two are returned read back, records with their typed
+    columns and rejects with their line and reason.
+    """
+    combined = parsed.combined
+    spark = combined.sparkSession
+    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    combined.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    stored = spark.read.parquet(out_dir)
+    rows = stored.filter(F.col("outcome") == "valid").select(*parsed.rows.columns)
+    rejected = stored.filter(F.col("outcome") == "rejected").select(*parsed.rejected.columns)
+    return rows, rejected
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a Parquet folder; by default fail, writing nothing, if it exists."""
     df.write.mode(mode).parquet(path)
