@@ -90,3 +90,21 @@ def word_state_fold(lines: DataFrame) -> DataFrame:
     return interval_words(lines).groupBy("word").applyInPandasWithState(
         _update_word_state, WORD_STATE_OUTPUT, WORD_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def closed_interval_word_counts(lines: DataFrame, delay: str = "2 minutes", ts: str = "arrival_ts") -> DataFrame:
+    """Per-interval word counts for a live stream, emitted once per interval when it
+    is complete.
+
+    The watermark trails the newest arrival time by ``delay``; in ``append`` mode an
+    interval's counts are emitted once the watermark passes its end, and its state
+    is then dropped, so state stays bounded by the open intervals.  Rows arriving
+    later than ``delay`` behind the newest row are not counted, and the last
+    intervals of a stream are emitted only when newer rows move the watermark.
+    """
+    # Watermarks need an instant: the wall-clock arrival time is read in the session
+    # time zone and the interval start is turned back into wall-clock time.
+    stamped = lines.withColumn("_at", F.col(ts).cast("timestamp")).withWatermark("_at", delay)
+    words = stamped.select(F.window("_at", "5 seconds").alias("w"), F.explode(split_words("line")).alias("word"))
+    counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").cast("timestamp_ntz").alias("batch_start"), "word", "n")

@@ -209,3 +209,23 @@ def test_folder_client_record_by_record(spark, scratch):
     client.close()
     got = {(r.word, r.n) for r in streams.read_client_store(spark, store).collect()}
     assert got == {("w0", 0), ("w1", 1), ("w2", 2)}
+
+
+def test_closed_intervals_emitted_once_complete(spark, scratch):
+    from quarry.streaming.words import closed_interval_word_counts
+
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    land(spark, src, "p0", text_rows([(0, "a b a"), (6, "b")]))
+    land(spark, src, "p1", text_rows([(200, "z")]))  # moves the watermark past both intervals
+    q = (
+        closed_interval_word_counts(source(spark, src), "1 minute")
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination(300)
+    got = {(r.batch_start.second, r.word): r.n for r in spark.read.parquet(out).collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (5, "b"): 1}
