@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import cogroup, equi_join, maybe_broadcast
+from quarry.operators.joins import cogroup, equi_join
 from quarry.operators.keyed import count_by_key, group_values
 from quarry.operators.ordering import sort_with_position
 from quarry.plans.departments import departments

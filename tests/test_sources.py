@@ -1,7 +1,6 @@
 """Parsing of delimited, JSON and CSV lines, writers, and record binding."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.batches import bind_record
 from quarry.sources.csvlines import parse_csv_files
