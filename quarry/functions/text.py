@@ -56,9 +56,29 @@ def trim_control(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_CHARS))
 
 
+# Well-formed UTF-8 sequences written as upper-case hex (one to four bytes).
+UTF8_SEQUENCE_HEX = (
+    "[0-7][0-9A-F]|C[2-9A-F][89AB][0-9A-F]|D[0-9A-F][89AB][0-9A-F]"
+    "|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+)
+
+
 def decode_utf8(c: Column | str) -> Column:
-    """Decode bytes as UTF-8, replacing each ill-formed byte sequence with U+FFFD."""
-    return F.make_valid_utf8(_col(c).cast("string"))
+    """Decode bytes as UTF-8, replacing each byte that is not part of a well-formed
+    sequence with U+FFFD (so a truncated three-byte sequence gives two U+FFFD).
+
+    Well-formed input, nearly all of it, is taken as it is.  Other input is
+    rewritten in hex: a scan that consumes either a well-formed sequence or one
+    byte marks the single bytes, which become EF BF BD.  Everything stays in
+    built-in expressions.
+    """
+    raw = _col(c)
+    text = raw.cast("string")
+    marked = F.regexp_replace(F.hex(raw), f"({UTF8_SEQUENCE_HEX})|([0-9A-F][0-9A-F])", "V$1X$2")
+    repaired = F.regexp_replace(F.regexp_replace(marked, "VX[0-9A-F][0-9A-F]", "EFBFBD"), "[VX]", "")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.unhex(repaired).cast("string"))
 
 
 def fields_by_spaces(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import decode_utf8, fields_by_spaces, trim_control
+from quarry.functions.text import UTF8_SEQUENCE_HEX, decode_utf8, fields_by_spaces, trim_control
 from quarry.operators.batches import tag_partitions
 from quarry.operators.keyed import count_by_key, distinct_rows
 from quarry.operators.ordering import top_k
@@ -20,14 +20,9 @@ from quarry.sources.tables import read_table
 
 LEVEL, SERVICE, STATUS, LATENCY = 1, 2, 6, 7
 
-# Well-formed UTF-8 sequences as upper-case hex, used to restate the decoding in
-# DuckDB: each byte outside such a sequence becomes U+FFFD (EF BF BD).
-_UTF8_SEQ = (
-    "[0-7][0-9A-F]|C[2-9A-F][89AB][0-9A-F]|D[0-9A-F][89AB][0-9A-F]"
-    "|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
-    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
-    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
-)
+# The same decoding restated in DuckDB: each byte outside a well-formed sequence
+# becomes U+FFFD (EF BF BD).
+_UTF8_SEQ = UTF8_SEQUENCE_HEX
 _MARKED = f"regexp_replace(hex(body), '({_UTF8_SEQ})|([0-9A-F][0-9A-F])', 'V\\1X\\2', 'g')"
 _REPAIRED = f"replace(replace(regexp_replace({_MARKED}, 'VX[0-9A-F][0-9A-F]', 'EFBFBD', 'g'), 'V', ''), 'X', '')"
 

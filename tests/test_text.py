@@ -14,8 +14,20 @@ def test_split_words_edge_cases(spark):
 def test_trim_control_and_decode(spark):
     df = spark.createDataFrame([("\t a \r\n",), (" a ",)], "s string")
     assert [r.t for r in df.select(trim_control("s").alias("t")).collect()] == ["a", " a "]
-    b = spark.createDataFrame([(bytearray(b"a\xffb"),), (bytearray(b""),), (None,)], "b binary")
-    assert [r.s for r in b.select(decode_utf8("b").alias("s")).collect()] == ["a�b", "", None]
+    b = spark.createDataFrame(
+        [
+            (bytearray(b"a\xffb"),),
+            (bytearray(b""),),
+            (None,),
+            (bytearray(b"\xe6\x98x"),),  # truncated three-byte sequence: two bad bytes
+            (bytearray("é星😀".encode()),),
+            (bytearray(b"\xed\xa0\x80z"),),  # encoded surrogate: three bad bytes
+            (bytearray(b"\xc3(\xf0\x9f\x98"),),
+        ],
+        "b binary",
+    )
+    got = [r.s for r in b.select(decode_utf8("b").alias("s")).collect()]
+    assert got == ["a�b", "", None, "��x", "é星😀", "���z", "�(���"]
 
 
 def test_word_count_matches_oracle(spark, sf001):
