@@ -52,7 +52,14 @@ def rows_of(rows) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, repr(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            return round(x, 6)
+        if isinstance(x, tuple):
+            return repr(x)
+        return x
+
+    return tuple((x is None, repr(type(x)), part(x)) for x in row)
 
 
 def close(a, b, rel=1e-9) -> bool:
