@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 from typing import Protocol
@@ -49,14 +48,15 @@ def export_partitions(df: DataFrame, batch_id: int, client_factory: Callable[[],
 
 
 class FolderClient:
-    """A client storing records as Parquet files in a folder on a file system that
-    all executors mount.  Each (batch id, partition, attempt) writes its own file
-    under ``batch_id=<n>/``, streaming Arrow batches into it so memory stays bounded
-    by one batch, and readers keep one record per key, so a replayed batch adds
-    nothing new."""
+    """A client storing records as Parquet files in a folder every executor reaches:
+    a local or mounted path, or any file system URI Arrow understands (such as
+    ``hdfs://`` or ``s3://``).  Each (batch id, partition, attempt) writes its own
+    file under ``batch_id=<n>/``, streaming Arrow batches into it so memory stays
+    bounded by one batch, and readers keep one record per key, so a replayed batch
+    adds nothing new."""
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder
         self._writer = None
         self._records: list[dict] = []
         self._batch_id: int | None = None
@@ -64,12 +64,19 @@ class FolderClient:
     def _open(self, batch_id: int, schema: pa.Schema) -> None:
         import pyarrow.parquet as pq
 
+        from pyarrow import fs as pafs
+
+        if "://" in self.folder:
+            filesystem, root = pafs.FileSystem.from_uri(self.folder)
+        else:
+            filesystem = pafs.LocalFileSystem()
+            root = self.folder[len("file:"):] if self.folder.startswith("file:") else self.folder
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        folder = os.path.join(self.folder, f"batch_id={batch_id}")
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"part-{part:05d}-{uuid.uuid4().hex}.parquet")
-        self._writer = pq.ParquetWriter(path, schema)
+        folder = f"{root.rstrip('/')}/batch_id={batch_id}"
+        filesystem.create_dir(folder, recursive=True)
+        path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.parquet"
+        self._writer = pq.ParquetWriter(path, schema, filesystem=filesystem)
         self._batch_id = batch_id
 
     def write_arrow(self, batch_id: int, batch: pa.RecordBatch) -> None:
