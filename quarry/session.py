@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -57,12 +58,9 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize_counting(df: DataFrame, job: str, condition) -> tuple[DataFrame, int]:
+def materialize_counting(df: DataFrame, job: str, condition: Column) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning how many written rows satisfy
     ``condition``, counted during the same write (no second pass)."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     obs = Observation(f"{job}_count")
     spark = df.sparkSession
     path = run_dir(spark, job)
