@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import UTF8_SEQUENCE_HEX, decode_utf8, fields_by_spaces, trim_control
+from quarry.functions.times import epoch_micros
 from quarry.operators.batches import tag_partitions
 from quarry.operators.keyed import count_by_key, distinct_rows
 from quarry.operators.ordering import top_k
@@ -179,10 +180,6 @@ def log_partition_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_partitions(ev)
 
 
-def _epoch_ntz() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def event_time_ms(headers: Column | str = "headers") -> Column:
     """Event time from the ``timestamp`` header: epoch milliseconds as integer text,
     NULL when missing or not an integer."""
@@ -199,7 +196,7 @@ def log_event_lateness(spark: SparkSession, data_dir: str, threshold_s: float =
     first = ev.groupBy("event_id").agg(
         F.min_by(F.struct("agent", "received_at", "ms"), "received_at").alias("_f")
     ).select("_f.agent", "_f.received_at", "_f.ms")
-    recv_us = F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col("received_at"))
+    recv_us = epoch_micros("received_at")
     delay = (recv_us - F.col("ms") * 1000) / F.lit(1e6)
     per = first.select("agent", F.col("ms").isNull().alias("_none"), delay.alias("_delay"))
     return per.groupBy("agent").agg(

@@ -91,3 +91,20 @@ def test_exact_arithmetic_raises_on_overflow(spark):
         df.select(exact_add(F.col("x"), 1)).collect()
     with pytest.raises(Exception, match="overflow"):
         df.select(exact_multiply(F.col("x"), 10)).collect()
+
+
+def test_epoch_micros_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from quarry.functions.times import epoch_micros
+
+    values = [dt.datetime(1970, 1, 1), dt.datetime(2026, 3, 8, 2, 30, 0, 123456), dt.datetime(2026, 3, 9, 0, 0, 1)]
+    df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+    want = [int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000) for v in values]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r.m for r in df.select(epoch_micros("t").alias("m")).collect()] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
