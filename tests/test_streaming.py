@@ -229,3 +229,18 @@ def test_closed_intervals_emitted_once_complete(spark, scratch):
     q.awaitTermination(300)
     got = {(r.batch_start.second, r.word): r.n for r in spark.read.parquet(out).collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (5, "b"): 1}
+
+
+def test_interval_start_ignores_session_time_zone(spark):
+    from quarry.streaming.words import interval_start
+
+    values = [dt.datetime(2026, 3, 8, 2, 30, 7, 5), dt.datetime(2026, 3, 2, 0, 0, 4, 999999)]
+    df = spark.createDataFrame([(v,) for v in values], TEXT_LINES_SCHEMA.split(",")[0])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = [r.s for r in df.select(interval_start("arrival_ts").alias("s")).collect()]
+            assert got == [dt.datetime(2026, 3, 8, 2, 30, 5), dt.datetime(2026, 3, 2, 0, 0, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
