@@ -7,7 +7,10 @@ is read from the session and never replaced here.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,3 +76,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of Spark's default file system when it names none."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    full = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give every executor a copy of this package, so that functions run there can import it.
+
+    The copy goes through Spark's own file distribution once per application; executors
+    that start later fetch it too.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.join(tempfile.mkdtemp(prefix="quarry-package-"), "quarry_package.zip")
+    with zipfile.ZipFile(name, "w") as archive:
+        for folder, _, files in os.walk(root):
+            for file in files:
+                if file.endswith((".py", ".sql")):
+                    full = os.path.join(folder, file)
+                    archive.write(full, os.path.join("quarry", os.path.relpath(full, root)))
+    context.addPyFile(name)
+    _shipped.add(context.applicationId)
