@@ -70,8 +70,8 @@ def repeated_window_words(words: Column) -> Column:
         return F.transform(F.filter(s, lambda x, i: F.coalesce(same(x, i), F.lit(False))), lambda x: x["i"])
 
     def covered(at: Column) -> Column:
-        following = [F.transform(at, lambda i, k=k: i + k) for k in (1, 2)]
-        return F.size(F.array_union(F.array_union(at, following[0]), following[1]))
+        second, third = F.transform(at, lambda i: i + 1), F.transform(at, lambda i: i + 2)
+        return F.size(F.array_union(F.array_union(at, second), third))
 
     def count(h: Column) -> Column:
         placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
