@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.session import ship_package
+
 
 @dataclass(frozen=True)
 class PartialAggregator:
@@ -51,10 +53,11 @@ class PartialAggregator:
         A task holds at most ``max_keys`` buffers: when it has more, it emits them
         and starts afresh, and the merge combines the several partials of a key.
         """
+        ship_package(df.sparkSession)
         keys = list(keys)
         buf_struct = StructType.fromDDL(self.buffer_schema)
         buf_names = buf_struct.fieldNames()
-        key_fields = [f for f in df.schema.fields if f.name in keys]
+        key_fields = [df.schema[k] for k in keys]
         partial_schema = StructType(key_fields + list(buf_struct.fields))
         agg = self
 
@@ -71,7 +74,7 @@ class PartialAggregator:
 
             state: dict = {}
             for batch in batches:
-                pdf = batch.to_pandas()
+                pdf = batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)  # NULLs must not round keys
                 if keys:
                     for k, grp in pdf.groupby(keys, dropna=False, sort=False):
                         kt = k if isinstance(k, tuple) else (k,)

@@ -7,23 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows shipped whole to every executor.  A small lookup table
-# (departments, a watch list) fits easily; anything larger takes a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest table shipped whole to every executor, in bytes of its rows as text.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_in(df: DataFrame, max_bytes: int) -> bool:
+    """True when the rows of ``df``, written as JSON, take at most ``max_bytes``.
+
+    Each task sums its own rows, so only one number a task is gathered.
+    """
+    size = F.octet_length(F.to_json(F.struct("*")))
+    return (df.select(size.alias("n")).agg(F.sum("n")).first()[0] or 0) <= max_bytes
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged.
+def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
 
-    The check runs a bounded job on the small side only; past the bound the join
-    falls back to a shuffle join (sort-merge or shuffled hash, chosen by AQE).
+    Past the bound the join falls back to a shuffle join (sort-merge or shuffled hash,
+    chosen by AQE).
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if fits_in(df, max_bytes) else df
 
 
 def equi_join(
@@ -82,15 +85,15 @@ def cogroup(inputs: dict[str, DataFrame], key: str, value_cols: dict[str, str])
     return unioned.groupBy("_key").agg(*aggs).withColumnRenamed("_key", key)
 
 
-def cross_product(left: DataFrame, right: DataFrame, max_small_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def cross_product(left: DataFrame, right: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Every pair of a left row and a right row.
 
-    The product is the result itself, so its size is by design |left| x |right|.
-    One side must be proven small; it is broadcast and the other side streams
-    past it without a shuffle.  Two large sides are refused rather than run.
+    The product is the result itself, so its size is by design |left| x |right|.  A side
+    that is proven small is broadcast and the other streams past it without a shuffle;
+    two large sides are multiplied partition by partition.
     """
-    if has_at_most(right, max_small_rows):
+    if fits_in(right, max_bytes):
         return left.crossJoin(F.broadcast(right))
-    if has_at_most(left, max_small_rows):
+    if fits_in(left, max_bytes):
         return F.broadcast(left).crossJoin(right)
-    raise ValueError("cross product refused: neither side is proven small")
+    return left.crossJoin(right)

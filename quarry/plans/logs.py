@@ -109,8 +109,8 @@ def log_latency_cast(spark: SparkSession, data_dir: str, strict: bool = False) -
     """Latency field ``<digits>ms`` as a bigint; anything else NULL (or an error when strict)."""
     ev = log_events(spark, data_dir)
     raw = field(log_line(), LATENCY)
-    digits = F.regexp_extract(raw, r"^([0-9]+)ms$", 1)
-    value = F.when(raw.rlike(r"^[0-9]+ms$"), digits.try_cast("bigint"))
+    digits = F.regexp_extract(raw, r"\A([0-9]+)ms\z", 1)
+    value = F.when(raw.rlike(r"\A[0-9]+ms\z"), digits.try_cast("bigint"))
     if strict:
         value = F.when(value.isNotNull(), value).otherwise(
             F.raise_error(F.concat(F.lit("latency is not <digits>ms: "), F.coalesce(raw, F.lit("<missing>"))))

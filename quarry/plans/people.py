@@ -11,6 +11,7 @@ from quarry.operators.keyed import count_by_key
 from quarry.operators.ordering import top_k
 from quarry.operators.sampling import bernoulli_sample
 from quarry.plans.sql_common import PEOPLE_SQL
+from quarry.session import run_dir
 from quarry.sources.csvlines import parse_csv_files
 from quarry.sources.delimited import parse_people
 from quarry.sources.tables import read_table
@@ -32,7 +33,9 @@ def ingest_people(lines: DataFrame, view: str = PEOPLE_VIEW) -> tuple[DataFrame,
 
 
 def people_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = ingest_people(read_table(spark, data_dir, "people_lines"))
+    """Valid person rows as a view for SQL; rejected lines are stored beside with their reason."""
+    _, rejected = ingest_people(read_table(spark, data_dir, "people_lines"))
+    rejected.write.parquet(run_dir(spark, "people_rejected"))
     return spark.table(PEOPLE_VIEW)
 
 
@@ -93,10 +96,12 @@ def people_line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.5
 
 
 def roster_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Semicolon-separated roster records with header skipped and age typed."""
+    """Semicolon-separated roster records with header skipped and age typed; lines whose
+    age is not an integer are stored beside as a report."""
     parsed = parse_csv_files(
         read_table(spark, data_dir, "roster_csv"), sep=";", columns=["name", "age", "job"], integer_columns=["age"]
     )
+    parsed.rejected.write.parquet(run_dir(spark, "roster_age_failures"))
     return parsed.rows
 
 

@@ -16,7 +16,7 @@ from quarry.functions.text import split_words
 from quarry.operators.keyed import count_by_key
 from quarry.plans.logs import LEVEL, LOG_LINES_SQL, field, log_line
 from quarry.plans.text import TEXT_WORD_COUNT_SQL
-from quarry.session import run_dir
+from quarry.session import qualified_path, run_dir, ship_package
 from quarry.streaming.clients import FolderClient, export_partitions
 from quarry.streaming.run import LOG_EVENTS_SCHEMA, TEXT_LINES_SCHEMA, parquet_stream, run_to_end, show_head
 from quarry.streaming.sinks import existing_table, latest_per_key, read_batches, write_batch
@@ -194,7 +194,8 @@ def read_client_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_client_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval word counts exported through a folder-backed client, read back."""
-    base = run_dir(spark, "client_export")
+    ship_package(spark)
+    base = qualified_path(spark, run_dir(spark, "client_export"))
     store = f"{base}/store"
     client_export_stream(_text_stream(spark, data_dir), lambda: FolderClient(store), f"{base}/checkpoint")
     return read_client_store(spark, store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.delimited import Parsed
 
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def parse_csv_files(
@@ -27,7 +27,7 @@ def parse_csv_files(
     reason while their row is still returned.
     """
     ddl = ", ".join(f"`{c}` string" for c in columns)
-    rec = F.from_csv(F.col(line), ddl, {"sep": sep, "mode": "PERMISSIVE", "nullValue": ""})
+    rec = F.from_csv(F.col(line), ddl, {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "nullValue": ""})
     body = lines.filter((F.col(line_no) != 1) & (F.col(line) != "")).select(file, line_no, line, rec.alias("_r"))
     values = []
     bad = None

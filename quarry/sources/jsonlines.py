@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.delimited import Parsed
@@ -21,6 +21,18 @@ _OPTIONS = {
 }
 
 
+def one_object(line: Column) -> Column:
+    """The line as a variant if it holds exactly one JSON object and nothing else, else NULL.
+
+    Spark's parsers stop after the first value and pass over what follows.  With a zero
+    after it in an array, anything that follows the object shows.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    first = F.try_variant_get(v, "$[0]", "variant")
+    alone = (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
 def parse_json_records(
     lines: DataFrame,
     schema_ddl: str,
@@ -36,12 +48,13 @@ def parse_json_records(
     ``required`` must be present and non-null.  Output columns are the schema's
     field names in lower case.
     """
-    j = F.from_json(F.col(line), schema_ddl + ", _corrupt string", _OPTIONS)
+    strict = F.when(one_object(F.col(line)).isNotNull(), F.col(line))
+    j = F.from_json(strict, schema_ddl + ", _corrupt string", _OPTIONS)
     # Parsing is the expensive step and cannot be code-generated.  Produced inside a
     # one-element generator, the parsed struct is computed once per line: filters on
     # it cannot be pushed below the generator, where they would repeat the parse.
     staged = lines.select(*keep, F.col(line), F.explode(F.array(j)).alias("_j"))
-    reason = F.when(F.col("_j").isNull(), F.lit("blank or not JSON")).when(
+    reason = F.when(F.col("_j").isNull(), F.lit("not one JSON object")).when(
         F.col("_j._corrupt").isNotNull(), F.lit("malformed JSON or wrong value type")
     )
     for name in required:
@@ -78,8 +91,7 @@ def infer_json_schema(lines: DataFrame, line: str = "line") -> DataFrame:
     array makes it string; any fraction or exponent (with otherwise numbers) makes it
     double; all-null keys are string.  Key case is kept.
     """
-    v = F.try_parse_json(F.col(line))
-    objects = lines.select(v.alias("v")).filter(F.schema_of_variant("v").startswith("OBJECT"))
+    objects = lines.select(one_object(F.col(line)).alias("v")).filter(F.col("v").isNotNull())
     pairs = objects.select(F.explode(F.variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
     kind = F.schema_of_variant("value")
     rank = (

@@ -34,7 +34,9 @@ def text_field(c: Column, dtype) -> Column:
     reads back to the same value, always with a fraction part (``2667.46``, ``0.0``)."""
     if isinstance(dtype, (DoubleType, FloatType)):
         s = c.cast("string")
-        plain = F.when(s.rlike(r"[.EeIN]"), s).otherwise(F.concat(s, F.lit(".0")))
+        digits = F.regexp_replace(s.try_cast("decimal(38,16)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+        inside = (F.abs(c) >= 1e-9) & (F.abs(c) < 1e21)
+        plain = F.when(s.contains("E") & inside, digits).when(s.rlike(r"[.EIN]"), s).otherwise(F.concat(s, F.lit(".0")))
         return F.coalesce(plain, F.lit("null"))
     return F.coalesce(c.cast("string"), F.lit("null"))
 
@@ -81,7 +83,8 @@ def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = False) -> list[int]:
+    """Numbers of the stored versions; ``complete`` leaves out those whose write did not finish."""
     from quarry.session import path_exists
 
     if not path_exists(spark, root):
@@ -93,6 +96,8 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("version=") and name[len("version="):].isdigit():
+            if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                continue
             out.append(int(name[len("version="):]))
     return sorted(out)
 
@@ -110,7 +115,7 @@ def write_next_version(df: DataFrame, root: str) -> str:
 
 def read_current_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version of a versioned table."""
-    versions = _versions(spark, root)
+    versions = _versions(spark, root, complete=True)
     if not versions:
         raise FileNotFoundError(f"no version under {root}")
     return spark.read.parquet(f"{root}/version={versions[-1]}")

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-log = logging.getLogger(__name__)
-
 # Declared schemas of the two stream tables.
 TEXT_LINES_SCHEMA = "arrival_ts timestamp_ntz, host string, line string"
 LOG_EVENTS_SCHEMA = (
@@ -45,12 +42,13 @@ def stream_source(spark: SparkSession, fmt: str, schema: str | None = None, **op
     return reader.options(**options).load()
 
 
-def run_to_end(writer: DataStreamWriter, timeout_s: float = 1800.0, processing_time: str | None = None) -> None:
+def run_to_end(writer: DataStreamWriter, timeout_s: float | None = None, processing_time: str | None = None) -> None:
     """Start ``writer``, process everything available now, then stop.
 
     With ``processing_time`` the query runs on that fixed trigger until all input is
     processed; otherwise it runs with an available-now trigger and terminates by
-    itself.  The query is always stopped, and a failure inside it is raised.
+    itself, however long that takes unless ``timeout_s`` sets a limit.  The query is
+    always stopped, and a failure inside it is raised.
     """
     if processing_time:
         q: StreamingQuery = writer.trigger(processingTime=processing_time).start()
@@ -62,7 +60,9 @@ def run_to_end(writer: DataStreamWriter, timeout_s: float = 1800.0, processing_t
     else:
         q = writer.trigger(availableNow=True).start()
         try:
-            if not q.awaitTermination(timeout_s):
+            if timeout_s is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(timeout_s):
                 raise TimeoutError(f"stream did not finish within {timeout_s} s")
         finally:
             q.stop()
@@ -71,7 +71,6 @@ def run_to_end(writer: DataStreamWriter, timeout_s: float = 1800.0, processing_t
 
 
 def show_head(df: DataFrame, batch_id: int, n: int = 10) -> None:
-    """Log the first ``n`` rows of a micro-batch (the console sink, as a log line)."""
-    if log.isEnabledFor(logging.INFO):
-        for row in df.limit(n).collect():
-            log.info("batch %s: %s", batch_id, row)
+    """Print the first ``n`` rows of a micro-batch, as the console sink does."""
+    for row in df.limit(n).collect():
+        print(f"batch {batch_id}: {row}")

@@ -55,18 +55,17 @@ def test_cogroup_is_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_cross_product_and_guard(spark):
-    left = spark.createDataFrame([("A",), ("B",), ("C",)], "x string")
-    right = spark.createDataFrame([(1,), (2,), (3,)], "y int")
-    assert cross_product(left, right).count() == 9
-    with pytest.raises(ValueError):
-        cross_product(left, right, max_small_rows=1)
+@pytest.mark.parametrize("max_bytes", [1 << 20, 10])
+def test_cross_product_pairs_everything_at_any_size(spark, max_bytes):
+    left, right = spark.range(17).toDF("site"), spark.range(100, 105).toDF("shift")
+    pairs = {(r.site, r.shift) for r in cross_product(left, right, max_bytes).collect()}
+    assert pairs == {(a, b) for a in range(17) for b in range(100, 105)}
 
 
 def test_broadcast_only_when_small(spark):
     small = spark.range(5)
     assert "broadcast" in maybe_broadcast(small)._jdf.queryExecution().analyzed().toString().lower()
-    assert maybe_broadcast(small, max_rows=2) is small
+    assert maybe_broadcast(small, max_bytes=2) is small
 
 
 def test_sort_with_position_many_partitions(spark):
