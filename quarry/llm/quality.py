@@ -151,13 +151,13 @@ def describe(docs: DataFrame, text: str = "text") -> DataFrame:
         repeated_window_words(words).alias("n_repeat_words"),
         word_histogram(words).alias("words"),
     )
-    return docs.withColumns(
-        {
-            "_text": let(text_words(body), counts),
-            "_lines": duplicate_lines(body),
-            "_classes": class_histogram(body),
-        }
+    found = F.struct(
+        let(text_words(body), counts).alias("_text"),
+        duplicate_lines(body).alias("_lines"),
+        class_histogram(body).alias("_classes"),
     )
+    # A generator keeps later filters from repeating these expressions below it.
+    return docs.select("*", F.explode(F.array(found)).alias("_found")).select(*docs.columns, "_found.*")
 
 
 def language_references(described: DataFrame, lang: str = "lang") -> list[dict[str, list[float]]]:
