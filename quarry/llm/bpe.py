@@ -9,25 +9,22 @@ those of the tokenizer whatever the lexicon holds.
 
 from __future__ import annotations
 
-import bisect
 import functools
-import heapq
 import io
 import json
 import os
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_alphabet import byte_of_symbol, token_bytes, vocabulary_path
+from quarry.llm.byte_alphabet import token_bytes, vocabulary_path
 from quarry.llm.pieces import PieceValues, slices, texts_of
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -39,174 +36,54 @@ LEXICON_WORDS = 50_000
 # characters with a space before them, and white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Pieces that are encoded as one text; bounds the memory of a call.
+PIECES_TOGETHER = 20_000
 
-# Rank of a pair that no rule merges.
-NO_MERGE = np.iinfo(np.int32).max
 
+class PieceEncoder:
+    """Token ids of pieces of text from a library's encoder of whole texts.
 
-class WordSplitter:
-    """Cuts pieces of text into the words of a byte-level tokenizer and has them encoded.
-
-    ``encode_words`` maps distinct words to their packed ids.  Added tokens stand for
-    themselves.  At most about ``limit`` words are remembered between calls.
+    A piece that starts with a space and a visible character always begins a new word.
+    Such pieces are encoded together as one text, and its ids are dealt out by the
+    number of bytes that each stands for.
     """
 
-    # A word of Latin letters, perhaps with one mark after it, needs no search.
-    _plain = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]?)").fullmatch
-
-    def __init__(self, tokenizer: dict, encode_words: Callable[[list[str]], list[bytes]], limit: int = 400_000):
-        added = tokenizer.get("added_tokens", [])
-        if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized")):
-            raise ValueError("added tokens that take in their surroundings are not supported")
-        self._added = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in added}
-        names = "|".join(regex.escape(t) for t in sorted(self._added, key=len, reverse=True))
-        self._special = regex.compile(f"({names})").split if names else lambda text: [text]
-        self._words = regex.compile(WORD_PATTERN).findall
-        self._encode, self._limit = encode_words, limit
-        self._known: dict[str, bytes] = {}
-
-    def _split(self, piece: str) -> Sequence[str]:
-        if m := self._plain(piece):
-            return m.groups() if m[2] else (piece,)
-        parts = self._special(piece)
-        return [w for p in parts for w in ([p] if p in self._added else self._words(p))]
+    def __init__(self, ids_of: Callable[[str], np.ndarray], tokens: dict[int, bytes]):
+        self._ids_of = ids_of
+        self._width = np.zeros(max(tokens) + 1, np.int64)
+        self._width[list(tokens)] = [len(t) for t in tokens.values()]
 
     def encode(self, pieces: list[str]) -> list[bytes]:
         """The packed ids of each piece."""
-        if len(self._known) > self._limit or not self._known:
-            self._known = dict(self._added)
-        split = list(map(self._split, pieces))
-        new = list({w for words in split for w in words if w not in self._known})
-        self._known.update(zip(new, self._encode(new)))
-        return [b"".join([self._known[w] for w in words]) for words in split]
-
-
-class PairTable:
-    """Looks up many pairs of ids at once: two hash tables, the second for what collides in the first."""
-
-    def __init__(self, pairs: dict[tuple[int, int], tuple[int, int]]):
-        keys = np.array([a << 32 | b for a, b in pairs], np.int64)
-        values = np.array(list(pairs.values()), np.int64).reshape(-1, 2)
-        self._bits = max(10, 4 + len(pairs).bit_length())
-        self._levels = []
-        rng = np.random.default_rng(0)
-        while len(keys):
-            factor = np.uint64(rng.integers(1 << 62, 1 << 63) | 1)
-            slot = self._slot(keys, factor)
-            table = np.full(1 << self._bits, -2, np.int64)  # no pair, not even with the -1 after the end
-            data = np.zeros((1 << self._bits, 2), np.int32)
-            table[slot] = keys
-            placed = table[slot] == keys
-            data[slot[placed]] = values[placed]
-            self._levels.append((factor, table, data))
-            keys, values = keys[~placed], values[~placed]
-
-    def _slot(self, keys: np.ndarray, factor: np.uint64) -> np.ndarray:
-        return ((keys.view(np.uint64) * factor) >> np.uint64(64 - self._bits)).view(np.int64)
-
-    def find(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and merged id of each pair; NO_MERGE where there is none."""
-        keys = a.astype(np.int64) << 32 | b
-        rank, new = np.full(len(keys), NO_MERGE, np.int32), np.zeros(len(keys), np.int32)
-        for factor, table, data in self._levels:
-            slot = self._slot(keys, factor)
-            hit = np.flatnonzero(table[slot] == keys)
-            rank[hit], new[hit] = data[slot[hit]].T
-        return rank, new
-
-
-class Merger:
-    """Applies a byte-level tokenizer's merge rules, read from its JSON."""
-
-    def __init__(self, tokenizer: dict):
-        vocab, table = tokenizer["model"]["vocab"], byte_of_symbol()
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"])
-        self._merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._of_byte = np.array([vocab[s] for s, _ in sorted(table.items(), key=lambda x: x[1])], np.int32)
-        self._table = PairTable(self._merges)
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word: always the best-ranked pair merges, the leftmost of equals.
-
-        Words of similar length advance together; very long ones go one by one.
-        """
-        data = [w.encode() for w in words]
-        out: list[bytes] = [b""] * len(data)
-        order = sorted(range(len(data)), key=lambda i: len(data[i]))
-        sizes = [len(data[i]) for i in order]
-        low = bisect.bisect_left(sizes, 1)
-        for most in (4, 6, 8, 10, 12, 16, 24, 40):
-            high = bisect.bisect_right(sizes, most)
-            for k in range(low, high, 20_000):
-                group = order[k : min(k + 20_000, high)]
-                for i, ids in zip(group, self._merge_together([data[i] for i in group])):
-                    out[i] = ids
-            low = high
-        for i in order[low:]:
-            out[i] = np.array(self._merge_long(self._of_byte[list(data[i])].tolist()), "<i4").tobytes()
-        return out
-
-    def _merge_together(self, words: list[bytes]) -> list[bytes]:
-        size = np.fromiter(map(len, words), np.int64, len(words))
-        width = int(size.max())
-        inside = np.arange(width) < size[:, None]
-        ids = np.full((len(words), width + 1), -1, np.int32)
-        ids[:, :width][inside] = self._of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        rank = np.full((len(words), width + 1), NO_MERGE, np.int32)
-        new = np.zeros((len(words), width + 1), np.int32)
-        rows, cols = np.nonzero(inside[:, 1:])
-        rank[rows, cols], new[rows, cols] = self._table.find(ids[rows, cols], ids[rows, cols + 1])
-        done = [b""] * len(words)
-        which, column = np.arange(len(words)), np.arange(width)
-        while len(which):
-            at = rank.argmin(1)
-            row = np.arange(len(which))
-            over = rank[row, at] == NO_MERGE
-            if over.any():
-                last = ids[over]
-                ends = np.cumsum((last >= 0).sum(1)) * 4
-                packed = last[last >= 0].tobytes()
-                for i, a, b in zip(which[over].tolist(), [0, *ends.tolist()], ends.tolist()):
-                    done[i] = packed[a:b]
-                keep = ~over
-                which, ids, rank, new, at = which[keep], ids[keep], rank[keep], new[keep], at[keep]
-                row = np.arange(len(which))
-            ids[row, at] = new[row, at]
-            moved = column > at[:, None]  # close the gap after the merged pair
-            ids[:, :-1] = np.where(moved, ids[:, 1:], ids[:, :-1])
-            moved = column >= at[:, None]
-            rank[:, :-1] = np.where(moved, rank[:, 1:], rank[:, :-1])
-            new[:, :-1] = np.where(moved, new[:, 1:], new[:, :-1])
-            for left in (np.maximum(at - 1, 0), at):
-                rank[row, left], new[row, left] = self._table.find(ids[row, left], ids[row, left + 1])
-        return done
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """One word with a queue of pairs, which stays fast for a word of any length."""
-        n = len(ids)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(i: int) -> None:
-            j = after[i]
-            if j < n and (r := self._merges.get((ids[i], ids[j]))):
-                heapq.heappush(queue, (r[0], i, ids[i], ids[j], r[1]))
-
-        for i in range(n - 1):
-            offer(i)
-        while queue:
-            _, i, a, b, new = heapq.heappop(queue)
-            j = after[i]
-            if ids[i] != a or j >= n or ids[j] != b:
-                continue  # one side has been merged meanwhile
-            ids[i], ids[j] = new, -1
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
-        return [x for x in ids if x >= 0]
+        found: dict[str, bytes] = {}
+        joined = [p for p in pieces if p[:1] == " " and p[1:2].strip()]
+        for k in range(0, len(joined), PIECES_TOGETHER):
+            part = joined[k : k + PIECES_TOGETHER]
+            ids = self._ids_of("".join(part)).astype("<i4")
+            ends = np.searchsorted(np.cumsum(self._width[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
+            packed, stops = ids.tobytes(), (4 * ends).tolist()
+            found.update((p, packed[a:b]) for p, a, b in zip(part, [0, *stops], stops))
+        return [found[p] if p in found else self._ids_of(p).astype("<i4").tobytes() for p in pieces]
+
+
+@functools.lru_cache(maxsize=1)
+def piece_merger(tokenizer: str) -> PieceEncoder:
+    """Merges pieces by the rules of a byte-level tokenizer's JSON; a worker keeps it from task to task.
+
+    The ids must rise in the order of the merge rules, as those of trained vocabularies do.
+    """
+    import tiktoken
+
+    rules = json.loads(tokenizer)
+    vocab, added = rules["model"]["vocab"], rules.get("added_tokens", [])
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in rules["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("token ids do not follow the order of the merge rules")
+    special = {t["content"]: t["id"] for t in added}
+    tokens = token_bytes(rules)
+    ranks = {token: i for i, token in tokens.items() if i not in special.values()}
+    library = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return PieceEncoder(lambda text: library.encode_to_numpy(text, allowed_special="all"), tokens)
 
 
 def build_lexicon(entries: dict[bytes, Sequence[int]]) -> bytes:
@@ -305,16 +182,9 @@ class Lexicon:
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS, text_col: str = "text") -> list[str]:
     """The ``n`` most frequent words of all texts, each with the space before it."""
     words = docs.select(F.explode(F.split(F.col(f"`{text_col}`"), " ")).alias("word"))
-    usable = words.where((F.length("word") > 0) & (F.length("word") <= 32) & ~F.col("word").rlike(r"^\s"))
+    usable = words.where(F.octet_length("word").between(1, 32))
     top = usable.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n)
-    return [" " + row["word"] for row in top.collect()]
-
-
-@functools.lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> WordSplitter:
-    """Encodes pieces by merging their words; a worker keeps it from task to task."""
-    rules = json.loads(tokenizer)
-    return WordSplitter(rules, Merger(rules).encode)
+    return [" " + row["word"] for row in top.collect() if not row["word"][0].isspace()]
 
 
 @functools.lru_cache(maxsize=1)
@@ -324,7 +194,7 @@ def lexicon_values(name: str, tokenizer: str) -> PieceValues:
 
     def ids_of(pieces: list[str]) -> list[bytes]:
         places = lexicon.find([p.encode() for p in pieces]).tolist()
-        merged = iter(encoder(tokenizer).encode([p for p, k in zip(pieces, places) if k < 0]))
+        merged = iter(piece_merger(tokenizer).encode([p for p, k in zip(pieces, places) if k < 0]))
         return [next(merged) if k < 0 else lexicon.ids_at(k).astype("<i4").tobytes() for k in places]
 
     return PieceValues(ids_of)
@@ -343,7 +213,7 @@ def encode_texts(
     ship_package(spark)
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
-    pieces = encoder(content).encode(list(words))
+    pieces = piece_merger(content).encode(list(words))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = os.path.join(tempfile.mkdtemp(prefix="quarry-lexicon-"), name)
     with open(path, "wb") as out:
@@ -379,12 +249,19 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids") -
     names = encoded.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        unknown = max(shared.value) + 1
+        table = pa.array([shared.value.get(i, b"") for i in range(unknown + 1)], pa.large_binary())
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                lists = (x.as_py() or () for x in part.column(names.index(ids_col)))
-                texts = [b"".join([table.get(i, b"") for i in x]).decode("utf-8", "replace") for x in lists]
+                lists = part.column(names.index(ids_col))
+                ids = pc.fill_null(lists.flatten(), unknown).to_numpy()
+                found = table.take(pa.array(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+                stops = np.frombuffer(found.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
+                sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+                ends = stops[np.cumsum([0, *sizes])].tolist()
+                data = memoryview(found.buffers()[2] or b"")
+                texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)

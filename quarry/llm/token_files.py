@@ -13,7 +13,6 @@ import json
 import os
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import WordSplitter
-from quarry.llm.byte_alphabet import byte_of_symbol, vocabulary_path
+from quarry.llm.bpe import PieceEncoder
+from quarry.llm.byte_alphabet import token_bytes, vocabulary_path
 from quarry.llm.pieces import PieceValues, slices, texts_of
 from quarry.session import materialize, qualified_path, run_dir, ship_package
 from quarry.sources.tables import read_table
@@ -35,20 +34,20 @@ SEQUENCES_PER_BATCH = 512
 
 @functools.lru_cache(maxsize=1)
 def library_values(tokenizer: str) -> PieceValues:
-    """Packed ids of pieces from the tokenizers library, which encodes each distinct word once.
+    """Packed ids of pieces from the tokenizers library, which encodes each distinct piece once.
 
     A worker keeps what it has encoded from task to task.
     """
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_str(tokenizer).model
-    symbols = {byte: ord(symbol) for symbol, byte in byte_of_symbol().items()}
+    library = Tokenizer.from_str(tokenizer)
+    library.no_truncation()
+    library.no_padding()
 
-    def encode(words: list[str]) -> list[bytes]:
-        written = (w.encode().decode("latin-1").translate(symbols) for w in words)
-        return [array("i", [t.id for t in model.tokenize(w)]).tobytes() for w in written]
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    return PieceValues(WordSplitter(json.loads(tokenizer), encode).encode)
+    return PieceValues(PieceEncoder(ids_of, token_bytes(json.loads(tokenizer))).encode)
 
 
 class SequenceWriter:
