@@ -99,13 +99,19 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = materialize(
         rows.select("row", "body").mapInArrow(find, "row long, anchor long, piece long, first long, last long"), "repeats"
     )
-    kinds = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
+    # Most anchors stand once; only the others go on.
+    shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high"))
+    shared = shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+    common = materialize(pieces.join(shared, "anchor"), "repeats")
+    differing = common.where("differ")
+    kinds = differing.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
     kinds = materialize(kinds, "repeats")
-    whole = pieces.join(kinds.where("n > 1").select("anchor", "piece"), ["anchor", "piece"])
+    whole = differing.join(kinds.where("n > 1").select("anchor", "piece"), ["anchor", "piece"]).select(*pieces.columns)
+    whole = whole.unionByName(common.where("not differ").select(*pieces.columns))
     spans = whole.select("row", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(mixed, "anchor").select("at.*", "anchor", "n", "kinds")
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    wanted = kinds.join(several, "anchor").select("at.*", "anchor", "n", "kinds")
     by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "n", "kinds", "first", "last")).alias("list"))
     cut = lambda x: x.withField("body", F.substring(F.col("body"), x["first"].cast("int") + 1, (x["last"] - x["first"]).cast("int") + length))
     texts = rows.join(by_row, "row").select("row", F.explode(F.transform("list", cut)).alias("p")).select("row", "p.*")
