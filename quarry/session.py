@@ -15,6 +15,9 @@ import zipfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
@@ -57,7 +60,13 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    # Nothing reads the shuffle files of this plan once its rows are written.
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
