@@ -77,6 +77,27 @@ def repeated_windows(bodies: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(again[a : b - 1]) for a, b in zip(starts, starts[1:])]
 
 
+def may_repeat(bodies: list[bytes], anchors: list[int], length: int) -> np.ndarray:
+    """Which pieces can share a window with another piece of the same anchor.
+
+    A shared window holds the anchor, and so at least half of its other bytes lie on one
+    side: the pieces then agree on that many bytes before or after their anchors.
+    """
+    half = (length - ANCHOR + 1) // 2
+    starts = np.cumsum([0, *map(len, bodies)])
+    sums = prefix_hashes(np.frombuffer(b"".join(bodies), np.uint8))
+    of = np.repeat(np.arange(len(bodies)), np.diff(starts))[: starts[-1] - ANCHOR + 1]
+    hit = stretch_hashes(sums, np.arange(len(of)), ANCHOR).view(np.int64) == np.array(anchors, np.int64)[of]
+    which, first = np.unique(of[hit], return_index=True)
+    at = np.flatnonzero(hit)[first]
+    out = np.zeros(len(bodies), bool)
+    for begin, fits in ((at - half, at - half >= starts[which]), (at + ANCHOR, at + ANCHOR + half <= starts[which + 1])):
+        side = stretch_hashes(sums, begin[fits], half) ^ np.array(anchors, np.int64)[which[fits]].view(np.uint64)
+        _, kind, count = np.unique(side, return_inverse=True, return_counts=True)
+        out[which[fits][count[kind] > 1]] = True
+    return out
+
+
 def _runs(at: np.ndarray) -> Iterator[tuple[int, int]]:
     """First and last of each run of consecutive numbers."""
     for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
@@ -102,7 +123,8 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     # Most anchors stand once; only the others go on.
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high"))
     shared = shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
-    common = materialize(pieces.join(shared, "anchor"), "repeats")
+    # Written first, so that the join can split the rows of a very frequent anchor.
+    common = materialize(pieces.join(materialize(shared, "repeats"), "anchor"), "repeats")
     differing = common.where("differ")
     kinds = differing.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
     kinds = materialize(kinds, "repeats")
@@ -131,9 +153,11 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
             yield solve(block)
 
     def solve(block: list[dict]) -> pa.RecordBatch:
+        likely = may_repeat([r["body"] for r in block], [r["anchor"] for r in block], length)
+        block = [r for r, wanted in zip(block, likely) if wanted]
         found = [
             (r["row"], r["first"] + a, r["first"] + b + length)
-            for r, at in zip(block, repeated_windows([r["body"] for r in block], length))
+            for r, at in zip(block, repeated_windows([r["body"] for r in block], length) if block else ())
             if r["n"] == 1
             for a, b in _runs(at)
         ]
