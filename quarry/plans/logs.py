@@ -239,3 +239,16 @@ def log_events_layout(spark: SparkSession, data_dir: str, n: int = 16, m: int =
         for step, df in steps
     ]
     return counted[0].unionByName(counted[1]).select("step", "partition_id", "n_rows", "n_agents")
+
+
+def log_latency_percentiles_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries with a latency per service, with their approximate median and 99th percentile.
+
+    The estimates are latencies of the group whose rank is off by at most 0.01 % of its size.
+    """
+    line = log_line()
+    latency = F.regexp_extract(field(line, LATENCY), r"\A([0-9]+)ms\z", 1).try_cast("bigint")
+    parsed = log_events(spark, data_dir).select(field(line, SERVICE).alias("service"), latency.alias("ms"))
+    estimates = F.percentile_approx("ms", [0.5, 0.99], 10_000)
+    grouped = parsed.groupBy("service").agg(F.count("ms").alias("n_latencies"), estimates.alias("p"))
+    return grouped.select("service", "n_latencies", F.get("p", 0).alias("p50_ms"), F.get("p", 1).alias("p99_ms"))

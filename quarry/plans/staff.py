@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import cogroup, equi_join
@@ -10,7 +10,7 @@ from quarry.operators.keyed import count_by_key, group_values
 from quarry.operators.ordering import sort_with_position
 from quarry.plans.departments import departments
 from quarry.plans.sql_common import CHANGES_SQL, DEPARTMENTS_SQL
-from quarry.session import run_dir
+from quarry.session import materialize, run_dir
 from quarry.sources.jsonlines import EMPLOYEE_COLUMNS, infer_json_schema, parse_employee_changes
 from quarry.sources.sinks import write_next_version, write_parsed, write_text_lines, write_with_totals
 from quarry.sources.tables import read_table
@@ -376,3 +376,61 @@ STAFF_JSON_WHOLE_FILES_SQL = """
 SELECT file, string_agg(line, chr(10) ORDER BY line_no) AS content, count(*)::BIGINT AS n_lines
 FROM staff_json GROUP BY file
 """
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def hire_date(text: Column) -> Column:
+    """The date of ``YYYY-MM-DD 00:00:00`` or ``YYYY/MM/DD``; NULL for any other text or no such date."""
+    dashed = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"), F.substring(text, 1, 10))
+    slashed = dashed.when(text.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), F.translate(text, "/", "-"))
+    return slashed.try_cast("date")
+
+
+def staff_hiredate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hire dates of present and former employees as dates; unparseable values are stored beside as a list."""
+    tables = [
+        read_table(spark, data_dir, name).select(F.lit(name).alias("source"), "empno", "hiredate")
+        for name in ("staff", "former_staff")
+    ]
+    dated = tables[0].unionByName(tables[1]).withColumn("hire_date", hire_date(F.col("hiredate")))
+    given = F.coalesce(F.col("hiredate") != "", F.lit(False))
+    flagged = dated.withColumn("unparseable", given & F.col("hire_date").isNull())
+    listed = flagged.where("unparseable").select("source", "empno", "hiredate")
+    listed.write.parquet(run_dir(spark, "hiredate_unparseable"))
+    return flagged
+
+
+STAFF_HIREDATE_NORMALIZED_SQL = """
+WITH s AS (SELECT 'staff' AS source, empno, hiredate FROM staff
+           UNION ALL SELECT 'former_staff', empno, hiredate FROM former_staff),
+d AS (SELECT *, CASE WHEN regexp_full_match(hiredate, '[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00') THEN try_cast(hiredate[1:10] AS DATE)
+                     WHEN regexp_full_match(hiredate, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                     THEN try_cast(replace(hiredate, '/', '-') AS DATE) END AS hire_date FROM s)
+SELECT *, coalesce(hiredate <> '', false) AND hire_date IS NULL AS unparseable FROM d
+"""
+
+
+def staff_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers and departments that employees name but that do not exist, after the change feed is merged."""
+    merged = merge_changes(staff(spark, data_dir), changes(spark, data_dir)).select("empno", "mgr", "deptno")
+    employees = materialize(merged, "staff_merged")
+    named = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ("mgr", "deptno")]
+    references = employees.select("empno", F.explode(F.array(*named)).alias("r")).select("empno", "r.*")
+    known = employees.select(F.lit("mgr").alias("column_name"), F.col("empno").alias("value")).unionByName(
+        departments(spark, data_dir).select(F.lit("deptno").alias("column_name"), F.col("deptno").alias("value"))
+    )
+    return references.where("value IS NOT NULL").join(known, ["column_name", "value"], "left_anti").select(
+        "empno", "column_name", "value"
+    )
+
+
+STAFF_REFERENCE_AUDIT_SQL = f"""
+WITH e AS ({STAFF_UPSERT_MERGE_SQL}), d AS MATERIALIZED ({DEPARTMENTS_SQL})
+SELECT empno, 'mgr' AS column_name, mgr AS value FROM e
+WHERE mgr IS NOT NULL AND NOT EXISTS (SELECT 1 FROM e m WHERE m.empno = e.mgr)
+UNION ALL
+SELECT empno, 'deptno', deptno FROM e
+WHERE deptno IS NOT NULL AND NOT EXISTS (SELECT 1 FROM d WHERE d.deptno = e.deptno)
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import codepoint_length, split_words
@@ -93,3 +93,45 @@ def text_word_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame
     """Exact number of word occurrences and a HyperLogLog++ estimate of distinct words."""
     w = words(read_table(spark, data_dir, "text_lines").select("line"))
     return w.agg(F.count(F.lit(1)).alias("n_words"), distinct_estimate("word", 0.01).alias("n_distinct_estimate"))
+
+
+def text_trending_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each day, the ``k`` words whose use rose most over the day before.
+
+    Each day's counts also go to the following day as its earlier counts, so one
+    aggregation replaces a join of two days.  Days without lines the day before are left out.
+    """
+    lines = read_table(spark, data_dir, "text_lines")
+    day = F.to_date("arrival_ts").alias("day")
+    counts = lines.select(day, F.explode(split_words("line")).alias("word")).groupBy("day", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    both = F.array(
+        F.struct("day", F.col("n"), F.lit(0).cast("bigint").alias("n_before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("n"), F.col("n").alias("n_before")),
+    )
+    change = counts.select("word", F.explode(both).alias("c")).groupBy("c.day", "word").agg(
+        F.sum("c.n").alias("n"), F.sum("c.n_before").alias("n_before")
+    )
+    followed = lines.select(F.date_add(day, 1).alias("day")).distinct()
+    risen = change.where("n > n_before").join(followed, "day", "left_semi")
+    order = Window.partitionBy("day").orderBy((F.col("n") - F.col("n_before")).desc(), "word")
+    return risen.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k).select(
+        "day", "pos", "word", "n", "n_before"
+    )
+
+
+TEXT_TRENDING_WORDS_SQL = """
+WITH w AS (
+  SELECT arrival_ts::DATE AS day,
+         unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM text_lines),
+c AS (SELECT day, word, count(*)::BIGINT AS n FROM w GROUP BY day, word),
+r AS (SELECT c.day, c.word, c.n, coalesce(b.n, 0)::BIGINT AS n_before
+      FROM c LEFT JOIN c b ON b.day = c.day - 1 AND b.word = c.word
+      WHERE c.day - 1 IN (SELECT arrival_ts::DATE FROM text_lines)),
+p AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY n - n_before DESC, word)::INTEGER AS pos, word, n, n_before
+      FROM r WHERE n > n_before)
+SELECT * FROM p WHERE pos <= 10
+"""

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows, duck
 JOBS = [
     (text.text_word_count, text.TEXT_WORD_COUNT_SQL),
     (text.text_top_words, text.TEXT_TOP_WORDS_SQL),
+    (text.text_trending_words, text.TEXT_TRENDING_WORDS_SQL),
     (text.text_line_tokens, text.TEXT_LINE_TOKENS_SQL),
     (text.text_line_length, text.TEXT_LINE_LENGTH_SQL),
     (departments.department_text_ingest, departments.DEPARTMENT_TEXT_INGEST_SQL),
@@ -40,6 +41,8 @@ JOBS = [
     (staff.staff_by_empno_desc, staff.STAFF_BY_EMPNO_DESC_SQL),
     (staff.staff_salary_ranking, staff.STAFF_SALARY_RANKING_SQL),
     (staff.staff_write_with_totals, staff.STAFF_WRITE_WITH_TOTALS_SQL),
+    (staff.staff_hiredate_normalized, staff.STAFF_HIREDATE_NORMALIZED_SQL),
+    (staff.staff_reference_audit, staff.STAFF_REFERENCE_AUDIT_SQL),
     (staff.staff_text_export, staff.STAFF_TEXT_EXPORT_SQL),
     (staff.staff_json_whole_files, staff.STAFF_JSON_WHOLE_FILES_SQL),
     (people.people_text_ingest, people.PEOPLE_TEXT_INGEST_SQL),
@@ -91,4 +94,4 @@ def test_job_matches_duckdb(spark, job, sql, which):
 
     d = os.path.join(data_root(), which)
     df = job(spark, d)
-    assert_same_rows(df, duck(d, sql), ordered="pos" in df.columns)
+    assert_same_rows(df, duck(d, sql), ordered="pos" in df.columns and "day" not in df.columns)

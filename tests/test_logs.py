@@ -119,3 +119,28 @@ def test_events_layout(spark, odd):
     # Hash partitioning keeps every agent in one partition.
     agents = spark.read.parquet(f"{odd}/log_events.parquet").select("agent").distinct().count()
     assert sum(r.n_agents for r in rows if r.step == "repartition") == agents
+
+
+def test_latency_percentiles_are_close_in_rank(spark, sf001):
+    line = logs.log_line()
+    latency = logs.log_latency_cast(spark, sf001).select("latency_ms")
+    assert latency.where("latency_ms IS NOT NULL").count() > 0
+    rows = logs.log_events(spark, sf001).select(
+        logs.field(line, logs.SERVICE), logs.field(line, logs.LATENCY)
+    ).collect()
+    groups = {}
+    for service, text in rows:
+        digits = text[:-2] if text and text.endswith("ms") else ""
+        groups.setdefault(service, []).extend([int(digits)] if digits.isascii() and digits.isdigit() else [])
+    got = {r.service: r for r in logs.log_latency_percentiles_by_service(spark, sf001).collect()}
+    assert got.keys() == groups.keys()
+    for service, values in groups.items():
+        r = got[service]
+        assert r.n_latencies == len(values)
+        for q, estimate in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            if not values:
+                assert estimate is None
+                continue
+            assert estimate in values
+            assert sum(v <= estimate for v in values) >= (q - 0.001) * len(values)
+            assert sum(v < estimate for v in values) <= (q + 0.001) * len(values)
