@@ -15,7 +15,9 @@ import json
 import os
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,9 @@ LEXICON_WORDS = 50_000
 # characters with a space before them, and white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Distinct words that a task counts before it hands their counts on.
+WORDS_HELD = 300_000
+
 # Pieces that are encoded as one text; bounds the memory of a call.
 PIECES_TOGETHER = 20_000
 
@@ -181,9 +186,21 @@ class Lexicon:
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS, text_col: str = "text") -> list[str]:
     """The ``n`` most frequent words of all texts, each with the space before it."""
-    words = docs.select(F.explode(F.split(F.col(f"`{text_col}`"), " ")).alias("word"))
-    usable = words.where(F.octet_length("word").between(1, 32))
-    top = usable.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n)
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in chain(slices(batches), [None]):
+            if batch is None or len(counts) > WORDS_HELD:
+                usable = [(w, n) for w, n in counts.items() if 0 < len(w) <= 32]
+                words, numbers = zip(*usable) if usable else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], names=["word", "n"])
+                counts.clear()
+            for text in texts_of(batch) if batch else ():
+                counts.update(text.split(" "))
+
+    partial = docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(count, "word string, n long")
+    top = partial.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
     return [" " + row["word"] for row in top.collect() if not row["word"][0].isspace()]
 
 
