@@ -26,6 +26,7 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un une du que est pour dans".split(),
 }
 WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
+PUNCTUATION = ".,;:!?'\"()[]{}*_-–—…«»„“”‚‘’¿¡"  # may stand around a word
 
 # Character classes as regular expressions; what is left forms a last class.
 CLASSES = {
@@ -41,7 +42,12 @@ MIN_WORDS = 50  # a shorter text fails
 MIN_LETTERS = 100  # with fewer letters the character histogram says too little
 MIN_COMPARED_WORDS = 50  # with fewer words the common-word histogram says too little
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.45
+
+# A text without any common word is about 0.35 from the references.  The fewer words a text
+# has, the further it strays by chance, so a short one fails only close to that.
+LONG_WORDS = 100
+MAX_WORD_DISTANCE = 0.25  # from LONG_WORDS words on
+MAX_SHORT_WORD_DISTANCE = 0.33
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -117,7 +123,8 @@ def word_histogram(words: Column) -> Column:
             ),
         )
 
-    return let(F.filter(words, lambda w: w.isin(WORDS)), counts)
+    bare = F.transform(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)))
+    return let(F.filter(bare, lambda w: w.isin(WORDS)), counts)
 
 
 def total(values: Column) -> Column:
@@ -201,8 +208,9 @@ def judge_quality(described: DataFrame, references: list[dict[str, list[float]]]
             "word_distance": nearest("_text.words", F.col("_text.n_words"), MIN_COMPARED_WORDS),
         }
     )
+    most = F.when(F.col("_text.n_words") >= LONG_WORDS, MAX_WORD_DISTANCE).otherwise(MAX_SHORT_WORD_DISTANCE)
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
+        F.coalesce("word_distance", F.lit(0.0)) <= most
     )
     counts = {
         "n_words": F.col("_text.n_words"),

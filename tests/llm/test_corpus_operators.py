@@ -139,6 +139,26 @@ def test_quality_counts_equal_plain_python(spark, odd_docs):
     assert quality.language_references(described.limit(0)) == []
 
 
+def test_common_words_count_in_any_case_and_with_punctuation(spark):
+    words = F.split(F.lit("The, (of) \u201eAND\u201c the-of xyz ..."), " ")
+    counts = spark.range(1).select(quality.word_histogram(words)).first()[0]
+    assert {w: n for w, n in zip([*quality.WORDS, None], counts) if n} == {"the": 1, "of": 1, "and": 1, None: 3}
+
+
+def test_texts_without_common_words_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    described = quality.describe(docs).localCheckpoint()
+    references = quality.language_references(described)
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1").select("doc_id")
+    clean = quality.judge_quality(described, references).where("not base_failed").join(labels, "doc_id").localCheckpoint()
+    assert clean.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
+    # Made up for the test: the same texts with a word that no language has for each common one.
+    common = rf"(?i)(?<![\p{{L}}])({'|'.join(quality.WORDS)})(?![\p{{L}}])"
+    swapped = clean.select("doc_id", F.regexp_replace("text", common, "thanon").alias("text"), "lang")
+    judged = quality.judge_quality(quality.describe(swapped), references)
+    assert judged.where("kept").count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(1)
     prints = {rng.getrandbits(64) for _ in range(30)}
