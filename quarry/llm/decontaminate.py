@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +138,7 @@ def find_benchmark_items(
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item_id long, first_word int, n_words int, similarity double"
     items = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").toLocalIterator())
     found = spark.createDataFrame([], schema)
-    while part := [x for x, _ in zip(items, range(ITEMS_PER_PASS))]:
+    while part := list(islice(items, ITEMS_PER_PASS)):
         found = found.unionByName(rows.mapInArrow(_finder(spark.sparkContext.broadcast(BenchmarkIndex(part))), schema))
     return found.withColumnRenamed("id", id_col)
 

@@ -246,6 +246,14 @@ def test_benchmark_items_are_found(spark, sf001):
     assert got == {(1, 0), (2, 0), (3, 1)}
 
 
+def test_every_item_is_searched_for_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 2)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(5)]
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(rows, "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, bench).collect())
+    assert got == [(i, i) for i in range(5)]
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").where("lang is not null")
