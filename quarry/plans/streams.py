@@ -7,8 +7,6 @@ Output and checkpoints go to a fresh folder under the cluster's shared folder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from quarry.plans.text import TEXT_WORD_COUNT_SQL
 from quarry.session import qualified_path, run_dir, ship_package
 from quarry.streaming.clients import FolderClient, export_partitions
 from quarry.streaming.run import LOG_EVENTS_SCHEMA, TEXT_LINES_SCHEMA, parquet_stream, run_to_end, show_head
-from quarry.streaming.sinks import existing_table, latest_per_key, read_batches, write_batch
+from quarry.streaming.sinks import latest_per_key, read_batches, write_batch
 from quarry.streaming.words import (
     interval_start,
     interval_word_counts,
@@ -281,52 +279,32 @@ FROM ({LOG_LINES_SQL}) GROUP BY 1, 2
 """
 
 
-def pull_ingest_stream(events: DataFrame, table: str, checkpoint: str, horizon_s: int = 3600) -> None:
+def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per event id: its delivery with the least (received_at, agent, line); NULLs come last."""
+    order = [x for c in ("received_at", "agent", "line") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = deliveries.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_f"))
+    return first.select("event_id", "_f.agent", "_f.received_at", "_f.line")
+
+
+def pull_ingest_stream(events: DataFrame, table: str, checkpoint: str) -> None:
     """Exactly-once event ingestion from a paced stream of deliveries.
 
-    Each micro-batch keeps, per event id, its earliest delivery and drops events
-    stored by an earlier micro-batch.  Redeliveries arrive within ``horizon_s`` of
-    the first delivery, so only stored events received since the micro-batch's
-    earliest arrival minus the horizon are compared: the table is partitioned by
-    arrival hour and micro-batch id, and both filters prune folders, so each
-    micro-batch reads a bounded slice of the table, not all of it.  A replayed
-    micro-batch overwrites exactly its own folders (dynamic partition overwrite).
-    Deliveries are assumed to land in order of ``received_at`` across micro-batches.
+    Each micro-batch stores the earliest delivery of each of its events under its batch
+    id, so a replayed micro-batch replaces its own rows.  Nothing stored is read again
+    here: :func:`read_ingested_events` settles events that several micro-batches hold, in
+    whatever order and however far apart their deliveries came.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lo = batch.agg(F.min("received_at")).first()[0]
-        if lo is None:
-            return
-        first = (
-            decoded_log_lines(batch)
-            .groupBy("event_id")
-            .agg(F.min_by(F.struct("agent", "received_at", "line"), "received_at").alias("_f"))
-            .select("event_id", "_f.agent", "_f.received_at", "_f.line")
-        )
-        new = first.withColumn("received_date", F.date_format("received_at", "yyyy-MM-dd"))
-        seen = existing_table(spark, table)
-        if seen is not None:
-            since = (lo - dt.timedelta(seconds=horizon_s)).strftime("%Y-%m-%d")
-            recent = seen.filter((F.col("received_date") >= since) & (F.col("batch_id") < batch_id))
-            new = new.join(recent.select("event_id"), "event_id", "left_anti")
-        (
-            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("received_date", "batch_id")
-            .parquet(table)
-        )
+    def first(batch: DataFrame) -> DataFrame:
+        return earliest_deliveries(decoded_log_lines(batch))
 
-    run_to_end(events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+    run_to_end(events.writeStream.foreachBatch(per_batch_table(first, table)).option("checkpointLocation", checkpoint))
 
 
 def read_ingested_events(spark: SparkSession, table: str) -> DataFrame:
-    stored = existing_table(spark, table)
-    if stored is None:
-        return spark.createDataFrame([], "event_id bigint, agent string, received_at timestamp_ntz, line string")
-    return stored.select("event_id", "agent", "received_at", "line")
+    """Each ingested event once, at its earliest delivery over all stored micro-batches."""
+    schema = "event_id bigint, agent string, received_at timestamp_ntz, line string"
+    return earliest_deliveries(read_batches(spark, table, schema))
 
 
 def stream_log_pull_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -337,7 +315,7 @@ def stream_log_pull_ingest(spark: SparkSession, data_dir: str, max_files_per_tri
 
 
 STREAM_LOG_PULL_INGEST_SQL = f"""
-SELECT event_id, r.agent AS agent, r.received_at AS received_at, r.line AS line
-FROM (SELECT event_id, arg_min_null({{'agent': agent, 'received_at': received_at, 'line': line}}, received_at) AS r
-      FROM ({LOG_LINES_SQL}) GROUP BY event_id)
+SELECT event_id, agent, received_at, line FROM ({LOG_LINES_SQL})
+QUALIFY row_number() OVER (
+  PARTITION BY event_id ORDER BY received_at NULLS LAST, agent NULLS LAST, line NULLS LAST) = 1
 """

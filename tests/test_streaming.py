@@ -148,6 +148,25 @@ def test_pull_ingest_exactly_once_across_restarts(spark, scratch):
     ]
 
 
+def test_pull_ingest_keeps_the_earliest_delivery_in_any_order(spark, scratch):
+    src, table = f"{scratch}/src", f"{scratch}/events"
+
+    def ev(eid, days, agent="b", body=b"x"):
+        return (eid, agent, T0 + dt.timedelta(days=days), [("timestamp", "0")], bytearray(body))
+
+    def ingest(checkpoint):
+        streams.pull_ingest_stream(parquet_stream(spark, f"{src}/*/*.parquet", LOG_EVENTS_SCHEMA, 1, src), table, checkpoint)
+        rows = streams.read_ingested_events(spark, table).collect()
+        return sorted((r.event_id, r.agent, (r.received_at - T0).days, r.line) for r in rows)
+
+    land(spark, src, "p0", [ev(1, 0), ev(2, 9), ev(3, 5), ev(4, 5, "a", b"y")], LOG_EVENTS_SCHEMA)
+    ingest(f"{scratch}/c0")
+    land(spark, src, "p1", [ev(1, 7), ev(2, 1), ev(3, 5, "a"), ev(4, 5, "a", b"x")], LOG_EVENTS_SCHEMA)
+    want = [(1, "b", 0, "x"), (2, "b", 1, "x"), (3, "a", 5, "x"), (4, "a", 5, "x")]
+    assert ingest(f"{scratch}/c0") == want
+    assert ingest(f"{scratch}/c1") == want  # without its progress, the stream replays both micro-batches
+
+
 def test_log_push_ingest_and_levels(spark, sf001):
     pushed = streams.stream_log_push_ingest(spark, sf001)
     batch = spark.read.parquet(f"{sf001}/log_events.parquet")
