@@ -22,7 +22,7 @@ from quarry.sources.tables import read_table
 # Labelled text that is learned from: for each language, the start of so many documents.
 SAMPLE_DOCUMENTS = 64
 SAMPLE_CHARACTERS = 320
-MAX_LANGUAGES = 200
+ALL_SAMPLE_DOCUMENTS = 12_800  # of all languages together, which share them evenly
 
 # A phrase also ends after this many characters of a text, so that blocks are read side by side.
 BLOCK = 256
@@ -130,14 +130,18 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from a bounded sample: SAMPLE_DOCUMENTS documents of each language, chosen by a hash of their text."""
+    """Learn from a bounded sample: SAMPLE_DOCUMENTS documents of each language, chosen by a hash of their text.
+
+    With so many languages that this exceeds ALL_SAMPLE_DOCUMENTS, each has fewer documents, but at least one.
+    """
     rows = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     start = F.substring("text", 1, SAMPLE_CHARACTERS)
     usable = rows.where("lang is not null and text is not null").select("lang", start.alias("text"))
     sample = usable.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    most = max(ALL_SAMPLE_DOCUMENTS, rows.select("lang").distinct().count())
     texts: dict[str, list[str]] = {}
-    for row in sample.orderBy("lang", "place").limit(SAMPLE_DOCUMENTS * MAX_LANGUAGES).collect():
+    for row in sample.orderBy("place", "lang").limit(most).collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return LanguageModel.learn({name: " ".join(parts) for name, parts in texts.items()})
 

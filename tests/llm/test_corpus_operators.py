@@ -270,6 +270,12 @@ def test_language_of_odd_rows(odd_docs):
     assert {r.lang_pred for r in language.identify_languages(odd_docs, empty).collect()} == {"und"}
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    names = [f"l{i:03}" for i in range(210)]
+    docs = spark.createDataFrame([(n, f"{chr(97 + k % 26)}b") for n in names for k in range(64)], "lang string, text string")
+    assert language.learn_languages(docs).languages == names
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     rows = toxicity.document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").collect()
