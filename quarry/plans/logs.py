@@ -8,7 +8,7 @@ latency.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import UTF8_SEQUENCE_HEX, decode_utf8, fields_by_spaces, trim_control
@@ -17,6 +17,7 @@ from quarry.operators.batches import tag_partitions
 from quarry.operators.keyed import count_by_key, distinct_rows
 from quarry.operators.ordering import top_k
 from quarry.operators.sampling import key_hash_sample
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 LEVEL, SERVICE, STATUS, LATENCY = 1, 2, 6, 7
@@ -185,7 +186,7 @@ def event_time_ms(headers: Column | str = "headers") -> Column:
     NULL when missing or not an integer."""
     h = F.col(headers) if isinstance(headers, str) else headers
     value = F.get(F.filter(h, lambda kv: kv["key"] == "timestamp"), 0)["value"]
-    return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("bigint"))
 
 
 def log_event_lateness(spark: SparkSession, data_dir: str, threshold_s: float = 300.0) -> DataFrame:
@@ -252,3 +253,57 @@ def log_latency_percentiles_by_service(spark: SparkSession, data_dir: str) -> Da
     estimates = F.percentile_approx("ms", [0.5, 0.99], 10_000)
     grouped = parsed.groupBy("service").agg(F.count("ms").alias("n_latencies"), estimates.alias("p"))
     return grouped.select("service", "n_latencies", F.get("p", 0).alias("p50_ms"), F.get("p", 1).alias("p99_ms"))
+
+
+def outage_periods(errors: DataFrame, gap_s: int = 300, stretch_s: int = 3600) -> DataFrame:
+    """Periods in which errors (service, at, event_id) follow each other at most ``gap_s`` apart.
+
+    Time is cut into stretches that are searched on their own, so a busy service spreads over
+    tasks.  What a stretch passes on is its periods, few however many errors they hold, and
+    those that continue across a border are joined.  Returns ``service``, ``started_at``,
+    ``ended_at`` and ``n_events`` (distinct); a NULL service is one service.
+    """
+    gap = F.expr(f"interval {gap_s} seconds")
+    stretch = F.floor(epoch_micros("at") / F.lit(stretch_s * 1_000_000)).alias("stretch")
+    times = errors.select("service", "at", "event_id", stretch).distinct()
+
+    def starts(order: Window, begin: str, end_before: Column) -> Column:
+        """The latest period start up to each row."""
+        new = F.when(end_before.isNull() | (F.col(begin) > end_before + gap), F.col(begin))
+        return F.last(new, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+
+    inside = Window.partitionBy("service", "stretch").orderBy("at")
+    placed = times.withColumn("before", F.lag("at").over(inside))
+    placed = materialize(placed.withColumn("part", starts(inside, "at", F.col("before"))).drop("before"), "outage_errors")
+    parts = placed.groupBy("service", "part").agg(F.max("at").alias("part_end"))
+    along = Window.partitionBy("service").orderBy("part")
+    whole = parts.withColumn("before", F.lag("part_end").over(along)).withColumn("started_at", starts(along, "part", F.col("before")))
+    periods = whole.select(F.col("service").alias("of"), F.col("part").alias("of_part"), "started_at")
+    same = F.col("service").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
+    joined = placed.join(periods, same)
+    per_event = joined.groupBy("service", "started_at", "event_id").agg(F.max("at").alias("at"))
+    return per_event.groupBy("service", "started_at").agg(F.max("at").alias("ended_at"), F.count("event_id").alias("n_events"))
+
+
+def log_outage_periods(spark: SparkSession, data_dir: str, gap_s: int = 300) -> DataFrame:
+    """Periods in which a service kept answering with server errors (status 5xx)."""
+    line = log_line()
+    time = field(line, 0)
+    written = time.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z")
+    at = F.when(written, F.rtrim(time, F.lit("Z")).try_cast("timestamp_ntz"))
+    parsed = log_events(spark, data_dir).select(
+        field(line, SERVICE).alias("service"), at.alias("at"), "event_id", field(line, STATUS).alias("status")
+    )
+    errors = parsed.where(F.col("status").rlike(r"\A5[0-9]{2}\z") & F.col("at").isNotNull())
+    return outage_periods(errors.select("service", "at", "event_id"), gap_s)
+
+
+LOG_OUTAGE_PERIODS_SQL = f"""
+WITH e AS (SELECT DISTINCT f[3] AS service, event_id, try_cast(f[1][:-2] AS TIMESTAMP) AS at FROM ({LOG_LINES_SQL})
+           WHERE regexp_full_match(f[7], '5[0-9][0-9]')
+             AND regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}Z')),
+b AS (SELECT *, coalesce(at - lag(at) OVER (PARTITION BY service ORDER BY at) > INTERVAL 300 SECOND, true) AS new FROM e WHERE at IS NOT NULL),
+p AS (SELECT *, sum(new::INT) OVER (PARTITION BY service ORDER BY at ROWS UNBOUNDED PRECEDING) AS period FROM b)
+SELECT service, min(at) AS started_at, max(at) AS ended_at, count(DISTINCT event_id)::BIGINT AS n_events
+FROM p GROUP BY service, period
+"""

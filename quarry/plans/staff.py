@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import cogroup, equi_join
@@ -12,7 +12,7 @@ from quarry.plans.departments import departments
 from quarry.plans.sql_common import CHANGES_SQL, DEPARTMENTS_SQL
 from quarry.session import materialize, run_dir
 from quarry.sources.jsonlines import EMPLOYEE_COLUMNS, infer_json_schema, parse_employee_changes
-from quarry.sources.sinks import write_next_version, write_parsed, write_text_lines, write_with_totals
+from quarry.sources.sinks import log_stored, write_next_version, write_parsed, write_text_lines, write_with_totals
 from quarry.sources.tables import read_table
 
 
@@ -130,6 +130,46 @@ FROM staff s FULL JOIN n ON s.empno = n.empno
 """
 
 
+def staff_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every employee record, with the dates between which it was valid.
+
+    The master row comes first, then the changes in the order of the feed; an entry that
+    changes nothing is no version.  A change is valid from the date in its file's path.
+    """
+    fields = [c for c in EMPLOYEE_COLUMNS if c != "empno"]
+    master = staff(spark, data_dir).select(*EMPLOYEE_COLUMNS, F.lit(None).cast("string").alias("file"), F.lit(None).cast("bigint").alias("line_no"))
+    entries = master.unionByName(changes(spark, data_dir)).select("empno", "file", "line_no", F.struct(*fields).alias("record"))
+    feed = Window.partitionBy("empno").orderBy(F.asc_nulls_first("file"), "line_no")
+    numbered = entries.withColumn("before", F.lag("record").over(feed)).withColumn("first", F.row_number().over(feed) == 1)
+    versions = numbered.where(F.col("first") | ~F.col("record").eqNullSafe(F.col("before")))
+    day = F.regexp_extract("file", r"\A[^/]*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+    dated = versions.withColumn("valid_from", day)
+    following = F.lead(F.struct("valid_from")).over(feed)
+    dated = dated.withColumn("version", F.row_number().over(feed)).withColumn("next", following)
+    columns = [F.col(f"record.{c}").alias(c) for c in fields]
+    return dated.select(
+        "empno", "version", *columns, "valid_from", F.col("next.valid_from").alias("valid_to"), F.col("next").isNull().alias("is_current")
+    )
+
+
+_ENTRY = "{ename: ename, job: job, mgr: mgr, hiredate: hiredate, sal: sal, comm: comm, deptno: deptno}"
+
+STAFF_CHANGE_HISTORY_SQL = f"""
+WITH e AS (SELECT empno, NULL AS file, NULL AS line_no, {_ENTRY} AS r FROM staff
+           UNION ALL SELECT empno, file, line_no, {_ENTRY} FROM ({CHANGES_SQL})),
+b AS (SELECT *, lag(r) OVER w AS before, row_number() OVER w AS i FROM e
+      WINDOW w AS (PARTITION BY empno ORDER BY file NULLS FIRST, line_no)),
+v AS (SELECT *, row_number() OVER w AS version,
+             CASE WHEN len(string_split(file, '/')) > 2 AND regexp_full_match(string_split(file, '/')[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  THEN try_cast(string_split(file, '/')[2] AS DATE) END AS valid_from
+      FROM b WHERE i = 1 OR r IS DISTINCT FROM before
+      WINDOW w AS (PARTITION BY empno ORDER BY file NULLS FIRST, line_no))
+SELECT empno, version::INTEGER AS version, r.ename, r.job, r.mgr, r.hiredate, r.sal, r.comm, r.deptno, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(version) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY empno ORDER BY version)
+"""
+
+
 # --- joins and set operations -------------------------------------------------------
 
 
@@ -389,7 +429,7 @@ def hire_date(text: Column) -> Column:
 
 
 def staff_hiredate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hire dates of present and former employees as dates; unparseable values are stored beside as a list."""
+    """Hire dates of present and former employees as dates, stored by whether they could be parsed."""
     tables = [
         read_table(spark, data_dir, name).select(F.lit(name).alias("source"), "empno", "hiredate")
         for name in ("staff", "former_staff")
@@ -397,9 +437,11 @@ def staff_hiredate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = tables[0].unionByName(tables[1]).withColumn("hire_date", hire_date(F.col("hiredate")))
     given = F.coalesce(F.col("hiredate") != "", F.lit(False))
     flagged = dated.withColumn("unparseable", given & F.col("hire_date").isNull())
-    listed = flagged.where("unparseable").select("source", "empno", "hiredate")
-    listed.write.parquet(run_dir(spark, "hiredate_unparseable"))
-    return flagged
+    path = run_dir(spark, "hire_dates")
+    flagged.write.partitionBy("unparseable").parquet(path)
+    log_stored("hire dates, with the unparseable ones in a partition of their own,", path)
+    stored = spark.read.schema("source string, empno bigint, hiredate string, hire_date date, unparseable boolean").parquet(path)
+    return stored
 
 
 STAFF_HIREDATE_NORMALIZED_SQL = """

@@ -7,15 +7,16 @@ Output and checkpoints go to a fresh folder under the cluster's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_words
 from quarry.operators.keyed import count_by_key
-from quarry.plans.logs import LEVEL, LOG_LINES_SQL, field, log_line
+from quarry.plans.logs import LEVEL, LOG_LINES_SQL, SERVICE, event_time_ms, field, log_line
 from quarry.plans.text import TEXT_WORD_COUNT_SQL
 from quarry.session import qualified_path, run_dir, ship_package
 from quarry.streaming.clients import FolderClient, export_partitions
+from quarry.streaming.intervals import complete_intervals, emitted_intervals, flush_intervals
 from quarry.streaming.run import LOG_EVENTS_SCHEMA, TEXT_LINES_SCHEMA, parquet_stream, run_to_end, show_head
 from quarry.streaming.sinks import latest_per_key, read_batches, write_batch
 from quarry.streaming.words import (
@@ -53,26 +54,20 @@ WITH w AS (
 # --- per-interval word counts -------------------------------------------------------
 
 
-def interval_counts_stream(lines: DataFrame, table: str, checkpoint: str) -> None:
-    """Run a stream of lines, storing each micro-batch's (batch_start, word, n) under
-    its batch id.  Nothing carries over between micro-batches."""
-    writer = lines.writeStream.foreachBatch(per_batch_table(interval_word_counts, table)).option(
-        "checkpointLocation", checkpoint
-    )
-    run_to_end(writer)
-
-
-def read_interval_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Per (batch_start, word) the occurrences over all stored micro-batches."""
-    b = read_batches(spark, table, "batch_start timestamp_ntz, word string, n bigint")
-    return b.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
+def interval_counts_stream(lines: DataFrame, table: str, checkpoint: str, delay_s: int = 120) -> None:
+    """Run a stream of lines, storing each interval's word counts once it is complete."""
+    run_to_end(lines.writeStream.foreachBatch(complete_intervals(table, delay_s)).option("checkpointLocation", checkpoint))
 
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per 5-second arrival interval of the text line stream."""
+    """Word counts per 5-second arrival interval of the text line stream.
+
+    The table ends, so its last intervals are flushed after the stream.
+    """
     base = run_dir(spark, "interval_word_counts")
-    interval_counts_stream(_text_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint")
-    return read_interval_counts(spark, f"{base}/counts")
+    interval_counts_stream(_text_stream(spark, data_dir), f"{base}/intervals", f"{base}/checkpoint")
+    flush_intervals(spark, f"{base}/intervals")
+    return emitted_intervals(spark, f"{base}/intervals")
 
 
 STREAM_BATCH_WORD_COUNT_SQL = _INTERVAL_WORD_SQL + """
@@ -319,3 +314,54 @@ SELECT event_id, agent, received_at, line FROM ({LOG_LINES_SQL})
 QUALIFY row_number() OVER (
   PARTITION BY event_id ORDER BY received_at NULLS LAST, agent NULLS LAST, line NULLS LAST) = 1
 """
+
+
+# --- log events by the time they happened -------------------------------------------------
+
+
+def event_window(ms: Column, minutes: int) -> Column:
+    """Start of the interval that holds an event time in epoch milliseconds, as UTC wall-clock time.
+
+    NULL beyond the year 9999, which a timestamp can't hold.
+    """
+    seconds = (ms - F.pmod(ms, F.lit(minutes * 60_000))) / 1000
+    in_range = F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), seconds)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), in_range.cast("decimal(18,6)"))
+
+
+def event_traffic_stream(events: DataFrame, table: str, checkpoint: str, minutes: int = 5) -> None:
+    """Keep the number of distinct events per service and interval of event time up to date.
+
+    The state store remembers every (interval, service, event) for good, so an event counts
+    once however often and however late it is delivered.  Each micro-batch stores the new
+    counts of the intervals it changed.
+    """
+    line = log_line()
+    placed = events.select(event_window(event_time_ms(), minutes).alias("window_start"), field(line, SERVICE).alias("service"), "event_id")
+    counts = placed.dropDuplicates().groupBy("window_start", "service").agg(F.count("event_id").alias("n_events"))
+    store = counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+    run_to_end(store.option("checkpointLocation", checkpoint))
+
+
+def read_event_traffic(spark: SparkSession, table: str) -> DataFrame:
+    """The latest count of every service and interval."""
+    stored = read_batches(spark, table, "window_start timestamp_ntz, service string, n_events bigint")
+    return latest_per_key(stored, ["window_start", "service"], ["n_events"])
+
+
+def stream_event_time_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log events per service and 5-minute interval of the time they happened."""
+    base = run_dir(spark, "event_traffic")
+    event_traffic_stream(_log_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint")
+    return read_event_traffic(spark, f"{base}/counts")
+
+
+STREAM_EVENT_TIME_TRAFFIC_SQL = f"""
+WITH e AS (SELECT event_id, list_filter(headers, lambda h: h.key = 'timestamp')[1].value AS t, received_at, agent, body FROM log_events),
+s AS (SELECT DISTINCT event_id, agent, received_at, f[3] AS service FROM ({LOG_LINES_SQL})),
+w AS (SELECT e.event_id, s.service, CASE WHEN regexp_full_match(t, '-?[0-9]+') THEN try_cast(t AS BIGINT) END AS ms
+      FROM e JOIN s ON e.event_id = s.event_id AND e.agent = s.agent AND e.received_at = s.received_at)
+SELECT time_bucket(INTERVAL 5 MINUTE, make_timestamp(ms * 1000)) AS window_start, service, count(DISTINCT event_id)::BIGINT AS n_events
+FROM w GROUP BY 1, 2
+"""

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.delimited import Parsed
-
-INTEGER = r"\A[+-]?[0-9]+\z"
+from quarry.sources.column_types import INTEGER
 
 
 def parse_csv_files(
@@ -44,4 +43,8 @@ def parse_csv_files(
     rejected = body.filter(bad if bad is not None else F.lit(False)).select(
         file, line_no, line, F.lit("value is not an integer").alias("reason")
     )
-    return Parsed(rows, rejected)
+    fits = ~F.coalesce(bad, F.lit(False)) if bad is not None else F.lit(True)
+    combined = body.select(
+        file, line_no, *values, F.when(~fits, F.col(line)).alias(line), F.when(~fits, "value is not an integer").alias("reason")
+    )
+    return Parsed(rows, rejected, combined)

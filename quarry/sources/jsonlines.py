@@ -14,25 +14,24 @@ EMPLOYEE_JSON_SCHEMA = (
 )
 EMPLOYEE_COLUMNS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
 
-_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowNonNumericNumbers": "false",
-}
-
-
 def one_object(line: Column) -> Column:
     """The line as a variant if it holds exactly one JSON object and nothing else, else NULL.
 
-    Spark's parsers stop after the first value and pass over what follows.  With a zero
-    after it in an array, anything that follows the object shows.
+    Spark's parsers stop after the first value and pass over what follows.  Here the line
+    stands in an array, followed by its own hash: whatever else the line holds, even a bracket
+    that closes the array early, takes the place of the hash.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    own = F.xxhash64(line)
+    v = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), own.cast("string"), F.lit("]")))
     first = F.try_variant_get(v, "$[0]", "variant")
-    alone = (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    alone = (F.try_variant_get(v, "$[1]", "bigint") == own) & F.try_variant_get(v, "$[2]", "variant").isNull()
     return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
+# JSON kinds that a column type takes; any kind can be read as text.
+_KINDS = {"bigint": r"\A(BIGINT|VOID)\z", "double": r"\A(BIGINT|DECIMAL.*|DOUBLE|FLOAT|VOID)\z", "string": ""}
+
+
 def parse_json_records(
     lines: DataFrame,
     schema_ddl: str,
@@ -40,7 +39,7 @@ def parse_json_records(
     line: str = "line",
     keep: tuple[str, ...] = ("file", "line_no"),
 ) -> Parsed:
-    """Parse each line as one JSON object against ``schema_ddl``.
+    """Parse each line as one JSON object against ``schema_ddl`` (bigint, double and string fields).
 
     Keys match exactly.  A value of the wrong JSON type (a quoted number for a
     numeric field, a fraction for an integer field) makes the line invalid rather
@@ -48,37 +47,39 @@ def parse_json_records(
     ``required`` must be present and non-null.  Output columns are the schema's
     field names in lower case.
     """
-    strict = F.when(one_object(F.col(line)).isNotNull(), F.col(line))
-    j = F.from_json(strict, schema_ddl + ", _corrupt string", _OPTIONS)
-    # Parsing is the expensive step and cannot be code-generated.  Produced inside a
-    # one-element generator, the parsed struct is computed once per line: filters on
-    # it cannot be pushed below the generator, where they would repeat the parse.
-    staged = lines.select(*keep, F.col(line), F.explode(F.array(j)).alias("_j"))
-    reason = F.when(F.col("_j").isNull(), F.lit("not one JSON object")).when(
-        F.col("_j._corrupt").isNotNull(), F.lit("malformed JSON or wrong value type")
-    )
+    fields = [f.split() for f in schema_ddl.split(",")]
+    # Produced inside a one-element generator, a value is computed once per line: what uses
+    # it cannot be pushed below the generator, where it would repeat the parse.
+    objects = lines.select(*keep, F.col(line), F.explode(F.array(one_object(F.col(line)))).alias("_v"))
+    values, fits = [], F.lit(True)
+    for name, kind in fields:
+        values.append(F.try_variant_get("_v", f"$.{name}", kind).alias(name.lower()))
+        if _KINDS[kind]:
+            found = F.schema_of_variant(F.try_variant_get("_v", f"$.{name}", "variant"))
+            fits = fits & F.coalesce(found.rlike(_KINDS[kind]), F.lit(True))
+    record = F.struct(*values, fits.alias("_fits"))
+    staged = objects.select(*keep, F.col(line), F.col("_v").isNull().alias("_no_object"), F.explode(F.array(record)).alias("_j"))
+    reason = F.when(F.col("_no_object"), F.lit("not one JSON object")).when(~F.col("_j._fits"), F.lit("wrong value type"))
     for name in required:
-        reason = reason.when(F.col(f"_j.{name}").isNull(), F.lit(f"{name} missing or null"))
+        reason = reason.when(F.col(f"_j.{name.lower()}").isNull(), F.lit(f"{name} missing or null"))
     staged = staged.withColumn("_reason", reason)
-    names = [f.strip().split()[0] for f in schema_ddl.split(",")]
-    good = staged.filter(F.col("_reason").isNull()).select(
-        *keep, *[F.col(f"_j.{n}").alias(n.lower()) for n in names]
-    )
-    bad = staged.filter(F.col("_reason").isNotNull()).select(*keep, F.col(line), F.col("_reason").alias("reason"))
-    fits = F.col("_reason").isNull()
+    names = [name.lower() for name, _ in fields]
+    accepted = F.col("_reason").isNull()
+    good = staged.filter(accepted).select(*keep, *[F.col(f"_j.{n}").alias(n) for n in names])
+    bad = staged.filter(~accepted).select(*keep, F.col(line), F.col("_reason").alias("reason"))
     combined = staged.select(
         *keep,
-        *[F.when(fits, F.col(f"_j.{n}")).alias(n.lower()) for n in names],
-        F.when(~fits, F.col(line)).alias(line),
+        *[F.when(accepted, F.col(f"_j.{n}")).alias(n) for n in names],
+        F.when(~accepted, F.col(line)).alias(line),
         F.col("_reason").alias("reason"),
     )
     return Parsed(good, bad, combined)
 
 
-def parse_employee_changes(lines: DataFrame) -> Parsed:
+def parse_employee_changes(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> Parsed:
     """Valid employee change records: EMPNO an integer; MGR, DEPTNO integers or null;
     SAL, COMM numbers or null (integers widened to double); strings as decoded."""
-    return parse_json_records(lines, EMPLOYEE_JSON_SCHEMA, required=["EMPNO"])
+    return parse_json_records(lines, EMPLOYEE_JSON_SCHEMA, required=["EMPNO"], keep=keep)
 
 
 def infer_json_schema(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
+def log_stored(what: str, path: str) -> None:
+    """Tell the operator where a job put something beside its result."""
+    logging.getLogger("quarry").info("%s stored in %s", what, path)
+
+
 def write_parsed(parsed, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store parsed records and quarantined lines in one pass over the input.
 
@@ -18,6 +25,7 @@ def write_parsed(parsed, out_dir: str) -> tuple[DataFrame, DataFrame]:
     spark = combined.sparkSession
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     combined.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    log_stored("records and rejected lines", out_dir)
     stored = spark.read.parquet(out_dir)
     rows = stored.filter(F.col("outcome") == "valid").select(*parsed.rows.columns)
     rejected = stored.filter(F.col("outcome") == "rejected").select(*parsed.rejected.columns)
