@@ -6,9 +6,8 @@ Two forms are offered:
   and ``finish``.  Each partition folds its Arrow batches into one buffer per key
   (no shuffle of raw rows); only the buffers, at most one per key per partition,
   are shuffled and merged.  The result cannot depend on how rows are split.
-* SQL-callable aggregates registered by name (:func:`register_truncating_mean`):
-  a partial aggregate per source partition and a merge over the partials, both
-  pandas aggregates, so no task ever sees more than one partition's rows.
+* A SQL-callable aggregate registered by name (:func:`register_truncating_mean`), called
+  over a view of the buffers to which each task reduces its rows.
 
 Where a built-in reduction exists, :func:`truncating_mean` and plain ``avg`` keep
 everything inside Catalyst, with partial aggregation and code generation.
@@ -136,36 +135,33 @@ def truncating_mean(col: Column | str) -> Column:
     return F.try_divide(F.sum(whole).cast("double"), F.count(whole))
 
 
-def register_truncating_mean(spark: SparkSession, name: str = "truncating_mean") -> tuple[str, str]:
-    """Register ``<name>_partial(x)`` and ``<name>_merge(s, c)`` for SQL.
+def mean_buffers(df: DataFrame, value: str) -> DataFrame:
+    """One row per task: ``value`` holds the sum and count of its truncated non-NULL values."""
 
-    ``_partial`` returns the exact (sum, count) of the truncated non-NULL values of
-    its group, packed into a two-element bigint array; ``_merge`` adds partial
-    buffers and divides.  Called per source partition first, no task holds more than
-    one partition's values; see :data:`TRUNCATING_MEAN_SQL`.
-    """
-
-    @F.pandas_udf("array<bigint>")
-    def partial(x: pd.Series) -> list:
+    def fold(batches):
         import numpy as np
+        import pyarrow as pa
 
-        whole = np.trunc(x.dropna().to_numpy(dtype="float64")).astype("int64")
-        return [int(whole.sum()), int(len(whole))]
+        total = count = 0
+        for batch in batches:
+            whole = np.trunc(batch.column(0).drop_null().to_numpy(zero_copy_only=False).astype("float64")).astype("int64")
+            total, count = total + int(whole.sum()), count + len(whole)
+        yield pa.RecordBatch.from_arrays([pa.array([[total, count]], pa.list_(pa.int64()))], names=[value])
 
-    @F.pandas_udf("double")
-    def merge(buf: pd.Series) -> float | None:
-        s = sum(int(b[0]) for b in buf)
-        c = sum(int(b[1]) for b in buf)
-        return (s / c) if c else None
+    return df.select(value).mapInArrow(fold, f"`{value}` array<bigint>")
 
-    spark.udf.register(f"{name}_partial", partial)
-    spark.udf.register(f"{name}_merge", merge)
-    return f"{name}_partial", f"{name}_merge"
 
+def register_truncating_mean(spark: SparkSession, name: str = "truncating_mean") -> str:
+    """Register the mean of truncated values for SQL and return its name.
 
-# SQL text calling the registered aggregate over a view: partial buffers per source
-# partition, then one merge over those buffers.
-TRUNCATING_MEAN_SQL = """
-SELECT (SELECT {merge}(buf)
-        FROM (SELECT {partial}({value}) AS buf FROM {view} GROUP BY spark_partition_id())) AS {out}
-"""
+    It merges buffers of :func:`mean_buffers`, so a view of those is what SQL calls it on: tasks
+    reduce their own rows, and only their buffers meet.  A mean of no values is NULL.
+    """
+
+    @F.pandas_udf("double")
+    def merge(buffers: pd.Series) -> float | None:
+        total, count = sum(int(b[0]) for b in buffers), sum(int(b[1]) for b in buffers)
+        return total / count if count else None
+
+    spark.udf.register(name, merge)
+    return name

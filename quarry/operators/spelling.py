@@ -32,7 +32,7 @@ def near_names(names: DataFrame, others: DataFrame, keys: list[str]) -> DataFram
     """
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.col("name").alias(name), *keys, F.explode(spelling_keys(F.col("name"))).alias("_key"))
+        return df.select("name", *keys, F.explode(spelling_keys(F.col("name"))).alias("_key")).withColumnRenamed("name", name)
 
     near = keyed(names, "name").join(keyed(others, "other"), [*keys, "_key"]).select("name", *keys, "other").distinct()
     return near.withColumn("distance", F.levenshtein("name", "other", 1)).where("distance >= 0")

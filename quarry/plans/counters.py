@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import run_dir
@@ -10,20 +10,13 @@ from quarry.streaming.sinks import read_batches, replace_batches
 from quarry.sources.tables import read_table
 
 
-def latest_attempts(deltas: DataFrame) -> DataFrame:
-    """Only the rows of each batch's latest send (greatest ``sent_at``).
+def apply_counter_batches(deltas: DataFrame, table: str) -> None:
+    """Store the increments of each batch's latest send (greatest ``sent_at``).
 
-    One shuffle by batch id; a batch's rows stay together, so the group size is
-    bounded by one batch, not by the table.
+    It replaces an earlier send stored before; an older one, perhaps partial, that is
+    applied later changes nothing, and batches not in ``deltas`` are left as they are.
     """
-    last = F.max("sent_at").over(Window.partitionBy("batch_id"))
-    return deltas.withColumn("_last", last).filter(F.col("sent_at") == F.col("_last")).drop("_last")
-
-
-def apply_counter_batches(deltas: DataFrame, table: str) -> None:
-    """Store each batch's increments with its batch id, replacing a batch stored
-    before; batches not in ``deltas`` are left as they are."""
-    replace_batches(latest_attempts(deltas).select("batch_id", "key", "n"), table)
+    replace_batches(deltas.select("batch_id", "key", "n", "sent_at"), table, "sent_at")
 
 
 def counter_totals(spark: SparkSession, table: str) -> DataFrame:

@@ -299,11 +299,11 @@ def log_outage_periods(spark: SparkSession, data_dir: str, gap_s: int = 300) ->
 
 
 LOG_OUTAGE_PERIODS_SQL = f"""
-WITH e AS (SELECT DISTINCT f[3] AS service, event_id, try_cast(f[1][:-2] AS TIMESTAMP) AS at FROM ({LOG_LINES_SQL})
+WITH e AS (SELECT DISTINCT f[3] AS service, event_id, try_cast(f[1][:-2] AS TIMESTAMP) AS t FROM ({LOG_LINES_SQL})
            WHERE regexp_full_match(f[7], '5[0-9][0-9]')
              AND regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}Z')),
-b AS (SELECT *, coalesce(at - lag(at) OVER (PARTITION BY service ORDER BY at) > INTERVAL 300 SECOND, true) AS new FROM e WHERE at IS NOT NULL),
-p AS (SELECT *, sum(new::INT) OVER (PARTITION BY service ORDER BY at ROWS UNBOUNDED PRECEDING) AS period FROM b)
-SELECT service, min(at) AS started_at, max(at) AS ended_at, count(DISTINCT event_id)::BIGINT AS n_events
+b AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY service ORDER BY t) > INTERVAL 300 SECOND, true) AS new FROM e WHERE t IS NOT NULL),
+p AS (SELECT *, sum(new::INT) OVER (PARTITION BY service ORDER BY t ROWS UNBOUNDED PRECEDING) AS period FROM b)
+SELECT service, min(t) AS started_at, max(t) AS ended_at, count(DISTINCT event_id)::BIGINT AS n_events
 FROM p GROUP BY service, period
 """

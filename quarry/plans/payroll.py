@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregators import MEAN, TRUNCATING_MEAN_SQL, register_truncating_mean, truncating_mean
+from quarry.operators.aggregators import MEAN, mean_buffers, register_truncating_mean, truncating_mean
 from quarry.operators.batches import bind_record, map_batches, scale_column
 from quarry.operators.hierarchy import chain_tops, subtree_counts
 from quarry.sources.tables import read_table
@@ -20,12 +20,10 @@ def staff_salary_mean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 STAFF_SALARY_MEAN_TYPED_SQL = "SELECT avg(sal) AS average_salary FROM staff"
 
 
-def staff_salary_mean_sql(spark: SparkSession, data_dir: str, view: str = "staff") -> DataFrame:
-    """Truncating mean salary from the aggregate registered for SQL, called from SQL
-    text over a view of staff."""
-    read_table(spark, data_dir, "staff").createOrReplaceTempView(view)
-    partial, merge = register_truncating_mean(spark)
-    return spark.sql(TRUNCATING_MEAN_SQL.format(merge=merge, partial=partial, value="sal", view=view, out="avg_sal"))
+def staff_salary_mean_sql(spark: SparkSession, data_dir: str, view: str = "staff_salaries") -> DataFrame:
+    """Truncating mean salary from the aggregate registered for SQL, called from SQL text."""
+    mean_buffers(read_table(spark, data_dir, "staff"), "sal").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT {register_truncating_mean(spark)}(sal) AS avg_sal FROM {view}")
 
 
 STAFF_SALARY_MEAN_SQL_SQL = """

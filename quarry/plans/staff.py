@@ -68,6 +68,12 @@ def merge_changes(master: DataFrame, change_rows: DataFrame) -> DataFrame:
     master row field by field, nulls included; new empnos are added; nothing is
     removed.  Adds ``changed``.  Idempotent: applying the same feed again gives the
     same table.
+    """
+    return _merged(master, change_rows).drop("known")
+
+
+def _merged(master: DataFrame, change_rows: DataFrame) -> DataFrame:
+    """The upsert with ``known``: whether the master had the employee.
 
     The newest change is found with a max over a struct, which aggregates partially
     before the shuffle, so an employee changed many times is not a hot group.
@@ -76,12 +82,13 @@ def merge_changes(master: DataFrame, change_rows: DataFrame) -> DataFrame:
     newest = change_rows.groupBy("empno").agg(
         F.max(F.struct("file", "line_no", *fields)).alias("_c")
     )
-    joined = master.select(*EMPLOYEE_COLUMNS).join(newest, "empno", "full")
+    joined = master.select(*EMPLOYEE_COLUMNS, F.lit(True).alias("_known")).join(newest, "empno", "full")
     has = F.col("_c").isNotNull()
     return joined.select(
         "empno",
         *[F.when(has, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) for c in fields],
         has.alias("changed"),
+        F.col("_known").isNotNull().alias("known"),
     )
 
 
@@ -89,28 +96,30 @@ def upsert_master(master: DataFrame, change_lines: DataFrame, master_root: str)
     """Validate the feed, merge it into ``master`` and store the result as the next
     version of the versioned master table at ``master_root``, which replaces the old
     one for every reader of the current version.  Returns the stored table and the
-    counts of updated and inserted employees, gathered during the write."""
+    counts of updated and inserted employees, gathered during the write and kept in
+    ``<master_root>/merges``."""
     from pyspark.sql import Observation
 
-    merged = merge_changes(master, parse_employee_changes(change_lines).rows)
-    master_keys = master.select(F.col("empno").alias("_m"), F.lit(True).alias("_in_master"))
-    flagged = merged.join(master_keys, merged.empno == master_keys._m, "left")
+    spark = master.sparkSession
     obs = Observation("upsert_counts")
-    flagged = flagged.observe(
+    merged = _merged(master, parse_employee_changes(change_lines).rows).observe(
         obs,
-        F.sum(F.when(F.col("changed") & F.col("_in_master").isNotNull(), 1).otherwise(0)).alias("updated"),
-        F.sum(F.when(F.col("_in_master").isNull(), 1).otherwise(0)).alias("inserted"),
+        F.count(F.when(F.col("changed") & F.col("known"), 1)).alias("updated"),
+        F.count(F.when(~F.col("known"), 1)).alias("inserted"),
     )
-    path = write_next_version(flagged.select(*merged.columns), master_root)
-    counts = {k: int(v or 0) for k, v in obs.get.items()}
-    return master.sparkSession.read.parquet(path), counts
+    path = write_next_version(merged.drop("known"), master_root)
+    counts = obs.get
+    version = int(path.rpartition("=")[2])
+    row = spark.createDataFrame([(version, counts["updated"], counts["inserted"])], "version int, updated bigint, inserted bigint")
+    row.coalesce(1).write.mode("append").parquet(f"{master_root}/merges")
+    return spark.read.parquet(path), counts
 
 
 def staff_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the employee master; returns the new master."""
-    out, _ = upsert_master(
-        staff(spark, data_dir), read_table(spark, data_dir, "staff_json"), run_dir(spark, "staff_master")
-    )
+    root = run_dir(spark, "staff_master")
+    out, _ = upsert_master(staff(spark, data_dir), read_table(spark, data_dir, "staff_json"), root)
+    log_stored("merged employees and the counts of the merge", root)
     return out
 
 

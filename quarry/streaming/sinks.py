@@ -9,7 +9,7 @@ batch ids at 0, so one table must belong to one checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import path_exists
@@ -25,9 +25,11 @@ def existing_table(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(table) if path_exists(spark, table) else None
 
 
-def replace_batches(rows: DataFrame, table: str, bucket_size: int = 1024) -> None:
-    """Store rows carrying a ``batch_id`` column so that every batch id present
-    replaces its earlier rows; other batches stay as they are.
+def replace_batches(rows: DataFrame, table: str, version: str, bucket_size: int = 1024) -> None:
+    """Store rows carrying a ``batch_id`` column; of each batch id only its newest send stays.
+
+    ``version`` names the column that orders the sends of a batch.  An older send changes
+    nothing, even if it is applied later; the same send applied again replaces itself.
 
     Small batches (a handful of rows each) are grouped into buckets of
     ``bucket_size`` consecutive ids, one folder per bucket, so the table does not
@@ -37,20 +39,19 @@ def replace_batches(rows: DataFrame, table: str, bucket_size: int = 1024) -> Non
     """
     spark = rows.sparkSession
     rows = rows.withColumn("bucket", F.floor(F.col("batch_id") / F.lit(bucket_size)).cast("bigint"))
+    order = F.struct(F.col(version), F.col("_given"))
+    sent = rows.withColumn("_given", F.lit(True))
     old = existing_table(spark, table)
     if old is not None:
         # Bucket ids are few (one per bucket_size batches): a static filter on them
         # lets the scan read only the touched bucket folders.
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        replaced = rows.select("batch_id").distinct()
-        kept = old.filter(F.col("bucket").isin(touched)).join(replaced, "batch_id", "left_anti")
-        rows = kept.unionByName(rows.select(*old.columns)).checkpoint(eager=True)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+        sent = sent.unionByName(old.filter(F.col("bucket").isin(touched)).withColumn("_given", F.lit(False)))
+    newest = F.max(order).over(Window.partitionBy("batch_id"))
+    kept = sent.withColumn("_newest", newest).where(order == F.col("_newest")).select(*rows.columns)
+    if old is not None:
+        kept = kept.checkpoint(eager=True)
+    kept.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:

@@ -47,6 +47,8 @@ def test_upsert_is_idempotent_and_versioned(spark, odd):
     feed = spark.read.parquet(f"{odd}/staff_json.parquet")
     first, counts = staff.upsert_master(master, feed, root)
     second, again = staff.upsert_master(read_current_version(spark, root).drop("changed"), feed, root)
+    merges = spark.read.parquet(f"{root}/merges").orderBy("version").collect()
+    assert [(m.version, m.updated, m.inserted) for m in merges] == [(i, c["updated"], c["inserted"]) for i, c in ((1, counts), (2, again))]
     assert counts["updated"] + counts["inserted"] == first.filter("changed").count()
     assert again["inserted"] == 0
     cols = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]

@@ -25,6 +25,7 @@ JOBS = [
     (staff.staff_json_ingest, staff.STAFF_JSON_INGEST_SQL),
     (staff.staff_json_schema, staff.STAFF_JSON_SCHEMA_SQL),
     (staff.staff_upsert_merge, staff.STAFF_UPSERT_MERGE_SQL),
+    (staff.staff_change_history, staff.STAFF_CHANGE_HISTORY_SQL),
     (staff.staff_change_right, staff.STAFF_CHANGE_RIGHT_SQL),
     (staff.staff_change_reconcile, staff.STAFF_CHANGE_RECONCILE_SQL),
     (staff.department_cogroup, staff.DEPARTMENT_COGROUP_SQL),
@@ -51,6 +52,7 @@ JOBS = [
     (people.people_age_next_year, people.PEOPLE_AGE_NEXT_YEAR_SQL),
     (people.people_shortest_names, people.PEOPLE_SHORTEST_NAMES_SQL),
     (people.roster_csv_ingest, people.ROSTER_CSV_INGEST_SQL),
+    (people.people_roster_match, people.PEOPLE_ROSTER_MATCH_SQL),
     (users.user_color_counts, users.USER_COLOR_COUNTS_SQL),
     (users.user_color_export, users.USER_COLOR_EXPORT_SQL),
     (users.user_parquet_sql, users.USER_PARQUET_SQL_SQL),
@@ -74,6 +76,8 @@ JOBS = [
     (logs.log_latency_cast, logs.LOG_LATENCY_CAST_SQL),
     (logs.log_status_by_service, logs.LOG_STATUS_BY_SERVICE_SQL),
     (logs.log_error_share_by_agent, logs.LOG_ERROR_SHARE_BY_AGENT_SQL),
+    (logs.log_outage_periods, logs.LOG_OUTAGE_PERIODS_SQL),
+    (streams.stream_event_time_traffic, streams.STREAM_EVENT_TIME_TRAFFIC_SQL),
     (streams.stream_log_push_ingest, streams.STREAM_LOG_PUSH_INGEST_SQL),
     (streams.stream_log_level_batches, streams.STREAM_LOG_LEVEL_BATCHES_SQL),
     (streams.stream_log_pull_ingest, streams.STREAM_LOG_PULL_INGEST_SQL),

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregators import MEAN, TRUNCATING_MEAN_SQL, register_truncating_mean, truncating_mean
+from quarry.operators.aggregators import MEAN, mean_buffers, register_truncating_mean, truncating_mean
 from quarry.operators.batches import map_batches, scale_column, tag_partitions
 from quarry.operators.joins import cogroup, cross_product, equi_join, maybe_broadcast
 from quarry.operators.keyed import count_by_key, group_values, reduce_by_key
@@ -14,13 +14,14 @@ from quarry.operators.sampling import bernoulli_sample, key_hash_sample
 
 
 def test_reduce_group_count(spark):
-    pairs = spark.createDataFrame(
-        [("hadoop", 2), ("spark", 3), ("spark", 5), ("storm", 6), ("hadoop", 2)], "k string, v int"
-    )
-    assert {r.k: r.total for r in reduce_by_key(pairs, "k", "v").collect()} == {"hadoop": 4, "spark": 8, "storm": 6}
-    grouped = {r.k: r.values for r in group_values(pairs, "k", "v").collect()}
-    assert grouped == {"hadoop": [2, 2], "spark": [3, 5], "storm": [6]}
-    assert {r.k: r.n for r in count_by_key(pairs, "k").collect()} == {"hadoop": 2, "spark": 2, "storm": 1}
+    readings = [(f"gauge-{i % 4}", i * i % 11) for i in range(37)]
+    df = spark.createDataFrame(readings, "gauge string, level int").repartition(5)
+    levels = {}
+    for gauge, level in readings:
+        levels.setdefault(gauge, []).append(level)
+    assert {r.gauge: r.total for r in reduce_by_key(df, "gauge", "level").collect()} == {g: sum(x) for g, x in levels.items()}
+    assert {r.gauge: r.values for r in group_values(df, "gauge", "level").collect()} == {g: sorted(x) for g, x in levels.items()}
+    assert {r.gauge: r.n for r in count_by_key(df, "gauge").collect()} == {g: len(x) for g, x in levels.items()}
 
 
 def test_group_values_keeps_nulls(spark):
@@ -39,13 +40,20 @@ def test_join_null_keys(spark):
 
 
 def test_cogroup_three_inputs(spark):
-    a = spark.createDataFrame([(1, "a1"), (1, "a2"), (2, "a3"), (3, "a4")], "k int, v string")
-    b = spark.createDataFrame([(1, "b1"), (2, "b2"), (3, "b3")], "k int, v string")
-    c = spark.createDataFrame([(1, "c1"), (2, "c2"), (3, "c3"), (3, "c4"), (4, None)], "k int, v string")
-    out = cogroup({"a": a, "b": b, "c": c}, "k", {"a": "v", "b": "v", "c": "v"})
-    sizes = {r.k: (len(r.a), len(r.b), len(r.c)) for r in out.collect()}
-    assert sizes == {1: (2, 1, 1), 2: (1, 1, 1), 3: (1, 1, 2), 4: (0, 0, 1)}
-    assert [r.c for r in out.filter("k = 4").collect()] == [[None]]
+    bays = {"north": ["crate", "crate", None], None: ["loose"], "west": []}
+    vans = {"west": ["v9"], "north": []}
+    notes = {"east": ["wet", "cold", "dark", "wet"], None: ["lost", "late"]}
+    frames = [
+        spark.createDataFrame([(bay, x) for bay, xs in table.items() for x in xs], "bay string, item string")
+        for table in (bays, vans, notes)
+    ]
+    out = cogroup(dict(zip(("bays", "vans", "notes"), frames)), "bay", dict.fromkeys(("bays", "vans", "notes"), "item"))
+    assert {r.bay: (r.bays, r.vans, r.notes) for r in out.collect()} == {
+        "north": ([None, "crate", "crate"], [], []),
+        "west": ([], ["v9"], []),
+        "east": ([], [], ["cold", "dark", "wet", "wet"]),
+        None: (["loose"], [], ["late", "lost"]),
+    }
 
 
 def test_cogroup_is_one_shuffle(spark):
@@ -79,10 +87,10 @@ def test_sort_with_position_many_partitions(spark):
 
 
 def test_top_k_tie_break(spark):
-    df = spark.createDataFrame([("hadoop", 1), ("storm", 2), ("azkaban", 3), ("hive", 4), ("pig", 5)], "w string, id int")
-    got = top_k(df, [F.length("w"), F.col("id")], 3).collect()
-    assert [(r.pos, r.w) for r in got] == [(1, "pig"), (2, "hive"), (3, "storm")]
-    assert top_k(df, [F.col("id")], 10).count() == 5
+    df = spark.createDataFrame([(9, "kelp"), (4, "moss"), (7, "fern"), (1, "bracken"), (2, "lichen")], "shelf int, plant string")
+    got = top_k(df, [F.length("plant"), F.desc("shelf")], 4).collect()
+    assert [(r.pos, r.plant) for r in got] == [(1, "kelp"), (2, "fern"), (3, "moss"), (4, "lichen")]
+    assert top_k(df, [F.col("shelf")], 10).count() == 5
 
 
 def test_key_hash_sample_is_layout_independent(spark):
@@ -122,15 +130,13 @@ def test_mean_of_no_values_is_null(spark):
 
 def test_truncating_mean_sql(spark):
     df = spark.createDataFrame([(1.9,), (2.9,), (None,), (-1.5,)], "sal double").repartition(3)
-    df.createOrReplaceTempView("sal_view")
-    partial, merge = register_truncating_mean(spark)
-    out = spark.sql(TRUNCATING_MEAN_SQL.format(merge=merge, partial=partial, value="sal", view="sal_view", out="m"))
+    name = register_truncating_mean(spark)
+    mean_buffers(df, "sal").createOrReplaceTempView("sal_view")
+    out = spark.sql(f"SELECT {name}(sal) AS m FROM sal_view")
     assert out.first().m == pytest.approx((1 + 2 - 1) / 3)
     assert df.agg(truncating_mean("sal").alias("m")).first().m == pytest.approx(2 / 3)
-    empty = spark.createDataFrame([], "sal double")
-    empty.createOrReplaceTempView("empty_view")
-    out = spark.sql(TRUNCATING_MEAN_SQL.format(merge=merge, partial=partial, value="sal", view="empty_view", out="m"))
-    assert out.collect()[0].m is None
+    mean_buffers(df.where("sal > 100"), "sal").createOrReplaceTempView("empty_view")
+    assert spark.sql(f"SELECT {name}(sal) AS m FROM empty_view").collect()[0].m is None
 
 
 def test_map_batches_and_tags(spark):

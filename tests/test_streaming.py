@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import counters, streams
 from quarry.streaming.clients import FolderClient, export_partitions
+from quarry.streaming.intervals import complete_intervals, emitted_intervals, flush_intervals
 from quarry.streaming.run import LOG_EVENTS_SCHEMA, TEXT_LINES_SCHEMA, parquet_stream
 from quarry.streaming.sinks import read_batches, write_batch
 from quarry.streaming.words import interval_word_counts, word_state_fold
@@ -58,13 +59,64 @@ def test_python_fold_state_matches(spark, scratch):
     assert got == {"a": 2, "b": 2, "c": 1}
 
 
-def test_interval_counts_split_over_batches(spark, scratch):
+def interval_rows(spark, table):
+    return {((r.batch_start - T0).seconds, r.word): r.n for r in emitted_intervals(spark, table).collect()}
+
+
+def test_interval_is_stored_once_it_is_complete(spark, scratch):
     src, table, ckpt = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/ckpt"
+    run = lambda: streams.interval_counts_stream(source(spark, src), table, ckpt, delay_s=10)
     land(spark, src, "p0", text_rows([(0, "a b a"), (1, "x")]))
-    land(spark, src, "p1", text_rows([(2, "a"), (7, " ")]))
-    streams.interval_counts_stream(source(spark, src), table, ckpt)
-    got = {(r.batch_start, r.word): r.n for r in streams.read_interval_counts(spark, table).collect()}
-    assert got == {(T0, "a"): 3, (T0, "b"): 1, (T0, "x"): 1}
+    run()
+    assert interval_rows(spark, table) == {}
+    land(spark, src, "p1", text_rows([(2, "a"), (7, " "), (12, "c")]))
+    run()
+    assert interval_rows(spark, table) == {}  # newer lines may still bring words of the first interval
+    land(spark, src, "p2", text_rows([(16, "c")]))
+    run()
+    assert interval_rows(spark, table) == {(0, "a"): 3, (0, "b"): 1, (0, "x"): 1}
+    stored = spark.read.parquet(f"{table}/counts").where("complete = 'true'")
+    assert stored.groupBy("batch_start", "word").count().where("count > 1").isEmpty()
+
+
+def test_last_and_late_intervals_are_not_lost(spark, scratch):
+    src, table, ckpt = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/ckpt"
+    land(spark, src, "p0", text_rows([(0, "a"), (60, "b")]))
+    streams.interval_counts_stream(source(spark, src), table, ckpt, delay_s=10)
+    for _ in range(2):  # a repeated flush adds nothing
+        flush_intervals(spark, table)
+        assert interval_rows(spark, table) == {(0, "a"): 1, (60, "b"): 1}
+    land(spark, src, "p1", text_rows([(1, "a"), (61, "b")]))
+    streams.interval_counts_stream(source(spark, src), table, ckpt, delay_s=10)
+    flush_intervals(spark, table)
+    assert interval_rows(spark, table) == {(0, "a"): 2, (60, "b"): 2}
+
+
+def test_replayed_micro_batch_completes_the_same_intervals(spark, scratch):
+    sink = complete_intervals(f"{scratch}/counts", delay_s=10)
+    batches = [spark.createDataFrame(text_rows(r), TEXT_LINES_SCHEMA) for r in ([(0, "a")], [(1, "a"), (30, "b")])]
+    for i in (0, 1, 1):
+        sink(batches[i], i)
+    assert interval_rows(spark, f"{scratch}/counts") == {(0, "a"): 2}
+
+
+def test_event_traffic_in_any_order_and_across_restarts(spark, scratch):
+    def event(eid, minute, arrived, service="web"):
+        body = bytearray(f"t INFO {service} r GET / 200 5ms".encode())
+        stamp = [] if minute is None else [("timestamp", str(minute * 60_000))]
+        return (eid, "agent", T0 + dt.timedelta(minutes=arrived), stamp, body)
+
+    events = [event(1, 0, 0), event(2, 4, 1), event(1, 0, 9), event(3, 5, 2), event(4, 1, 600), event(5, None, 3), event(6, -1, 3, "db"), event(4, 1, 601)]
+    want = {(0, "web"): 3, (5, "web"): 1, (None, "web"): 1, (-5, "db"): 1}
+    epoch = dt.datetime(1970, 1, 1)
+    for name, parts in (("a", [events]), ("b", [events[4:], events[:4]]), ("c", [[e] for e in reversed(events)])):
+        src, table = f"{scratch}/{name}/src", f"{scratch}/{name}/counts"
+        for i, part in enumerate(parts):
+            land(spark, src, f"p{i}", part, LOG_EVENTS_SCHEMA)
+            if i % 3 == 0 or i == len(parts) - 1:  # stop and go on from the checkpoint
+                streams.event_traffic_stream(parquet_stream(spark, f"{src}/*/*.parquet", LOG_EVENTS_SCHEMA, 1, src), table, f"{scratch}/{name}/c")
+        rows = streams.read_event_traffic(spark, table).collect()
+        assert {(r.window_start and (r.window_start - epoch).total_seconds() // 60, r.service): r.n_events for r in rows} == want
 
 
 def test_replayed_batch_replaces_its_counts(spark, scratch):
@@ -95,6 +147,15 @@ def test_counter_batches_latest_send_and_idempotent(spark, scratch):
     assert {r.key: r.n for r in counters.counter_totals(spark, table).collect()} == first
 
 
+def test_older_send_applied_later_changes_nothing(spark, scratch):
+    table, t = f"{scratch}/counter", dt.datetime(2026, 3, 2)
+    for second, rows in ((5, [("a", 2), ("b", 3)]), (1, [("a", 9)]), (5, [("a", 2), ("b", 3)]), (7, [("b", 4)])):
+        sent = [(3, key, n, t + dt.timedelta(seconds=second)) for key, n in rows]
+        counters.apply_counter_batches(spark.createDataFrame(sent, "batch_id bigint, key string, n bigint, sent_at timestamp_ntz"), table)
+        want = {"b": 4} if second == 7 else {"a": 2, "b": 3}
+        assert {r.key: r.n for r in counters.counter_totals(spark, table).collect()} == want
+
+
 class FailingClient:
     """Client that fails on its second record and records that it was closed."""
 

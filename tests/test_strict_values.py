@@ -18,7 +18,7 @@ def numbered(spark, lines):
 def test_only_lines_with_one_json_object_count(spark):
     lines = [
         '{"EMPNO":1}', "{'EMPNO':2}", '{"EMPNO":3} trailing', '{"EMPNO":4}{"EMPNO":5}', '{"EMPNO":6},0', '{"EMPNO":7},{}',
-        '{"EMPNO":8}] {"a":1}', "[1]", "", '  {"EMPNO":9}  ', '{"EMPNO":',
+        '{"EMPNO":8}] {"a":1}', '{"EMPNO":5},0]', '{"EMPNO":5},0] more', '{"EMPNO":5}}', '{"EMPNO":5}]', "[1]", "", '  {"EMPNO":9}  ', '{"EMPNO":',
     ]
     df = numbered(spark, lines)
     assert [r.empno for r in parse_employee_changes(df).rows.orderBy("line_no").collect()] == [1, 9]
@@ -42,6 +42,12 @@ def test_latency_followed_by_a_line_break_is_not_a_number(spark, monkeypatch):
     assert {r.event_id: r.latency_ms for r in logs.log_latency_cast(spark, "").collect()} == {1: 17, 2: None, 3: None, 4: None}
 
 
+def test_event_time_followed_by_a_line_break_is_unknown(spark):
+    headers = [[("timestamp", t)] for t in ("12", "12\n", "-7", "n/a", "")] + [[], None]
+    df = spark.createDataFrame(list(enumerate(headers)), "i int, headers array<struct<key:string,value:string>>")
+    assert [r.ms for r in df.select(logs.event_time_ms().alias("ms")).collect()] == [12, None, -7, None, None, None, None]
+
+
 def test_aggregate_keys_in_any_order_and_large_with_nulls(spark):
     big = 9007199254740992
     rows = [("a", big, 1.0), ("a", big + 1, 3.0), ("b", None, 5.0), ("b", None, 7.0)]
