@@ -67,7 +67,16 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    written.own_folder = path
+    return written
+
+
+def release(*written: DataFrame) -> None:
+    """Delete what :func:`materialize` wrote for these tables; nothing may read them any more."""
+    for df in written:
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(df.own_folder)
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize_counting(df: DataFrame, job: str, condition: Column) -> tuple[DataFrame, int]:
