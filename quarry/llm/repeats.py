@@ -4,8 +4,11 @@ Sorting every suffix of a large corpus would move each byte many times.  Instead
 window of ``length`` bytes names its anchor, the smallest of its short hashes, so equal
 windows have equal anchors wherever they stand.  Neighbouring windows with one anchor form
 a piece.  A piece that occurs twice as a whole is repeated; an anchor with a single piece
-that occurs once is not.  Only pieces that share an anchor but differ, as at the edges of
-copied passages, go to shards by anchor, where a suffix array settles every window.
+that occurs once is not.  Pieces that share an anchor but differ, as at the edges of copied
+passages, are cut down to what they can have in common: windows are dealt into classes by
+where they hold their anchor, and all windows of a class contain one long stretch around
+it.  What agrees on that stretch goes to a shard, where a suffix array settles every window.
+Groups too large for a shard are cut down again by longer stretches, at last by whole windows.
 """
 
 from __future__ import annotations
@@ -18,23 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import slices
-from quarry.llm.suffixes import permuted_prefixes, prefix_hashes, stretch_hashes, suffix_array
-from quarry.session import materialize, ship_package
+from quarry.llm.suffixes import FACTOR, permuted_prefixes, prefix_hashes, stretch_hashes, suffix_array
+from quarry.session import materialize, release, ship_package
 from quarry.sources.tables import read_table
 
 LENGTH = 200  # bytes
 ANCHOR = 32  # bytes of a short hash
 
-# Differing pieces of one anchor that a shard takes; beyond it, windows are counted by hash.
-MAX_PIECES = 2_000
+# Differing pieces that a shard takes at once; larger groups are divided further.
+MEMBERS = 1_000
 SHARD_BYTES = 1 << 20
 
-
-def _bodies(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a binary column, one after the other, and where each value starts."""
-    values = batch.column(batch.schema.get_field_index(column)).to_pylist()
-    starts = np.cumsum([0, *map(len, values)])
-    return np.frombuffer(b"".join(values), np.uint8), starts
+# Windows of one text that are looked at together; longer texts are taken in overlapping parts.
+PART = 1 << 20
 
 
 def pieces_of(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -77,25 +76,31 @@ def repeated_windows(bodies: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(again[a : b - 1]) for a, b in zip(starts, starts[1:])]
 
 
-def may_repeat(bodies: list[bytes], anchors: list[int], length: int) -> np.ndarray:
-    """Which pieces can share a window with another piece of the same anchor.
+def stretches_of(bodies: list[bytes], anchors: np.ndarray, length: int, step: int) -> tuple[np.ndarray, ...]:
+    """Cut pieces into classes of ``step`` neighbouring windows that can equal those of other pieces.
 
-    A shared window holds the anchor, and so at least half of its other bytes lie on one
-    side: the pieces then agree on that many bytes before or after their anchors.
+    Equal windows hold their anchor at the same place, so they fall into the same class, and
+    the stretch that all windows of the class contain is equal too.  Returns, for each class of
+    each piece, a hash of anchor, class and stretch, a hash of all its bytes, the piece, and
+    the first and last window.
     """
-    half = (length - ANCHOR + 1) // 2
     starts = np.cumsum([0, *map(len, bodies)])
     sums = prefix_hashes(np.frombuffer(b"".join(bodies), np.uint8))
     of = np.repeat(np.arange(len(bodies)), np.diff(starts))[: starts[-1] - ANCHOR + 1]
-    hit = stretch_hashes(sums, np.arange(len(of)), ANCHOR).view(np.int64) == np.array(anchors, np.int64)[of]
-    which, first = np.unique(of[hit], return_index=True)
-    at = np.flatnonzero(hit)[first]
-    out = np.zeros(len(bodies), bool)
-    for begin, fits in ((at - half, at - half >= starts[which]), (at + ANCHOR, at + ANCHOR + half <= starts[which + 1])):
-        side = stretch_hashes(sums, begin[fits], half) ^ np.array(anchors, np.int64)[which[fits]].view(np.uint64)
-        _, kind, count = np.unique(side, return_inverse=True, return_counts=True)
-        out[which[fits][count[kind] > 1]] = True
-    return out
+    hit = np.flatnonzero(stretch_hashes(sums, np.arange(len(of)), ANCHOR).view(np.int64) == anchors[of])
+    piece, first = np.unique(of[hit], return_index=True)
+    at = hit[first]
+    found = []
+    for least in range(0, length - ANCHOR + 1, step):  # bytes of a window before its anchor
+        low = np.maximum(starts[piece], at - least - step + 1)
+        high = np.minimum(starts[piece + 1] - length, at - least)
+        has = np.flatnonzero(low <= high)
+        low, high, which = low[has], high[has], piece[has]
+        stretch = stretch_hashes(sums, at[has] - least, length - step + 1)
+        group = stretch ^ anchors[which].view(np.uint64) ^ np.uint64(least * FACTOR % 2**64)
+        whole = stretch_hashes(sums, low, high - low + length) + (at[has] - low).astype(np.uint64)
+        found.append((group.view(np.int64), whole.view(np.int64), which, low - starts[which], high - starts[which]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _runs(at: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -104,47 +109,77 @@ def _runs(at: np.ndarray) -> Iterator[tuple[int, int]]:
         yield int(run[0]), int(run[-1])
 
 
-def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Ranges ``begin`` to ``end`` (exclusive) of ``body``, by ``row``, that repeated strings cover.
+def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The batch's bodies in lists of bounded size: row, position and bytes of each part.
 
-    ``rows`` has a unique ``row`` and a binary ``body`` and can be read again with the same content.
+    Parts of a long body overlap, so that each window lies in exactly one.
+    """
+    rows, begins, bodies, size = [], [], [], 0
+    for i, body in enumerate(batch.column(batch.schema.get_field_index("body")).to_pylist()):
+        for at in range(0, len(body) - length + 1, PART):
+            rows.append(i)
+            begins.append(at)
+            bodies.append(body[at : at + PART + length - 1])
+            size += len(bodies[-1])
+            if size >= PART:
+                yield np.array(rows), np.array(begins), bodies
+                rows, begins, bodies, size = [], [], [], 0
+    if rows:
+        yield np.array(rows), np.array(begins), bodies
+
+
+def _sift(rows: DataFrame, pieces: DataFrame, length: int, used: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Settle pieces that occur as a whole more than once, and cut out those that may repeat in part.
+
+    ``pieces`` has ``row``, ``group`` (only pieces of one group can share a window), ``piece`` (a hash of its
+    bytes), ``first`` and ``last`` (windows).  Returns ranges of ``row`` that are repeated, and one text
+    of each kind of piece in groups of several kinds, with ``id``, ``row``, ``first``, ``group``, ``kinds`` and
+    ``body``.  Tables written on the way are added to ``used``.
     """
-    ship_package(rows.sparkSession)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "body"):
-            anchor, piece, doc, first, last = pieces_of(*_bodies(batch, "body"), length)
-            columns = [batch.column(0).take(pa.array(doc)), *map(pa.array, (anchor, piece, first, last))]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "anchor", "piece", "first", "last"])
-
-    pieces = materialize(
-        rows.select("row", "body").mapInArrow(find, "row long, anchor long, piece long, first long, last long"), "repeats"
-    )
-    # Most anchors stand once; only the others go on.
-    shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high"))
-    shared = shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
-    # Written first, so that the join can split the rows of a very frequent anchor.
-    common = materialize(pieces.join(materialize(shared, "repeats"), "anchor"), "repeats")
+    def written(df: DataFrame) -> DataFrame:
+        used.append(materialize(df, "repeats"))
+        return used[-1]
+
+    pieces = written(pieces)
+    # Most groups have one piece; only the others go on.
+    shared = pieces.groupBy("group").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high"))
+    shared = shared.where("n > 1").select("group", (F.col("low") != F.col("high")).alias("differ"))
+    # Written first, so that the join can split the rows of a very frequent group.
+    common = written(pieces.join(written(shared), "group"))
     differing = common.where("differ")
-    kinds = differing.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
-    kinds = materialize(kinds, "repeats")
-    whole = differing.join(kinds.where("n > 1").select("anchor", "piece"), ["anchor", "piece"]).select(*pieces.columns)
+    kinds = differing.groupBy("group", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
+    kinds = written(kinds)
+    whole = differing.join(kinds.where("n > 1").select("group", "piece"), ["group", "piece"]).select(*pieces.columns)
     whole = whole.unionByName(common.where("not differ").select(*pieces.columns))
     spans = whole.select("row", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    wanted = kinds.join(several, "anchor").select("at.*", "anchor", "n", "kinds")
-    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "n", "kinds", "first", "last")).alias("list"))
+    several = kinds.groupBy("group").agg(F.count("*").alias("kinds"))
+    wanted = kinds.join(several, "group").select("at.*", "group", "kinds")
+    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("group", "kinds", "first", "last")).alias("list"))
     cut = lambda x: x.withField("body", F.substring(F.col("body"), x["first"].cast("int") + 1, (x["last"] - x["first"]).cast("int") + length))
     texts = rows.join(by_row, "row").select("row", F.explode(F.transform("list", cut)).alias("p")).select("row", "p.*")
-    texts = materialize(texts, "repeats")
+    return spans, written(texts.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _settled(texts: DataFrame, length: int) -> DataFrame:
+    """Ranges of ``row`` that repeat among the texts of one group, by suffix arrays over shards."""
+
+    def solve(block: list[dict]) -> pa.RecordBatch:
+        found = [
+            (r["row"], r["first"] + a, r["first"] + b + length)
+            for r, at in zip(block, repeated_windows([r["body"] for r in block], length))
+            for a, b in _runs(at)
+        ]
+        columns = zip(*found) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "begin", "end"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[dict] = []
         size = 0
         for batch in batches:
             for r in batch.to_pylist():
-                if size >= SHARD_BYTES and r["anchor"] != block[-1]["anchor"]:
+                if size >= SHARD_BYTES and r["group"] != block[-1]["group"]:
                     yield solve(block)
                     block, size = [], 0
                 block.append(r)
@@ -152,38 +187,55 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
         if block:
             yield solve(block)
 
-    def solve(block: list[dict]) -> pa.RecordBatch:
-        likely = may_repeat([r["body"] for r in block], [r["anchor"] for r in block], length)
-        block = [r for r, wanted in zip(block, likely) if wanted]
-        found = [
-            (r["row"], r["first"] + a, r["first"] + b + length)
-            for r, at in zip(block, repeated_windows([r["body"] for r in block], length) if block else ())
-            if r["n"] == 1
-            for a, b in _runs(at)
-        ]
-        columns = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "begin", "end"])
+    shards = texts.select("row", "first", "group", "body").repartition("group").sortWithinPartitions("group")
+    return shards.mapInArrow(settle, "row long, begin long, end long")
 
-    few = texts.where(F.col("kinds") <= MAX_PIECES).repartition("anchor").sortWithinPartitions("anchor")
-    settled = few.mapInArrow(settle, "row long, begin long, end long")
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Ranges ``begin`` to ``end`` (exclusive) of ``body``, by ``row``, that repeated strings cover.
+
+    ``rows`` has a unique ``row`` and a binary ``body`` and can be read again with the same content.
+    """
+    ship_package(rows.sparkSession)
+    schema = "row long, group long, piece long, first long, last long"
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
-            text, starts = _bodies(batch, "body")
-            count = np.maximum(np.diff(starts) - length + 1, 0)
-            inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            hashes = stretch_hashes(prefix_hashes(text), inside + np.repeat(starts[:-1], count), length)
-            which = pa.array(np.repeat(np.arange(len(count)), count))
-            begin = np.repeat(batch.column(1).to_numpy(), count) + inside
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(which), pa.array(begin), pa.array(hashes.view(np.int64))], names=["row", "begin", "hash"]
-            )
-
-    many = texts.where(F.col("kinds") > MAX_PIECES).select("row", "first", "body")
-    windows = many.mapInArrow(explode, "row long, begin long, hash long")
-    again = windows.groupBy("hash").count().where("count > 1").select("hash")
-    counted = windows.join(again, "hash").select("row", "begin", (F.col("begin") + length).alias("end"))
-    return spans.unionByName(settled).unionByName(counted)
+            for row, begin, bodies in _parts(batch, length):
+                starts = np.cumsum([0, *map(len, bodies)])
+                anchor, piece, part, first, last = pieces_of(np.frombuffer(b"".join(bodies), np.uint8), starts, length)
+                columns = [anchor, piece, first + begin[part], last + begin[part]]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[part])), *map(pa.array, columns)], names=names)
+
+    def divide(step: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "body"):
+                group, piece, text, first, last = stretches_of(batch.column(2).to_pylist(), batch.column(1).to_numpy(), length, step)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), *map(pa.array, (group, piece, first, last))], names=names)
+
+        return run
+
+    used: list[DataFrame] = []
+    spans, texts = _sift(rows, rows.select("row", "body").mapInArrow(find, schema), length, used)
+    origin = texts.select("id", F.col("row").alias("of"), F.col("first").alias("base"))
+    anchored = texts.withColumn("anchor", F.col("group"))
+    for step in sorted({max(1, length // 5), max(1, length // 25), 1}, reverse=True):
+        bodies = anchored.select(F.col("id").alias("row"), "anchor", "body")
+        whole, texts = _sift(bodies, bodies.mapInArrow(divide(step), schema), length, used)
+        found = whole.unionByName(_settled(texts.where(F.col("kinds") <= MEMBERS), length))
+        placed = found.join(origin, F.col("row") == F.col("id"))
+        spans = spans.unionByName(placed.select(F.col("of").alias("row"), (F.col("begin") + F.col("base")).alias("begin"), (F.col("end") + F.col("base")).alias("end")))
+        large = texts.where(F.col("kinds") > MEMBERS)
+        if large.isEmpty():
+            break
+        parents = anchored.select(F.col("id").alias("parent"), "anchor")
+        above = origin.select(F.col("id").alias("parent"), "of", "base")
+        anchored = large.join(parents, F.col("row") == F.col("parent")).select("id", "anchor", "body")
+        origin = large.join(above, F.col("row") == F.col("parent")).select("id", "of", (F.col("base") + F.col("first")).alias("base"))
+    spans = materialize(spans, "repeats")
+    release(*used)
+    return spans
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:

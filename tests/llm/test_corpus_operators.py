@@ -213,9 +213,10 @@ def test_suffix_array_and_prefixes():
             assert shared[at] == min(20, len(os.path.commonprefix([a, b])))
 
 
-@pytest.mark.parametrize("most", [2000, 1])
-def test_repeats_equal_brute_force(spark, monkeypatch, most):
-    monkeypatch.setattr(repeats, "MAX_PIECES", most)
+@pytest.mark.parametrize("members,part", [(1000, 1 << 20), (1, 64)])
+def test_repeats_equal_brute_force(spark, monkeypatch, members, part):
+    monkeypatch.setattr(repeats, "MEMBERS", members)
+    monkeypatch.setattr(repeats, "PART", part)
     rng = random.Random(5)
     text = lambda n: "".join(rng.choices("abcdé \n", k=n))
     shared = [text(150), text(90)]
@@ -234,6 +235,25 @@ def test_repeats_equal_brute_force(spark, monkeypatch, most):
         assert bytes(got[i].kept) == bytes(c for k, c in enumerate(b) if k not in gone)
 
 
+def test_a_line_in_thousands_of_different_texts_is_removed(spark):
+    rng = random.Random(9)
+    line = "".join(rng.choices("abcdefgh ", k=230))
+    before, after = ("".join(rng.choices("abcdefgh ", k=400_000)) for _ in range(2))
+    texts = [before[i * 100 : i * 100 + 100] + line + after[i * 100 : i * 100 + 100] for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    alike = lambda a, b: len(os.path.commonprefix([a, b]))
+    got = repeats.remove_repeats(docs).collect()
+    left, right = Counter(t[99] for t in texts), Counter(t[330] for t in texts)
+    assert len(left) > 1 < len(right) and len(got) == 3000
+    ends, heads = sorted(t[:100][::-1] for t in texts), sorted(t[330:] for t in texts)
+    for r in got:
+        text = texts[r.doc_id]
+        i, j = ends.index(text[:100][::-1]), heads.index(text[330:])
+        reach = max(alike(ends[i], ends[k]) for k in (i - 1, i + 1) if 0 <= k < 3000)
+        reach += max(alike(heads[j], heads[k]) for k in (j - 1, j + 1) if 0 <= k < 3000)
+        assert r.n_removed == 230 + reach and r.n_spans == 1
+
+
 def test_benchmark_items_are_found(spark, sf001):
     items = [r.text for r in spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy("item_id").collect()]
     clean = " ".join(f"w{i}" for i in range(400))
