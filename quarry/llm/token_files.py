@@ -1,9 +1,10 @@
 """Token ids of a corpus as Arrow files of equal-length sequences.
 
 Each task writes the token stream of its range of documents to one Arrow IPC file.  Its
-record batches hold two fixed-size-list columns, ``ids`` (unsigned 32-bit) and ``mask``
-(1 for ids of the stream, 0 for padding after its end), so a memory-mapped reader gets
-any sequence as a NumPy view without copying or decoding.
+record batches hold two fixed-size-list columns: ``ids``, 16 bits wide where the vocabulary
+allows it and else 32, and ``mask``, a bit for each id (1 for ids of the stream, 0 for padding
+after its end).  A memory-mapped reader gets any sequence and its mask as NumPy views,
+without copying or decoding.
 """
 
 from __future__ import annotations
@@ -51,14 +52,15 @@ def library_values(tokenizer: str) -> PieceValues:
 
 
 class SequenceWriter:
-    """Writes a stream of ids to one Arrow file, cut into sequences of ``length``."""
+    """Writes a stream of ids below ``size`` to one Arrow file, cut into sequences of ``length``."""
 
-    def __init__(self, path: str, length: int):
+    def __init__(self, path: str, length: int, size: int):
         self.length, self.written = length, 0
         self._waiting: list[np.ndarray] = []
         self._ready = 0
-        item = lambda kind: pa.list_(pa.field("item", kind, nullable=False), length)
-        schema = pa.schema([pa.field("ids", item(pa.uint32())), pa.field("mask", item(pa.uint8()))])
+        item = lambda kind, n: pa.list_(pa.field("item", kind, nullable=False), n)
+        self._kind = np.uint16 if size <= 1 << 16 else np.uint32
+        schema = pa.schema([pa.field("ids", item(pa.from_numpy_dtype(self._kind), length)), pa.field("mask", item(pa.uint8(), -(-length // 8)))])
         system, inner = fs.FileSystem.from_uri(path)
         system.create_dir(os.path.dirname(inner), recursive=True)
         self._sink = system.open_output_stream(inner)
@@ -68,7 +70,7 @@ class SequenceWriter:
     def add(self, ids: np.ndarray) -> int:
         """Append ids to the stream; returns the position of the first."""
         at = self.written
-        self._waiting.append(ids)
+        self._waiting.append(ids.astype(self._kind, copy=False))
         self.written += len(ids)
         self._ready += len(ids)
         if self._ready >= (size := self.length * SEQUENCES_PER_BATCH):
@@ -80,8 +82,8 @@ class SequenceWriter:
         return at
 
     def _put(self, ids: np.ndarray, used: int) -> None:
-        mask = (np.arange(len(ids)) < used).astype(np.uint8)
-        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), type=f.type) for x, f in zip((ids, mask), self._schema)]
+        mask = np.packbits((np.arange(len(ids)) < used).reshape(-1, self.length), axis=1, bitorder="little")
+        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), type=f.type) for x, f in zip((ids, mask), self._schema)]
         self._file.write_batch(pa.RecordBatch.from_arrays(arrays, schema=self._schema))
 
     def close(self) -> None:
@@ -108,10 +110,14 @@ class SequenceReader:
         return self._last[1]
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of the i-th sequence, as views of the mapped file."""
+        """Ids and mask of the i-th sequence, as views of the mapped file.
+
+        The mask's bits start with the lowest of each byte, as ``np.unpackbits`` with
+        ``bitorder="little"`` reads them.
+        """
         k, row = divmod(i, SEQUENCES_PER_BATCH)
-        at = slice(row * self.length, (row + 1) * self.length)
-        return tuple(c.flatten().to_numpy(zero_copy_only=True)[at] for c in self._batch(k).columns)
+        lists = ((c.flatten().to_numpy(zero_copy_only=True), c.type.list_size) for c in self._batch(k).columns)
+        return tuple(values[row * n : (row + 1) * n] for values, n in lists)
 
     def stretch(self, first: int, n: int) -> Iterator[np.ndarray]:
         """The ids at ``first`` to ``first + n - 1`` of the stream, as one view for each batch they lie in."""
@@ -145,7 +151,9 @@ def write_token_files(
     ship_package(spark)
     folder = qualified_path(spark, folder)
     with open(tokenizer, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        definition = file.read()
+    shared = spark.sparkContext.broadcast(definition)
+    size = max(end_id, *token_bytes(json.loads(definition))) + 1
     end = np.array([end_id], dtype="<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +161,7 @@ def write_token_files(
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in slices(batches):
             if writer is None:
-                writer = SequenceWriter(path, length)
+                writer = SequenceWriter(path, length, size)
                 values = library_values(shared.value)
             ids = [np.frombuffer(b"".join(v), dtype="<u4") for v in values.of(texts_of(batch))]
             sizes = [len(x) + 1 for x in ids]

@@ -73,7 +73,23 @@ def test_token_files_hold_the_stream_in_order(odd_docs, tokenizer, scratch):
         assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         at += len(ids)
     ids, mask = token_files.SequenceReader(rows[0].file).sequence(0)
-    assert len(ids) == len(mask) == 16 and not ids.flags.owndata
+    assert len(ids) == 16 and np.unpackbits(mask, count=16, bitorder="little").tolist() == [1] * 16
+    assert not ids.flags.owndata and not mask.flags.owndata
+
+
+@pytest.mark.parametrize("size,kind", [(1 << 16, np.uint16), ((1 << 16) + 1, np.uint32)])
+def test_sequences_and_masks_at_the_end_of_a_stream(scratch, size, kind):
+    stream = np.random.default_rng(1).integers(0, size, 12 * token_files.SEQUENCES_PER_BATCH + 5).astype(np.uint32)
+    stream[3] = size - 1
+    writer = token_files.SequenceWriter(f"file://{scratch}/x.arrow", 12, size)
+    for part in np.split(stream, [7, 7, 5000]):
+        writer.add(part)
+    writer.close()
+    reader = token_files.SequenceReader(f"file://{scratch}/x.arrow")
+    assert np.concatenate(list(reader.stretch(2, len(stream) - 2))).tolist() == stream[2:].tolist()
+    ids, mask = reader.sequence(token_files.SEQUENCES_PER_BATCH)
+    assert ids.dtype == kind and ids.tolist() == [*stream[-5:], *[0] * 7]
+    assert np.unpackbits(mask, count=12, bitorder="little").tolist() == [1] * 5 + [0] * 7
 
 
 def test_token_counts_equal_greedy_matching(spark, odd_docs):
