@@ -19,9 +19,10 @@ from quarry.llm.pieces import slices, texts_of
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
-# Labelled text that is learned from: for each language, the start of so many documents.
+# Labelled text that is learned from: for each language, so many whole documents, which are
+# those of at most SAMPLE_CHARACTERS as long as there are enough, and then the shortest others.
 SAMPLE_DOCUMENTS = 64
-SAMPLE_CHARACTERS = 320
+SAMPLE_CHARACTERS = 640
 ALL_SAMPLE_DOCUMENTS = 12_800  # of all languages together, which share them evenly
 
 # A phrase also ends after this many characters of a text, so that blocks are read side by side.
@@ -130,14 +131,14 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from a bounded sample: SAMPLE_DOCUMENTS documents of each language, chosen by a hash of their text.
+    """Learn from a bounded sample: SAMPLE_DOCUMENTS short documents of each language, chosen by a hash of their text.
 
     With so many languages that this exceeds ALL_SAMPLE_DOCUMENTS, each has fewer documents, but at least one.
     """
     rows = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    start = F.substring("text", 1, SAMPLE_CHARACTERS)
-    usable = rows.where("lang is not null and text is not null").select("lang", start.alias("text"))
+    size = F.greatest(F.char_length("text"), F.lit(SAMPLE_CHARACTERS))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(size, F.xxhash64("text"), "text"))
+    usable = rows.where("lang is not null and text is not null")
     sample = usable.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
     most = max(ALL_SAMPLE_DOCUMENTS, rows.select("lang").distinct().count())
     texts: dict[str, list[str]] = {}
@@ -151,7 +152,8 @@ def identify_languages(
 ) -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` of every row.
 
-    The score is the probability that the phrase counts give the language.  A text that
+    Texts are read whole, whatever their length.  The score is the probability that the phrase
+    counts give the language.  A text that
     is NULL or has no letter, or a model without languages, gives ``und`` and 0.  Ties go to
     the first language in alphabetical order; repeated rows are judged alike.
     """

@@ -167,7 +167,7 @@ def describe(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("*", F.explode(F.array(found)).alias("_found")).select(*docs.columns, "_found.*")
 
 
-def language_references(described: DataFrame, lang: str = "lang") -> list[dict[str, list[float]]]:
+def language_references(described: DataFrame, lang: str = "lang") -> dict[str, dict[str, list[float]]]:
     """Mean histograms of each language of COMMON_WORDS over all its described documents.
 
     One aggregation over the whole table; only two short arrays a language reach the
@@ -176,20 +176,21 @@ def language_references(described: DataFrame, lang: str = "lang") -> list[dict[s
     known = F.col(f"`{lang}`")
     sizes = {"_classes": len(CLASSES) + 1, "_text.words": len(WORDS) + 1}
     sums = [F.sum(F.col(name)[i]).alias(f"{name[-5:]}_{i}") for name, n in sizes.items() for i in range(n)]
-    out = []
-    for row in described.where(known.isin(list(COMMON_WORDS))).groupBy(known).agg(*sums).collect():
+    out = {}
+    for row in described.where(known.isin(list(COMMON_WORDS))).groupBy(known.alias("_of")).agg(*sums).collect():
         parts = {name: [row[f"{name[-5:]}_{i}"] or 0.0 for i in range(n)] for name, n in sizes.items()}
         if all(sum(p) > 0 for p in parts.values()):
-            out.append({name: [x / sum(p) for x in p] for name, p in parts.items()})
+            out[row["_of"]] = {name: [x / sum(p) for x in p] for name, p in parts.items()}
     return out
 
 
-def judge_quality(described: DataFrame, references: list[dict[str, list[float]]]) -> DataFrame:
+def judge_quality(described: DataFrame, references: dict[str, dict[str, list[float]]], lang: str = "lang") -> DataFrame:
     """Turn the columns of :func:`describe` into counts, distances, ``base_failed`` and ``kept``.
 
     ``class_distance`` and ``word_distance`` are those to the nearest reference, NULL
     where the text is too short to compare or no reference exists; a NULL distance never
-    rejects.  A text fails the base rules with fewer than MIN_WORDS words or more than
+    rejects.  Common words are compared only in documents labelled with a language that has a
+    reference: good prose in any other language has none of these words.  A text fails the base rules with fewer than MIN_WORDS words or more than
     half of its words in repeated windows, so NULL and empty texts fail.  Repeated rows
     are judged alike; input columns named like a result are replaced.
     """
@@ -197,15 +198,16 @@ def judge_quality(described: DataFrame, references: list[dict[str, list[float]]]
     def nearest(name: str, amount: Column, least: int) -> Column:
         if not references:
             return F.lit(None).cast("double")
-        distances = F.array_min(F.array(*(js_distance(F.col(name), r[name]) for r in references)))
+        distances = F.array_min(F.array(*(js_distance(F.col(name), r[name]) for r in references.values())))
         return F.when(amount >= least, distances)
 
+    covered = F.coalesce(F.col(f"`{lang}`").isin(list(references)), F.lit(False))
     of_class = {name: F.col("_classes")[i] for i, name in enumerate(CLASSES)}
     letters = of_class["lower"] + of_class["upper"]
     rows = described.withColumns(
         {
             "class_distance": nearest("_classes", letters, MIN_LETTERS),
-            "word_distance": nearest("_text.words", F.col("_text.n_words"), MIN_COMPARED_WORDS),
+            "word_distance": F.when(covered, nearest("_text.words", F.col("_text.n_words"), MIN_COMPARED_WORDS)),
         }
     )
     most = F.when(F.col("_text.n_words") >= LONG_WORDS, MAX_WORD_DISTANCE).otherwise(MAX_SHORT_WORD_DISTANCE)

@@ -23,7 +23,6 @@ from quarry.sources.tables import read_table
 
 # The sample that voters and classifier are fitted on.
 SAMPLE_ROWS = 6_000
-SAMPLE_CHARACTERS = 20_000
 
 MAX_VOTERS = 400
 MIN_VOTES = 4  # toxic texts that a voter must have voted for
@@ -136,20 +135,27 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> ToxicityModel:
-    """Fit on at most SAMPLE_ROWS labelled documents, chosen by a hash of their id."""
+    """Fit on at most SAMPLE_ROWS labelled documents, chosen by a hash of their id.
+
+    Only the different words of each whole text are gathered.
+    """
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
         .where("id is not null and toxic is not null")
         .orderBy(F.xxhash64("id"), "id")
         .limit(SAMPLE_ROWS)
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").limit(SAMPLE_ROWS).collect()
+    texts = docs.select(F.col(id_col).alias("id"), "text").join(F.broadcast(chosen), "id")
+    words = F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ")
+    rows = texts.select("id", "toxic", words.alias("text")).orderBy("id", "text").limit(SAMPLE_ROWS).collect()
     return fit_toxicity([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``score`` and ``predicted`` of every row; NULL counts as an empty text."""
+    """``id_col``, ``score`` and ``predicted`` of every row; NULL counts as an empty text.
+
+    Texts are read whole, repeated rows are scored alike, and other columns are ignored.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)

@@ -19,6 +19,7 @@ from quarry.llm import (
     toxicity, url_rules,
 )
 from quarry.llm.components import connected_components
+from quarry.session import materialize
 
 # Made-up texts with the oddities that real corpora have.
 ODD = [
@@ -152,7 +153,7 @@ def test_quality_counts_equal_plain_python(spark, odd_docs):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered), failed
         )
         assert not (failed and r.kept)
-    assert quality.language_references(described.limit(0)) == []
+    assert quality.language_references(described.limit(0)) == {}
 
 
 def test_common_words_count_in_any_case_and_with_punctuation(spark):
@@ -163,16 +164,20 @@ def test_common_words_count_in_any_case_and_with_punctuation(spark):
 
 def test_texts_without_common_words_are_rejected(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
-    described = quality.describe(docs).localCheckpoint()
+    described = materialize(quality.describe(docs), "test_quality")
     references = quality.language_references(described)
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1").select("doc_id")
-    clean = quality.judge_quality(described, references).where("not base_failed").join(labels, "doc_id").localCheckpoint()
+    clean = materialize(quality.judge_quality(described, references).where("not base_failed").join(labels, "doc_id"), "test_quality")
     assert clean.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
     # Made up for the test: the same texts with a word that no language has for each common one.
     common = rf"(?i)(?<![\p{{L}}])({'|'.join(quality.WORDS)})(?![\p{{L}}])"
     swapped = clean.select("doc_id", F.regexp_replace("text", common, "thanon").alias("text"), "lang")
     judged = quality.judge_quality(quality.describe(swapped), references)
     assert judged.where("kept").count() == 0
+    # In a language without a reference, these words say nothing.
+    for other in ("pl", None):
+        labelled = quality.describe(swapped.withColumn("lang", F.lit(other).cast("string")))
+        assert quality.judge_quality(labelled, references).where("not kept").where("not base_failed and class_distance < 0.2").count() == 0
 
 
 def test_near_duplicates_equal_brute_force(spark):
