@@ -32,6 +32,9 @@ from quarry.sources.tables import read_table
 SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_BATCH = 512
 
+# Encoded pieces that a worker remembers, about 100 MB; the library is slow enough to be worth it.
+PIECES_HELD = 600_000
+
 
 @functools.lru_cache(maxsize=1)
 def library_values(tokenizer: str) -> PieceValues:
@@ -48,7 +51,7 @@ def library_values(tokenizer: str) -> PieceValues:
     def ids_of(text: str) -> np.ndarray:
         return np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    return PieceValues(PieceEncoder(ids_of, token_bytes(json.loads(tokenizer))).encode)
+    return PieceValues(PieceEncoder(ids_of, token_bytes(json.loads(tokenizer))).encode, PIECES_HELD)
 
 
 class SequenceWriter:
