@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import trim_control
 from quarry.operators.aggregators import MEAN, mean_buffers, register_truncating_mean, truncating_mean
 from quarry.operators.batches import bind_record, map_batches, scale_column
 from quarry.operators.hierarchy import chain_tops, subtree_counts
+from quarry.operators.joins import equi_join
+from quarry.operators.ordering import sort_with_position
+from quarry.plans.sql_common import trim_ctrl
+from quarry.plans.staff import STAFF_UPSERT_MERGE_SQL, changes, merge_changes
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 
@@ -145,3 +151,40 @@ FROM staff WHERE sal > 0 GROUP BY job
 UNION ALL
 SELECT 'deptno', deptno::VARCHAR, count(*)::BIGINT, sum(sal) FROM staff WHERE sal > 0 GROUP BY deptno
 """
+
+
+def group_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys``, ``n`` and the exact ``median`` of the non-NULL values of every group.
+
+    All rows are sorted once by group and value over many tasks.  A group's middle rows then
+    have known positions, so no group is ever gathered, however large.  NULL keys are one group.
+    """
+    ranked = sort_with_position(df.where(F.col(value).isNotNull()).select(*keys, value), [*map(F.col, keys), F.col(value)])
+    groups = ranked.groupBy(*keys).agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
+    middle = F.array(F.expr("first + (n - 1) div 2"), F.expr("first + n div 2"))
+    wanted = groups.select(*keys, "n", F.explode(middle).alias("pos"))
+    return wanted.join(ranked.select("pos", value), "pos").groupBy(*keys, "n").agg(F.avg(value).alias("median"))
+
+
+def staff_pay_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's current salary against the median of the same job and department.
+
+    Jobs are compared without case and outer spaces.  Employees without a salary get the
+    median of their peers but no ratio.
+    """
+    current = merge_changes(read_table(spark, data_dir, "staff"), changes(spark, data_dir))
+    job = F.lower(trim_control("job")).alias("job")
+    people = materialize(current.select("empno", "deptno", job, "sal"), "current_pay")
+    peers = group_medians(people, ["deptno", "job"], "sal")
+    compared = equi_join(people, peers, ["deptno", "job"], "left", null_safe=True)
+    ratio = F.when(F.col("median") != 0, F.col("sal") / F.col("median"))
+    return compared.select(
+        "empno", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_peers"), F.col("median").alias("median_sal"), ratio.alias("pay_ratio")
+    )
+
+
+STAFF_PAY_EQUITY_SQL = f"""
+WITH e AS (SELECT empno, deptno, lower({trim_ctrl('job')}) AS job, sal FROM ({STAFF_UPSERT_MERGE_SQL})),
+m AS (SELECT *, count(sal) OVER w AS n_peers, median(sal) OVER w AS median_sal FROM e WINDOW w AS (PARTITION BY deptno, job))
+SELECT empno, n_peers, median_sal, CASE WHEN median_sal <> 0 THEN sal / median_sal END AS pay_ratio FROM m
+"""

@@ -135,3 +135,36 @@ p AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY n - n_before DESC
       FROM r WHERE n > n_before)
 SELECT * FROM p WHERE pos <= 10
 """
+
+
+def next_words(lines: DataFrame, k: int = 3) -> DataFrame:
+    """For every word, the ``k`` words that most often come directly after it in a line.
+
+    Returns ``word``, ``pos``, ``next_word``, ``n`` and ``share`` of all that follows the word.
+    Spaces between two words don't count, and nothing follows across lines.  Pairs are counted
+    before any word's followers meet, and each task passes on only its ``k`` best per word.
+    """
+    said = F.filter(split_words("line"), lambda word: word != "")
+    steps = F.greatest(F.size("said") - 1, F.lit(0))
+    follows = F.arrays_zip(F.slice("said", 1, steps).alias("word"), F.slice("said", 2, steps).alias("next_word"))
+    pairs = lines.select(said.alias("said")).where(F.size("said") > 1).select(F.inline(follows))
+    counts = pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n_followed"))
+    order = Window.partitionBy("word").orderBy(F.desc("n"), "next_word")
+    best = counts.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k)
+    return best.join(totals, "word").select("word", "pos", "next_word", "n", (F.col("n") / F.col("n_followed")).alias("share"))
+
+
+def text_next_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typing suggestions: the three most frequent followers of every word of the text lines."""
+    return next_words(read_table(spark, data_dir, "text_lines").select("line"))
+
+
+TEXT_NEXT_WORDS_SQL = """
+WITH l AS (SELECT list_filter(string_split(line, ' '), lambda w: w <> '') AS w FROM text_lines),
+p AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM l WHERE len(w) > 1),
+c AS (SELECT word, next_word, count(*)::BIGINT AS n FROM p GROUP BY word, next_word),
+r AS (SELECT word, row_number() OVER (PARTITION BY word ORDER BY n DESC, next_word)::INTEGER AS pos, next_word, n,
+             n / sum(n) OVER (PARTITION BY word) AS share FROM c)
+SELECT * FROM r WHERE pos <= 3
+"""

@@ -5,7 +5,7 @@ The odd data set holds NULLs, repeated rows and repeated keys.
 
 import pytest
 
-from quarry.plans import counters, departments, logs, payroll, people, staff, streams, text, users
+from quarry.plans import counters, departments, documents, live_tables, log_table, logs, payroll, people, staff, streams, text, users
 from tests.oracle import assert_same_rows, duck
 
 JOBS = [
@@ -87,6 +87,12 @@ JOBS = [
     (streams.word_count_client_export, streams.WORD_COUNT_CLIENT_EXPORT_SQL),
     (streams.stream_batch_row_counts, streams.STREAM_BATCH_ROW_COUNTS_SQL),
     (counters.counter_delta_merge, counters.COUNTER_DELTA_MERGE_SQL),
+    (text.text_next_words, text.TEXT_NEXT_WORDS_SQL),
+    (documents.document_keywords, documents.DOCUMENT_KEYWORDS_SQL),
+    (payroll.staff_pay_equity, payroll.STAFF_PAY_EQUITY_SQL),
+    (log_table.log_event_table, log_table.LOG_EVENT_TABLE_SQL),
+    (live_tables.stream_department_totals, live_tables.STREAM_DEPARTMENT_TOTALS_SQL),
+    (live_tables.stream_purchase_clicks, live_tables.STREAM_PURCHASE_CLICKS_SQL),
 ]
 
 
@@ -98,4 +104,4 @@ def test_job_matches_duckdb(spark, job, sql, which):
 
     d = os.path.join(data_root(), which)
     df = job(spark, d)
-    assert_same_rows(df, duck(d, sql), ordered="pos" in df.columns and "day" not in df.columns)
+    assert_same_rows(df, duck(d, sql), ordered=df.columns[0] == "pos")
