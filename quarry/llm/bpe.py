@@ -17,7 +17,7 @@ import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.byte_alphabet import token_bytes, vocabulary_path
 from quarry.llm.pieces import PieceValues, slices, texts_of
-from quarry.session import ship_package
+from quarry.session import materialize, release, ship_package
 from quarry.sources.tables import read_table
 
 # Words in the lexicon; about 2 MB on disk.
@@ -185,7 +185,11 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS, text_col: str = "text") -> list[str]:
-    """The ``n`` most frequent words of all texts, each with the space before it."""
+    """The most frequent words of all texts, ``n`` at most, each with the space before it.
+
+    Words used about equally often come all or not at all, so that only these words, and no
+    candidates of single tasks, reach the driver.
+    """
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +204,15 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS, text_col: str = "tex
                 counts.update(text.split(" "))
 
     partial = docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(count, "word string, n long")
-    top = partial.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [" " + row["word"] for row in top.collect() if not row["word"][0].isspace()]
+    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    # Words by size class of their count: at most 16 rows for each doubling.
+    size = F.floor(F.log2("n") * 16)
+    classes = counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("size")).collect()
+    fits = [c["size"] for c, held in zip(classes, accumulate(c["words"] for c in classes)) if held <= n]
+    top = counts.where(size >= fits[-1]).collect() if fits else []
+    release(counts)
+    top.sort(key=lambda row: (-row["n"], row["word"]))
+    return [" " + row["word"] for row in top if not row["word"][0].isspace()]
 
 
 @functools.lru_cache(maxsize=1)

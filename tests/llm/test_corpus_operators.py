@@ -52,6 +52,13 @@ def test_encoding_equals_library_and_decodes_back(odd_docs, tokenizer):
     assert Counter((r.doc_id, tuple(r.token_ids), r.decoded) for r in rows) == want
 
 
+def test_frequent_words_are_bounded(spark):
+    docs = spark.createDataFrame([("a a a a b b",), ("a b c d",), (" \n",), (None,)], "text string")
+    assert bpe.frequent_words(docs, 10) == [" a", " b", " c", " d"]
+    assert bpe.frequent_words(docs, 3) == [" a", " b"]  # c, d and the line end are used equally often
+    assert bpe.frequent_words(docs.where("text is null")) == []
+
+
 def test_lexicon_holds_exactly_its_words(tmp_path):
     rng = random.Random(0)
     words = {bytes(rng.choices(b"abc", k=rng.randint(1, 6))): [i, i + 1] for i in range(200)}
