@@ -1,13 +1,14 @@
 """Toxicity by weak supervision.
 
-Many weak voters, each a word or a word stem that toxic texts contain more often, vote on
-a sample of texts.  A generative model estimates how accurate each voter is and which
+Many weak voters, each a word, a word stem or a pattern that toxic texts contain more often,
+vote on a sample of texts.  A generative model estimates how accurate each voter is and which
 voters repeat each other, and turns the votes into probable labels; a linear classifier
 trained on those scores whole texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,17 +27,20 @@ SAMPLE_ROWS = 6_000
 
 MAX_VOTERS = 400
 MIN_VOTES = 4  # toxic texts that a voter must have voted for
-MIN_PRECISION = 0.6
+MIN_PRECISION = 0.9
 STEMS = (4, 5, 6)
 MARKS = "\"'“”«»„()[]{}<>.,;:!?¿¡*_-…#%$&|"
 THRESHOLD = 0.3
-ANCHOR = 10
+
+# Shapes of words that may vote: masked letters, stretched letters, repeated exclamation marks.
+PATTERNS = {"<masked>": re.compile(r"\w[*#@$]+\w"), "<stretched>": re.compile(r"([^\W\d])\1\1"), "<exclaimed>": re.compile("!!")}
 
 
 def traits(text: str) -> set[str]:
-    """Words of a text in lower case, and their stems (written with a final ``*``)."""
+    """Words of a text in lower case, their stems (written with a final ``*``) and patterns found."""
     words = {w.strip(MARKS) for w in set(text.lower().split())} - {""}
-    return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
+    shapes = {name for name, pattern in PATTERNS.items() if pattern.search(text.lower())}
+    return words.union(shapes, *({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
 
 
 @dataclass
@@ -48,7 +52,7 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         z, get = self.bias, self.weights.get
-        hits = set()
+        hits = {name for name in PATTERNS if name in self.weights and PATTERNS[name].search(text.lower())}
         for word in set(text.lower().split()):
             word = word.strip(MARKS)
             for trait in (word, *(word[:n] + "*" for n in STEMS if len(word) > n)):
@@ -90,15 +94,15 @@ def label_model(votes: np.ndarray, prior: float, accuracy: np.ndarray, rounds: i
     count about once.
     """
     silent = votes.sum(1) == 0
-    first_toxic = on_toxic = np.clip(votes.mean(0) * accuracy / prior, 1e-4, 0.99)
-    first_clean = on_clean = np.clip(votes.mean(0) * (1 - accuracy) / (1 - prior), 1e-5, 0.99)
-    n = ANCHOR * len(votes)
+    on_toxic = np.clip(votes.mean(0) * accuracy / prior, 1e-4, 0.99)
+    on_clean = np.clip(votes.mean(0) * (1 - accuracy) / (1 - prior), 1e-5, 0.99)
     share, missed = np.ones(votes.shape[1]), prior / 10
     for _ in range(rounds):
-        z = np.log(missed / (1 - missed)) + votes @ (np.log(on_toxic / on_clean) * share)
+        base = np.where(silent, missed, prior)
+        z = np.log(base / (1 - base)) + votes @ (np.log(on_toxic / on_clean) * share)
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        on_toxic = (p @ votes + n * first_toxic) / (p.sum() + n)
-        on_clean = ((1 - p) @ votes + n * first_clean) / ((1 - p).sum() + n)
+        on_toxic = np.clip(p @ votes / max(p.sum(), 1), 1e-4, 0.99)
+        on_clean = np.clip((1 - p) @ votes / max((1 - p).sum(), 1), 1e-5, 0.99)
         missed = float(np.clip(p[silent].mean(), 1e-3, prior)) if silent.any() else missed
         rest = votes - np.outer(p, on_toxic) - np.outer(1 - p, on_clean)
         spread = np.sqrt((rest**2).sum(0)) + 1e-9

@@ -324,6 +324,21 @@ def test_every_one_of_many_languages_is_learned(spark):
     assert language.learn_languages(docs).languages == names
 
 
+def test_one_reliable_vote_is_enough():
+    votes = np.zeros((1000, 5))
+    for voter in range(5):  # each voter knows other texts, as words of different languages do
+        votes[voter * 20 : voter * 20 + 20, voter] = 1
+    p = toxicity.label_model(votes, 0.1, np.full(5, 0.95))
+    assert p[:100].min() > 0.8 and p[100:].max() < 0.1
+
+
+def test_patterns_vote_on_whole_texts():
+    # Made-up texts for the test.
+    texts = ["what an i**t", "you f**l", "a b**d one", "s**m"] * 3 + ["a * b", "good", "2 ** 3", "fine"] * 9
+    model = toxicity.fit_toxicity(texts, [1] * 12 + [0] * 36)
+    assert model.score("such an x**y") > 0.5 > 0.3 > model.score("such a thing * here")
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     rows = toxicity.document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").collect()
