@@ -9,9 +9,12 @@ from quarry.operators.joins import equi_join
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
-# Words that make up at least this part of all (document, word) rows are joined by broadcast.
-# At most that many words can, so the broadcast stays small whatever the corpus.
-COMMON_PART = 10_000
+# So many of the most common words are joined to their weight by broadcast, about 10 MB.
+COMMON_WORDS = 100_000
+
+# Bytes of text, or of stored word counts, that one task takes; it sorts and counts them in memory.
+TASK_BYTES = 16 << 20
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
@@ -23,7 +26,12 @@ def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     A NULL language is one language, and documents without words give no rows.
     """
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
-    said = docs.select("doc_id", "lang", F.explode(found).alias("word"))
+    # Texts take less room in a shuffle than their words, and a document's words stay together.
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    whole = docs.select("doc_id", "lang", "text").repartition(parts, "doc_id")
+    said = whole.select("doc_id", "lang", F.explode(found).alias("word"))
     counts = materialize(said.groupBy("lang", "doc_id", "word").agg(F.count(F.lit(1)).alias("n")), "document_words")
 
     sizes = counts.select("lang", "doc_id").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"))
@@ -31,8 +39,9 @@ def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     weight = F.log(F.col("n_docs") / F.col("df")).alias("weight")
     weights = materialize(equi_join(spread, sizes, ["lang"], null_safe=True).select("lang", "word", "df", weight), "word_weights")
 
-    # Common words are hot join keys, so only the others are shuffled to their weight.
-    common = F.col("df") * COMMON_PART >= counts.count()
+    # Common words are hot join keys and most of the rows, so only the others are shuffled to their weight.
+    next_word = weights.select("df").orderBy(F.desc("df")).offset(COMMON_WORDS).limit(1).first()
+    common = F.col("df") > (next_word.df if next_word else 0)
     known = F.broadcast(weights.where(common).drop("df"))
     marked = equi_join(counts, known, ["lang", "word"], "left", null_safe=True)
     rest = marked.where("weight is null").drop("weight")
@@ -40,7 +49,13 @@ def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     scored = marked.where("weight is not null").unionByName(others).select("doc_id", "word", "n", (F.col("n") * F.col("weight")).alias("score"))
 
     order = Window.partitionBy("doc_id").orderBy(F.round("score", 6).desc(), "word")
-    return scored.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k).select("doc_id", "pos", "word", "n", "score")
+    first = scored.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k).select("doc_id", "pos", "word", "n", "score")
+    before = spark.conf.get(SPLIT_BYTES)
+    spark.conf.set(SPLIT_BYTES, TASK_BYTES)
+    try:
+        return materialize(first, "document_keywords")
+    finally:
+        spark.conf.set(SPLIT_BYTES, before)
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,17 @@ def test_next_words_pass_over_spaces(spark):
     rows = [("a  b a a",), (" a b ",), ("b",), ("",), ("   ",)]
     got = [tuple(r) for r in text.next_words(spark.createDataFrame(rows, "line string"), 1).collect()]
     assert sorted(got) == [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 1, 1.0)]
+
+
+def test_keywords_count_words_where_their_document_is(spark, monkeypatch):
+    plans, store = {}, documents.materialize
+
+    def stored(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, job)
+
+    monkeypatch.setattr(documents, "materialize", stored)
+    rows = [(1, "red fox red", "en"), (1, "red hen", "en"), (2, "fox", "en"), (3, None, None)]
+    found = documents.keywords(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()
+    assert {(r.doc_id, r.pos, r.word, r.n) for r in found} == {(1, 1, "red", 3), (1, 2, "hen", 1), (1, 3, "fox", 1), (2, 1, "fox", 1)}
+    assert plans["document_words"].count("Exchange ") == 1 and "Exchange hashpartitioning(doc_id" in plans["document_words"]
