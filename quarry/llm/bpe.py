@@ -15,9 +15,8 @@ import json
 import os
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_alphabet import token_bytes, vocabulary_path
-from quarry.llm.pieces import PieceValues, slices, texts_of
+from quarry.llm.pieces import PieceValues, blank, slices
 from quarry.session import materialize, release, ship_package
 from quarry.sources.tables import read_table
 
@@ -38,8 +37,8 @@ LEXICON_WORDS = 50_000
 # characters with a space before them, and white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Distinct words that a task counts before it hands their counts on.
-WORDS_HELD = 300_000
+# Bytes of text whose words a task counts before it hands the counts on.
+COUNTED_BYTES = 16 << 20
 
 # Pieces that are encoded as one text; bounds the memory of a call.
 PIECES_TOGETHER = 20_000
@@ -58,17 +57,28 @@ class PieceEncoder:
         self._width = np.zeros(max(tokens) + 1, np.int64)
         self._width[list(tokens)] = [len(t) for t in tokens.values()]
 
-    def encode(self, pieces: list[str]) -> list[bytes]:
+    def encode(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece."""
-        found: dict[str, bytes] = {}
-        joined = [p for p in pieces if p[:1] == " " and p[1:2].strip()]
+        together = pc.starts_with(pieces, " ").to_numpy(zero_copy_only=False) & ~blank(pieces, 1)
+        joined, found, sizes = pieces.filter(pa.array(together)), [], []
         for k in range(0, len(joined), PIECES_TOGETHER):
             part = joined[k : k + PIECES_TOGETHER]
-            ids = self._ids_of("".join(part)).astype("<i4")
-            ends = np.searchsorted(np.cumsum(self._width[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
-            packed, stops = ids.tobytes(), (4 * ends).tolist()
-            found.update((p, packed[a:b]) for p, a, b in zip(part, [0, *stops], stops))
-        return [found[p] if p in found else self._ids_of(p).astype("<i4").tobytes() for p in pieces]
+            ids = self._ids_of("".join(part.to_numpy(zero_copy_only=False)))
+            ends = np.searchsorted(np.cumsum(self._width[ids]), np.cumsum(pc.binary_length(part).to_numpy())) + 1
+            found.append(ids)
+            sizes.append(np.diff(ends, prepend=0))
+        for piece in pieces.filter(pa.array(~together)).to_pylist():
+            found.append(self._ids_of(piece))
+            sizes.append([len(found[-1])])
+        packed = packed_ids(np.concatenate([[], *found]), np.cumsum(np.concatenate([[0], *sizes])))
+        place = np.where(together, np.cumsum(together), len(joined) + np.cumsum(~together)) - 1
+        return packed.take(pa.array(place))
+
+
+def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``ids`` between ``bounds``, each as the bytes of 32-bit numbers."""
+    buffers = pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(ids.astype("<i4"))
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *buffers])
 
 
 @functools.lru_cache(maxsize=1)
@@ -193,15 +203,11 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS, text_col: str = "tex
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in chain(slices(batches), [None]):
-            if batch is None or len(counts) > WORDS_HELD:
-                usable = [(w, n) for w, n in counts.items() if 0 < len(w) <= 32]
-                words, numbers = zip(*usable) if usable else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], names=["word", "n"])
-                counts.clear()
-            for text in texts_of(batch) if batch else ():
-                counts.update(text.split(" "))
+        for batch in slices(batches, limit=COUNTED_BYTES):
+            words = pc.split_pattern(pc.fill_null(batch.column(0), ""), " ").flatten().value_counts()
+            found = pa.RecordBatch.from_arrays(words.flatten(), names=["word", "n"])
+            size = pc.utf8_length(found.column(0))
+            yield found.filter(pc.and_(pc.greater(size, 0), pc.less_equal(size, 32)))
 
     partial = docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(count, "word string, n long")
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
@@ -219,15 +225,29 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS, text_col: str = "tex
 def lexicon_values(name: str, tokenizer: str) -> PieceValues:
     """Ids of pieces from the lexicon shipped as ``name``, or merged where it lacks them."""
     lexicon = Lexicon(SparkFiles.get(name))
+    listed = packed_ids(lexicon.ids, lexicon.starts)
 
-    def ids_of(pieces: list[str]) -> list[bytes]:
-        places = lexicon.find([p.encode() for p in pieces]).tolist()
-        merged = iter(piece_merger(tokenizer).encode([p for p, k in zip(pieces, places) if k < 0]))
-        return [next(merged) if k < 0 else lexicon.ids_at(k).astype("<i4").tobytes() for k in places]
+    def ids_of(pieces: pa.Array) -> pa.Array:
+        places = lexicon.find(pieces.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        lacking = places < 0
+        merged = piece_merger(tokenizer).encode(pieces.filter(pa.array(lacking)))
+        places[lacking] = np.arange(len(listed), len(listed) + len(merged))
+        return pa.concat_arrays([listed, merged]).take(pa.array(places))
 
     return PieceValues(ids_of)
 
 
+def ids_of_texts(values: PieceValues, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after the other, and the number of ids up to the end of each text.
+
+    ``values`` gives the packed ids of pieces.
+    """
+    packed, which, ends = values.distinct(texts)
+    found = packed.take(pa.array(which))
+    stops = np.frombuffer(found.buffers()[1], np.int64, len(which) + 1) // 4 if len(which) else np.zeros(1, np.int64)
+    return np.frombuffer(found.buffers()[2] or b"", "<i4", stops[-1]), stops[ends]
+
+
 def encode_texts(
     docs: DataFrame, tokenizer: str, words: Sequence[str], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -241,7 +261,7 @@ def encode_texts(
     ship_package(spark)
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
-    pieces = piece_merger(content).encode(list(words))
+    pieces = piece_merger(content).encode(pa.array(words, pa.string())).to_pylist()
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = os.path.join(tempfile.mkdtemp(prefix="quarry-lexicon-"), name)
     with open(path, "wb") as out:
@@ -252,12 +272,9 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = lexicon_values(name, shared.value)
         for batch in slices(batches):
-            packed = [b"".join(v) for v in values.of(texts_of(batch))]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), ids)], names=["id", "token_ids"]
-            )
+            ids, ends = ids_of_texts(values, batch.column(1))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "token_ids"])
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -7,65 +7,96 @@ piece handled once, and the values strung together again.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CUT = re.compile(r"(?<=.)(?= \S)", re.DOTALL)
-
 # Bytes of text handled at a time within a task; bounds the worker's memory.
 SLICE_BYTES = 4 << 20
 
 
+def blank(texts: pa.Array, at: int) -> np.ndarray:
+    """Whether the character at ``at`` of each text is white space or lacks."""
+    found = pc.utf8_slice_codeunits(texts, at, at + 1).dictionary_encode()
+    kinds = np.array([not c or c.isspace() for c in found.dictionary.to_pylist()], bool)
+    return kinds[found.indices.to_numpy()]
+
+
 class PieceValues:
     """Values of text pieces, computed once for each distinct piece.
 
-    ``compute`` maps a list of pieces to their values.  At most about ``limit`` values
-    are kept between calls; what was dropped is computed again when it recurs.
+    ``compute`` maps an array of pieces to the array of their values.  The ``limit`` pieces
+    seen last are remembered with their values; others are computed again when they recur.
+    Pieces stay in Arrow arrays throughout, because there are too many of them for Python objects.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = 300_000):
         self._compute, self._limit = compute, limit
-        self._first: dict[str, object] = {}
-        self._rest: dict[str, object] = {}
+        self._pieces = pa.array([], pa.string())
+        self._values = compute(self._pieces)
 
-    def of(self, texts: list[str]) -> Iterator[Iterable]:
+    def of(self, texts: list[str]) -> Iterator[list]:
         """The values of each text's pieces, in order; an empty text has none."""
-        if len(self._rest) + len(self._first) > self._limit:
-            self._rest, self._first = {}, {}
-        split = [t.split(" ") for t in texts]
-        firsts = [s.pop(0) for s in split]
-        found = [list(map(self._rest.get, s)) for s in split]
-        unknown = [[p for p, v in zip(s, vs) if v is None] if None in vs else () for s, vs in zip(split, found)]
-        new = set().union(*unknown)
-        odd = {p for p in new if not p or p[0].isspace()}
-        if odd:  # white space after a space: cut those texts by the full rule
-            for i, pieces in enumerate(unknown):
-                if not odd.isdisjoint(pieces):
-                    firsts[i], *tail = _CUT.split(texts[i])
-                    split[i] = [p[1:] for p in tail]
-                    found[i] = list(map(self._rest.get, split[i]))
-                    new.update(p for p, v in zip(split[i], found[i]) if v is None)
-            new -= odd
-        rest, first = list(new), list(set(firsts) - self._first.keys() - {""})
-        values = self._compute([" " + p for p in rest] + first) if rest or first else []
-        self._rest.update(zip(rest, values))
-        self._first.update(zip(first, values[len(rest) :]))
-        for f, s, vs in zip(firsts, split, found):
-            if None in vs:
-                vs = [self._rest[p] if v is None else v for p, v in zip(s, vs)]
-            yield vs if not f else [self._first[f], *vs]
-
-
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of about SLICE_BYTES of text (a longer text stands alone)."""
+        values, which, ends = self.distinct(pa.array(texts, pa.string()))
+        for start, end in zip([0, *ends], ends):
+            yield values.take(pa.array(which[start:end])).to_pylist()
+
+    def distinct(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The values of the distinct pieces, the place of every piece's value among them, and
+        the number of pieces up to the end of each text.
+
+        NULL counts as empty; an empty text has no pieces.
+        """
+        lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        bounds = lists.offsets.to_numpy()
+        starts = bounds[:-1]
+        coded = lists.flatten().dictionary_encode()
+        words, codes = coded.dictionary, coded.indices.to_numpy().copy()
+        # White space after a space belongs to the piece before it.
+        glued = blank(words, 0)[codes]
+        glued[starts] = False
+        firsts = words.take(pa.array(codes[starts]))  # no space before them
+        pieces = pa.concat_arrays([pc.binary_join_element_wise("", words, " "), firsts])
+        codes[starts] = np.arange(len(words), len(pieces))
+        if glued.any():
+            begins = np.flatnonzero(~glued)
+            sizes = np.diff(begins, append=len(codes))
+            parts = pieces.take(pa.array(codes[np.repeat(sizes > 1, sizes)]))
+            ends = np.cumsum(sizes[sizes > 1])
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), parts), "")
+            codes[begins[sizes > 1]] = np.arange(len(pieces), len(pieces) + len(joined))
+            pieces = pa.concat_arrays([pieces, joined])
+        kept = ~glued & (pc.binary_length(pieces).to_numpy() > 0)[codes]
+        codes = codes[kept]
+        used = np.zeros(len(pieces), bool)
+        used[codes] = True
+        distinct = pieces.filter(pa.array(used)).dictionary_encode()
+        which = distinct.indices.to_numpy()[(np.cumsum(used) - 1)[codes]]
+        return self._look_up(distinct.dictionary), which, np.append(0, np.cumsum(kept))[bounds[1:]]
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        at = pc.fill_null(pc.index_in(pieces, value_set=self._pieces), -1).to_numpy().copy()
+        new = at < 0
+        others = np.ones(len(self._pieces), bool)
+        others[at[~new]] = False
+        at[new] = np.arange(len(others), len(others) + new.sum())
+        computed = self._compute(pieces.filter(pa.array(new)))
+        values = pa.concat_arrays([self._values, computed]).take(pa.array(at))
+        keep = pa.array(others)
+        self._pieces = pa.concat_arrays([pieces, self._pieces.filter(keep)])[: self._limit]
+        self._values = pa.concat_arrays([values, self._values.filter(keep)])[: self._limit]
+        return values
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about ``limit`` bytes of text (a longer text stands alone)."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         at = size = 0
         for i, n in enumerate(pc.binary_length(column).to_pylist()):
-            if size and size + (n or 0) > SLICE_BYTES:
+            if size and size + (n or 0) > limit:
                 yield batch.slice(at, i - at)
                 at, size = i, 0
             size += n or 0

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_alphabet import token_bytes, vocabulary_path
-from quarry.llm.pieces import PieceValues, slices, texts_of
+from quarry.llm.pieces import PieceValues, slices
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -121,13 +121,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         shared = spark.sparkContext.broadcast(LongestMatchCounter(token_bytes(json.load(file)).values()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = PieceValues(lambda pieces: shared.value.count([p.encode() for p in pieces]).tolist())
+        values = PieceValues(lambda pieces: pa.array(shared.value.count([p.encode() for p in pieces.to_pylist()])))
         for batch in slices(batches):
-            counts = [list(c) for c in values.of(texts_of(batch))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, counts), pa.int64()), pa.array(map(sum, counts), pa.int64())],
-                names=["id", "n_words", "n_tokens"],
-            )
+            counts, which, ends = values.distinct(batch.column(1))
+            tokens = np.append(0, np.cumsum(counts.to_numpy()[which]))[ends]
+            sums = [pa.array(np.diff(n, prepend=0), pa.int64()) for n in (ends, tokens)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sums], names=["id", "n_words", "n_tokens"])
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

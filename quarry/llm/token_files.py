@@ -23,9 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import PieceEncoder
+from quarry.llm.bpe import PieceEncoder, ids_of_texts
 from quarry.llm.byte_alphabet import token_bytes, vocabulary_path
-from quarry.llm.pieces import PieceValues, slices, texts_of
+from quarry.llm.pieces import PieceValues, slices
 from quarry.session import materialize, qualified_path, run_dir, ship_package
 from quarry.sources.tables import read_table
 
@@ -157,7 +157,6 @@ def write_token_files(
         definition = file.read()
     shared = spark.sparkContext.broadcast(definition)
     size = max(end_id, *token_bytes(json.loads(definition))) + 1
-    end = np.array([end_id], dtype="<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, part = None, TaskContext.get().partitionId()
@@ -166,10 +165,10 @@ def write_token_files(
             if writer is None:
                 writer = SequenceWriter(path, length, size)
                 values = library_values(shared.value)
-            ids = [np.frombuffer(b"".join(v), dtype="<u4") for v in values.of(texts_of(batch))]
-            sizes = [len(x) + 1 for x in ids]
-            first = writer.add(np.concatenate([y for x in ids for y in (x, end)]))
-            firsts = first + np.cumsum([0, *sizes[:-1]])
+            ids, ends = ids_of_texts(values, batch.column(1))
+            sizes = np.diff(ends, prepend=0) + 1
+            first = writer.add(np.insert(ids.view("<u4"), ends, end_id))
+            firsts = first + np.cumsum(sizes) - sizes
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([path] * n), pa.array([part] * n), pa.array(firsts), pa.array(sizes, pa.int64())],

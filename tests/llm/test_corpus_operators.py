@@ -6,10 +6,12 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +127,16 @@ def test_pieces_join_to_the_text():
     assert ["".join(v) for v in values.of(texts)] == texts
 
 
+def test_remembered_pieces_take_little_memory():
+    words = " ".join(f"w{i}" for i in range(100_000))
+    tracemalloc.start()
+    values = pieces.PieceValues(lambda xs: xs)
+    list(map(len, values.of([words])))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 1_000_000 and values.distinct(pa.array([words]))[2].tolist() == [100_000]
+
+
 def test_url_rules(spark):
     urls = [
         ("http://a.net/x", "block"), ("http://a.net", "allow"), ("HTTP://EXAMPLE.NET/en/1?q#f", "allow"),
