@@ -32,7 +32,7 @@ from quarry.sources.tables import read_table
 SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_BATCH = 512
 
-# Encoded pieces that a worker remembers, about 100 MB; the library is slow enough to be worth it.
+# Encoded pieces that a worker remembers, about 30 MB; the library is slow enough to be worth it.
 PIECES_HELD = 600_000
 
 

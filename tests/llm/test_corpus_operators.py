@@ -127,6 +127,14 @@ def test_pieces_join_to_the_text():
     assert ["".join(v) for v in values.of(texts)] == texts
 
 
+def test_common_pieces_are_computed_once():
+    computed = []
+    values = pieces.PieceValues(lambda xs: computed.extend(xs.to_pylist()) or xs, limit=10)
+    for i in range(20):
+        list(values.of([f"the and {i} x{i}", f"the  {i}"]))
+    assert (computed.count("the"), computed.count(" and")) == (1, 1)
+
+
 def test_remembered_pieces_take_little_memory():
     words = " ".join(f"w{i}" for i in range(100_000))
     tracemalloc.start()
