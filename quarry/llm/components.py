@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands the smallest node it
     knows to its larger neighbours, then to its smaller ones.  Rounds grow with the
     logarithm of the number of nodes.  Minima are aggregated before each shuffle and
-    joined back, so a node with very many links is never gathered in one task; each round
+    joined back, so a node with very many links is never gathered in one task; each step
     is written to the shared folder.  Returns ``node`` and ``root`` for linked nodes only.
     """
     edges = _tidy(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := _digest(edges)) != seen:
         seen = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = _tidy(_hand_on(both, F.col("b") > F.col("a")))
+        # The next step reads these rows several times, so they are written too.
+        edges = materialize(_tidy(_hand_on(both, F.col("b") > F.col("a"))), "components")
         edges = materialize(_tidy(_hand_on(edges, F.lit(True))), "components")
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -318,7 +318,7 @@ def similar_groups(
     rest = remaining_pairs(placed, about, percent)
     more = verified(materialize(rest, "jaccard_pairs"), signs, texts, shingle_words, percent)
     if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     nodes = signs.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import (
-    bpe, byte_alphabet, decontaminate, language, pieces, quality, repeats, simhash, suffixes, token_counts, token_files,
+    bpe, byte_alphabet, components, decontaminate, language, pieces, quality, repeats, simhash, suffixes, token_counts, token_files,
     toxicity, url_rules,
 )
 from quarry.llm.components import connected_components
@@ -207,6 +207,20 @@ def test_texts_without_common_words_are_rejected(spark, sf001):
         assert quality.judge_quality(labelled, references).where("not kept").where("not base_failed and class_distance < 0.2").count() == 0
 
 
+def test_components_join_the_links_once_a_step(spark, monkeypatch):
+    joins = []
+
+    def written(df, job):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner"))
+        return materialize(df, job)
+
+    monkeypatch.setattr(components, "materialize", written)
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 60)], "a long, b long")
+    found = {r.node: r.root for r in connected_components(links).collect()}
+    assert found == dict.fromkeys(range(21), 0) | {50: 50, 60: 50}
+    assert max(joins) == 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(1)
     prints = {rng.getrandbits(64) for _ in range(30)}
