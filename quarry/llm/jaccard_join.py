@@ -8,9 +8,12 @@ hashes is cut into segments instead, more than the shingles in which linked sets
 so that such sets agree on a whole segment and meet in its list.  The boundary between small
 and large is where lists become cheaper than subsets.
 
-Lists are scanned in two steps.  First every set is compared with one set of each of its
-lists, which joins most groups of copies.  Then only members that are still in different
-groups are compared with each other, so the work doesn't grow with the square of a group.
+Lists are scanned in three steps.  First every set is compared with one set of each of its
+lists, which joins most groups of copies.  Near copies may differ too much from that one and
+still be linked through others, so next the likeliest links within blocks of a list are
+checked, no more of them than it takes to join its members.  Last, all members that are still
+in different groups are compared with each other.  So the pairs to check don't grow with the
+square of a group.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ SUMMARY_BITS = 1024
 # Members of a list that are compared within one task.
 MEMBERS = 2048
 
+# Pairs that a task holds before it leaves out those that join nothing new.
+PENDING = 1 << 20
+
 # Roles of a key's sets, kept in its last two bits.
 LIST, EQUAL, SMALLER, LARGER = range(4)
 
@@ -179,9 +185,13 @@ def signatures(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sign, f"id {kind}, content long, node long, n long, bits binary, keys array<long>")
 
 
-def _alike(xor_bits: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of sizes ``a`` and ``b`` can be linked, given where their summaries differ."""
-    apart = np.bitwise_count(xor_bits).sum(1, dtype=np.int64)
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits summaries differ."""
+    return np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+
+
+def _alike(apart: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` can be linked, given in how many bits their summaries differ."""
     return apart * (100 + percent) <= (100 - percent) * (a + b)
 
 
@@ -193,7 +203,7 @@ def can_link(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for i in (4, 5))
-            fits = _alike(a ^ b, batch.column(2).to_numpy(), batch.column(3).to_numpy(), percent)
+            fits = _alike(_apart(a, b), batch.column(2).to_numpy(), batch.column(3).to_numpy(), percent)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(fits))
 
     columns = pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
@@ -238,34 +248,71 @@ def subset_links(keys: DataFrame) -> DataFrame:
     return listed.join(ends, "list").select(F.col("node").alias("a"), partner.alias("b")).where("a != b").distinct()
 
 
-def remaining_pairs(members: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+def joining(groups: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Places of the pairs that join the same groups as all pairs do, the least ``apart`` first.
+
+    ``groups`` holds the two groups of each pair.  The chosen pairs form no cycle, so there are
+    fewer of them than groups.
+    """
+    order = np.argsort(apart, kind="stable")
+    names, ends = np.unique(groups[:, order], return_inverse=True)
+    ends, rest, chosen = ends.reshape(2, -1), np.arange(len(order)), [order[:0]]
+    while len(rest):
+        best = np.full(len(names), len(order))
+        for end in ends:
+            np.minimum.at(best, end, rest)
+        picked = np.unique(best[best < len(order)])
+        chosen.append(order[picked])
+        a, b = ends[:, np.searchsorted(rest, picked)]
+        joined = np.arange(len(names))
+        while (joined[a] != joined[b]).any():
+            low = np.minimum(joined[a], joined[b])
+            for end in (a, b):
+                np.minimum.at(joined, joined[end], low)
+            joined = joined[joined]
+        ends = joined[ends]
+        apart_still = ends[0] != ends[1]
+        ends, rest = ends[:, apart_still], rest[apart_still]
+    return np.concatenate(chosen)
+
+
+def remaining_pairs(members: DataFrame, about: DataFrame, percent: int, every: bool = True) -> DataFrame:
     """Pairs of list members of different groups whose sizes and summaries allow a link.
 
     ``members`` has ``list``, ``pivot`` (already compared with all), ``node`` and ``root`` (its
     group); ``about`` has ``n`` and ``bits`` of each node.  Long lists are dealt out in blocks, each pair of blocks to a task of its own.
+    Unless ``every`` pair is wanted, blocks are only compared within themselves, and only the
+    likeliest pairs that would join all their groups are returned.
     """
     open_lists = members.groupBy("list").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
     open_lists = open_lists.where("low != high").select("list", F.ceil(F.col("size") / MEMBERS).cast("int").alias("blocks"))
     rows = members.where("node != pivot").join(open_lists, "list").join(about, "node")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1) if every else F.array("own")))
     place = F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other"))
     rows = rows.select(place.alias("place"), "node", "root", "n", "bits", "own", (F.col("own") == F.col("other")).alias("within"))
 
+    def likeliest(pairs: np.ndarray, root: np.ndarray) -> np.ndarray:
+        return pairs[:, joining(root[pairs[:2]], pairs[2])]
+
     def pairs_of(group: pa.Table) -> pa.RecordBatch:
         place, node, root, n, own, within = (group.column(c).to_numpy() for c in ("place", "node", "root", "n", "own", "within"))
         bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), np.uint64).reshape(len(place), -1)
-        found_a, found_b = [], []
+        found, pending = [np.zeros((3, 0), np.int64)], 0  # two places in the table and how far apart they are
         for step in range(1, len(place)):
             at = np.flatnonzero(place[step:] == place[:-step])
             if not len(at):
                 break
             at = at[(root[at] != root[at + step]) & (within[at] | (own[at] != own[at + step]))]
-            at = at[_alike(bits[at] ^ bits[at + step], n[at], n[at + step], percent)]
-            found_a.append(np.minimum(node[at], node[at + step]))
-            found_b.append(np.maximum(node[at], node[at + step]))
-        columns = [pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for x in (found_a, found_b)]
-        return pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+            apart = _apart(bits[at], bits[at + step])
+            fits = _alike(apart, n[at], n[at + step], percent)
+            found.append(np.stack([at, at + step, apart])[:, fits])
+            pending += found[-1].shape[1]
+            if pending > PENDING and not every:
+                found, pending = [likeliest(np.concatenate(found, 1), root)], 0
+        pairs = np.concatenate(found, 1)
+        a, b = node[(pairs if every else likeliest(pairs, root))[:2]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
@@ -314,11 +361,14 @@ def similar_groups(
     links = materialize(links, "jaccard_links")
     roots = connected_components(links)
 
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = remaining_pairs(placed, about, percent)
-    more = verified(materialize(rest, "jaccard_pairs"), signs, texts, shingle_words, percent)
-    if not more.isEmpty():
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    for every in (False, True):
+        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = materialize(remaining_pairs(placed, about, percent, every), "jaccard_pairs")
+        if rest.isEmpty():
+            continue
+        more = verified(rest, signs, texts, shingle_words, percent)
+        if not more.isEmpty():
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     nodes = signs.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

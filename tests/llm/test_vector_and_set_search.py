@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.jaccard_join import keys_of, similar_groups
+from quarry.llm.jaccard_join import joining, keys_of, remaining_pairs, similar_groups, summary
 from quarry.llm.lexical_search import search_documents
 from quarry.llm.whitening import orthogonal_columns, pivoted_cholesky, whiten
 
@@ -154,6 +154,33 @@ def test_similar_groups_match_comparing_all(spark, percent, monkeypatch):
     assert sorted(map(tuple, similar_groups(df, percent).collect())) == groups_by_hand(docs, percent)
 
 
+def test_pairs_to_check_stay_below_the_members_of_a_list(spark):
+    base = np.random.default_rng(3).integers(0, 2**64, 300, np.uint64)
+    sets = [np.delete(base, i) for i in range(60)]  # each is linked with all others
+    about = spark.createDataFrame([(i, len(s), bytearray(summary(s))) for i, s in enumerate(sets)], "node long, n long, bits binary")
+    members = about.selectExpr("explode(array(1L, 2L)) as list", "-1L as pivot", "node", "node as root").coalesce(1)
+    pairs = remaining_pairs(members, about, 90, every=False).collect()
+    assert len({node for pair in pairs for node in pair}) == 60
+    assert len(pairs) <= 2 * 59
+    assert len(remaining_pairs(members, about, 90).collect()) == 60 * 59 // 2
+
+
+def test_joining_pairs_reach_what_all_pairs_reach():
+    def parts(pairs):
+        part = list(range(40))
+        for a, b in pairs:
+            part = [part[a] if p == part[b] else p for p in part]
+        return {frozenset(i for i in range(40) if part[i] == p) for p in part}
+
+    rng = np.random.default_rng(4)
+    for count in [0, 1, 10, 30, 60, 400]:
+        groups, apart = rng.integers(0, 40, (2, count)), rng.integers(0, 9, count)
+        groups = groups[:, groups[0] != groups[1]]
+        chosen = joining(groups, apart[: groups.shape[1]])
+        assert parts(groups[:, chosen].T) == parts(groups.T)
+        assert len(chosen) == 40 - len(parts(groups.T))
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(2)
     for size in [*range(1, 60), 100, 333, 1000, 5000]:
