@@ -9,6 +9,9 @@ from quarry.operators.joins import equi_join
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
+# Words are runs of letters and marks.
+LETTER = r"[\p{L}\p{M}]"
+
 # So many of the most common words are joined to their weight by broadcast, about 10 MB.
 COMMON_WORDS = 100_000
 
@@ -25,19 +28,22 @@ def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     ``doc_id``, ``pos``, ``word``, ``n`` and ``score``; equal scores (to 6 decimals) go by word.
     A NULL language is one language, and documents without words give no rows.
     """
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    found = F.regexp_extract_all(F.lower("text"), F.lit(rf"{LETTER}+"), F.lit(0))
+    # One pass over the texts tells their size and how many documents of each language have words.
+    with_words = F.when(F.lower("text").rlike(LETTER), F.struct("doc_id"))  # a NULL id counts too
+    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.count_distinct(with_words).alias("n_docs"))
+    sizes = materialize(sizes, "document_languages")
     # Texts take less room in a shuffle than their words, and a document's words stay together.
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = sizes.agg(F.sum("size")).first()[0] or 0
     parts = max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
     whole = docs.select("doc_id", "lang", "text").repartition(parts, "doc_id")
     said = whole.select("doc_id", "lang", F.explode(found).alias("word"))
     counts = materialize(said.groupBy("lang", "doc_id", "word").agg(F.count(F.lit(1)).alias("n")), "document_words")
 
-    sizes = counts.select("lang", "doc_id").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"))
     spread = counts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("df"))
     weight = F.log(F.col("n_docs") / F.col("df")).alias("weight")
-    weights = materialize(equi_join(spread, sizes, ["lang"], null_safe=True).select("lang", "word", "df", weight), "word_weights")
+    weights = materialize(equi_join(spread, sizes.select("lang", "n_docs"), ["lang"], null_safe=True).select("lang", "word", "df", weight), "word_weights")
 
     # Common words are hot join keys and most of the rows, so only the others are shuffled to their weight.
     next_word = weights.select("df").orderBy(F.desc("df")).offset(COMMON_WORDS).limit(1).first()

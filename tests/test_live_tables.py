@@ -145,3 +145,12 @@ def test_keywords_count_words_where_their_document_is(spark, monkeypatch):
     found = documents.keywords(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()
     assert {(r.doc_id, r.pos, r.word, r.n) for r in found} == {(1, 1, "red", 3), (1, 2, "hen", 1), (1, 3, "fox", 1), (2, 1, "fox", 1)}
     assert plans["document_words"].count("Exchange ") == 1 and "Exchange hashpartitioning(doc_id" in plans["document_words"]
+    assert "doc_id" not in plans["word_weights"]  # documents with words are counted from the texts, not from the stored words
+
+
+def test_keywords_count_documents_with_words_once(spark):
+    rows = [(None, "red fox", "en"), (None, "red", "en"), (1, "hen", "en"), (1, "12", "en"), (1, "Hen", "en"), (2, "--", "en"), (3, None, "en"), (4, "12", None)]
+    found = documents.keywords(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()
+    assert {(r.doc_id, r.pos, r.word, r.n, round(r.score, 3)) for r in found} == {
+        (None, 1, "red", 2, 1.386), (None, 2, "fox", 1, 0.693), (1, 1, "hen", 2, 1.386)
+    }
