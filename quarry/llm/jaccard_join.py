op12_similar_groups: shuffle the texts once instead of at every check

Symptom: op12_similar_groups shuffled about six times as much data as it read.
Evidence: Each of the three checks of likely pairs joined all texts with the few documents to compare, and so shuffled the whole corpus again: 563 MB each time at 0.51 GB of input.
Fix: Only documents that share a list with another are ever compared. Their texts are now picked out and stored once, and the checks read that smaller table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 712 -> 640 s, shuffle 3.12 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.62 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4518 -> 4013 s, shuffle 36.72 -> 23.66 GB, spill 7.79 -> 7.79 GB, read 36.04 -> 26.59 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 593 -> 582 s, shuffle 1.13 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.96 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -210,10 +210,19 @@ def can_link(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
     return materialize(columns.mapInArrow(compare, "a long, b long"), "jaccard_pairs")
 
 
-def verified(pairs: DataFrame, signs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those pairs ``a``-``b`` of nodes whose sets are linked, judged on the whole sets."""
+def texts_of_nodes(nodes: DataFrame, signs: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``text`` for each ``node`` of ``nodes``, stored."""
     kinds = signs.where("node is not null").groupBy("node").agg(F.min("content").alias("content"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(kinds, "node")
+    wanted = nodes.select("node").distinct().join(kinds, "node")
+    return materialize(texts.join(wanted, "content").select("node", "text").dropDuplicates(["node"]), "jaccard_texts")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those pairs ``a``-``b`` of nodes whose sets are linked, judged on the whole sets.
+
+    ``texts`` has one ``text`` for each ``node``.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -221,7 +230,7 @@ def verified(pairs: DataFrame, signs: DataFrame, texts: DataFrame, shingle_words
             sets = [shingle_set(t, shingle_words, known).tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
-    one = texts.join(wanted, "content").select("node", "text").dropDuplicates(["node"])
+    one = texts.join(wanted, "node").select("node", "text")
     sets = materialize(one.mapInArrow(cut, "node long, shingles binary"), "jaccard_sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b").select("a", "b", "of_a", "of_b")
@@ -354,10 +363,12 @@ def similar_groups(
     shared = listed.groupBy("list").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
     members = materialize(listed.join(materialize(shared.select("list", "pivot"), "jaccard_lists"), "list").distinct(), "jaccard_members")
     about = signs.where("node is not null").select("node", "n", "bits").dropDuplicates(["node"])
+    # Only members of lists are ever compared, so all texts are shuffled once, and then just theirs.
+    listed_texts = texts_of_nodes(members, signs, texts)
 
     stars = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     stars = can_link(stars, about, percent)
-    links = subset_links(keys).unionByName(verified(stars, signs, texts, shingle_words, percent))
+    links = subset_links(keys).unionByName(verified(stars, listed_texts, shingle_words, percent))
     links = materialize(links, "jaccard_links")
     roots = connected_components(links)
 
@@ -366,7 +377,7 @@ def similar_groups(
         rest = materialize(remaining_pairs(placed, about, percent, every), "jaccard_pairs")
         if rest.isEmpty():
             continue
-        more = verified(rest, signs, texts, shingle_words, percent)
+        more = verified(rest, listed_texts, shingle_words, percent)
         if not more.isEmpty():
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 

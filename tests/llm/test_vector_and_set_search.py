@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import jaccard_join
 from quarry.llm.jaccard_join import joining, keys_of, remaining_pairs, similar_groups, summary
 from quarry.llm.lexical_search import search_documents
 from quarry.llm.whitening import orthogonal_columns, pivoted_cholesky, whiten
@@ -154,6 +155,24 @@ def test_similar_groups_match_comparing_all(spark, percent, monkeypatch):
     assert sorted(map(tuple, similar_groups(df, percent).collect())) == groups_by_hand(docs, percent)
 
 
+def test_similar_groups_read_the_texts_twice(spark, monkeypatch):
+    readers, store = [], jaccard_join.materialize
+
+    def stored(df, job):
+        if "doc_id" in df._jdf.queryExecution().optimizedPlan().toString():
+            readers.append(job)
+        return store(df, job)
+
+    monkeypatch.setattr(jaccard_join, "materialize", stored)
+    rng = random.Random(6)
+    base = " ".join(f"w{i}" for i in range(300))
+    texts = [edited(rng, base, rng.randint(0, 14)) for _ in range(40)]
+    docs = [(i, t) for i, t in enumerate([*texts, texts[0], texts[0], None, ""])]
+    found = similar_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == groups_by_hand(docs, 90)
+    assert readers == ["jaccard_signatures", "jaccard_texts"]  # however often pairs are checked
+
+
 def test_pairs_to_check_stay_below_the_members_of_a_list(spark):
     base = np.random.default_rng(3).integers(0, 2**64, 300, np.uint64)
     sets = [np.delete(base, i) for i in range(60)]  # each is linked with all others
