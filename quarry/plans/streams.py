word_count_client_export: read the client's records back with one shuffle

Symptom: word_count_client_export shuffled its word counts three times, about ten times the size of its input.
Evidence: One shuffle counts the words (133 MB at 0.04 GB of input). Reading the stored records back took two more: 151 MB to keep one record per batch, interval and word, and 140 MB to add the batches.
Fix: The records are placed by interval and word first. Both steps then find their rows in the same task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 652 s, shuffle 3.82 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 705 -> 1409 MB; at 6 GB of input CPU 2900 -> 2943 s, shuffle 18.89 -> 13.10 GB, spill 6.07 -> 6.71 GB, read 5.69 -> 5.67 GB, longest task 46 -> 53 s, peak JVM execution memory of a task 1443 -> 1376 MB; with hot keys, at 1 GB of input CPU 694 -> 670 s, shuffle 3.82 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 705 -> 1409 MB.

@@ -181,7 +181,8 @@ def read_client_store(spark: SparkSession, folder: str) -> DataFrame:
     """What the folder client stored: one record per (batch id, batch_start, word),
     summed over batch ids into one row per (batch_start, word)."""
     recs = spark.read.schema("batch_start timestamp_ntz, word string, n bigint, batch_id bigint").parquet(folder)
-    once = recs.dropDuplicates(["batch_id", "batch_start", "word"])
+    # Placed by the final key, the records need no second shuffle to be added.
+    once = recs.repartition("batch_start", "word").dropDuplicates(["batch_id", "batch_start", "word"])
     return once.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 
 

@@ -191,6 +191,17 @@ def test_client_store_ignores_replays(spark, scratch):
     assert got == {(T0, "a"): 2, (T0, "b"): 1}
 
 
+def test_client_store_is_read_with_one_shuffle(spark, scratch):
+    store = f"{scratch}/store"
+    batches = [[(T0, "a", 2), (None, "a", 1), (T0, None, 4)], [(T0, "a", 5), (T0, None, 1), (T0, "", 3)]]
+    for batch_id in (0, 1, 1):  # the second batch is replayed
+        rows = spark.createDataFrame(batches[batch_id], "batch_start timestamp_ntz, word string, n bigint")
+        export_partitions(rows, batch_id, lambda: FolderClient(store))
+    counts = streams.read_client_store(spark, store)
+    assert {(r.batch_start, r.word): r.n for r in counts.collect()} == {(T0, "a"): 7, (None, "a"): 1, (T0, None): 5, (T0, ""): 3}
+    assert counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange ") == 1
+
+
 def test_pull_ingest_exactly_once_across_restarts(spark, scratch):
     src, table, ckpt = f"{scratch}/src", f"{scratch}/events", f"{scratch}/ckpt"
 
